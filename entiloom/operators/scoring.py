@@ -56,19 +56,24 @@ def gold_rows(ner: DataFrame) -> DataFrame:
     )
 
 
+def score_inputs(answers: DataFrame, gold: DataFrame, specials: list[str]) -> DataFrame:
+    """Answers joined to their gold row, with answer text and both mention arrays.
+
+    ``gold`` is the output of ``gold_rows``; answers whose gold input is null
+    or whose record has no gold row drop out.
+    """
+    joined = answers.join(gold.where(F.col("input").isNotNull()), "record_id")
+    answer_text = F.coalesce(answer_ops.extract_answer(answer_ops.strip_tokens("transcript", specials)), F.lit(""))
+    with_text = joined.withColumn("answer", answer_text)
+    return with_text.withColumn("gold", markup.clean_mentions("output")).withColumn(
+        "pred", markup.clean_mentions("answer"))
+
+
 def scored_answers(answers: DataFrame, ner: DataFrame, markers: DataFrame) -> DataFrame:
     """Kept answers joined to their gold row, with answer text and mentions."""
     specials = answer_ops.marker_token_list(markers, special=True)
-    kept = latest_answers(answers)
-    gold = gold_rows(ner).where(F.col("input").isNotNull())
-    joined = kept.join(gold, "record_id")
-    answer_text = F.coalesce(answer_ops.extract_answer(answer_ops.strip_tokens("transcript", specials)), F.lit(""))
-    return joined.select(
-        "run_name", "record_id", "answer_id", "input", "output", "domain",
-        answer_text.alias("answer"),
-        markup.clean_mentions("output").alias("gold"),
-        markup.clean_mentions(answer_text).alias("pred"),
-    )
+    return score_inputs(latest_answers(answers), gold_rows(ner), specials).select(
+        "run_name", "record_id", "answer_id", "input", "output", "domain", "answer", "gold", "pred")
 
 
 def _with_occurrence(arr: Column) -> Column:
@@ -122,14 +127,14 @@ def _count(arr: str, cond) -> Column:
     return F.size(F.filter(F.col(arr), cond)).cast("long")
 
 
-def sample_scores(matched: DataFrame) -> DataFrame:
-    """The per-sample strict score table."""
+def sample_scores(matched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The per-sample strict score table (plus any ``carry`` columns)."""
     exact = _count("gold", lambda g: g["exact"].isNotNull())
     partial = _count("gold", lambda g: g["partial"].isNotNull())
     true_n = F.size("gold").cast("long")
     pred_n = F.size("pred").cast("long")
     return matched.select(
-        "run_name", "record_id", "answer_id",
+        "run_name", "record_id", "answer_id", *carry,
         F.length("input").cast("long").alias("text_length"),
         true_n.alias("true_entities"), pred_n.alias("pred_entities"),
         exact.alias("exact_matches"), partial.alias("partial_matches"),
