@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from entiloom.sources.workspace import checkpoint_root
 
@@ -34,7 +35,7 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def _running_before(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Exclusive running sum of a column over one partition, in row order."""
     carried = 0

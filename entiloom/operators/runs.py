@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _usable(c: str) -> Column:
@@ -48,7 +49,7 @@ def resolve_log(log: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _one_decimal(epochs: Iterator[pd.Series]) -> Iterator[pd.Series]:
     # Python's float formatting rounds the exact binary value, ties to even;
     # Spark's round and format_string round the shortest decimal form instead.
