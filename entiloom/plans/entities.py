@@ -77,3 +77,31 @@ def approx_entity_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFra
 def approx_frequent_entities(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
     """Gold texts above a ``phi`` share of their type's mentions."""
     return sketches.frequent_items(gold_mention_rows(spark, data_dir), "type", "text", phi)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names; tests compare the jobs above with them.
+_RECORDS_SQL = """
+SELECT CASE source_split WHEN 'train' THEN 'train' WHEN 'valid' THEN 'validation' ELSE source_split END AS split,
+       record_id, shard_file, row_number() OVER () AS row_no,
+       CASE WHEN coalesce(contains(output, '{{') AND contains(output, '}}'), false) THEN output
+            ELSE '未找到实体标注。原始文本：' || substring(input, 1, 100) || '...' END AS output
+FROM task_rows
+WHERE task_name_in_eng = 'named_entity_recognition'
+  AND (input IS NOT NULL OR coalesce(contains(output, '{{') AND contains(output, '}}'), false))
+"""
+
+_LABELS_SQL = f"""
+WITH r AS (SELECT split, record_id, shard_file, row_no,
+                  regexp_extract_all(output, '\\{{\\{{([^:]+):', 1) AS labels FROM ({_RECORDS_SQL}))
+SELECT split, record_id, shard_file, row_no, unnest(range(len(labels)))::INTEGER AS pos, unnest(labels) AS type
+FROM r
+"""
+
+ENTITY_TYPE_MENTIONS_SQL = f"SELECT split, record_id, shard_file, pos, type FROM ({_LABELS_SQL})"
+
+# Repeated identical rows count as separate records, hence the row number.
+ENTITY_TYPE_TOTALS_SQL = f"""
+WITH per_row AS (SELECT split, type, count(*) AS n FROM ({_LABELS_SQL}) GROUP BY split, row_no, type)
+SELECT split, type, sum(n)::BIGINT AS mentions, count(*)::BIGINT AS records FROM per_row GROUP BY split, type
+"""

@@ -74,3 +74,52 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain labels of train versus validation NER rows."""
     return profile.domain_split_overlap(ner_rows(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names; tests compare the jobs above with them.
+TASK_DISTRIBUTION_SQL = """
+SELECT source_split, task_name_in_eng, count(*)::BIGINT AS rows,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY source_split) AS share
+FROM task_rows GROUP BY source_split, task_name_in_eng
+"""
+
+SOURCE_DISTRIBUTION_SQL = """
+SELECT other, count(*)::BIGINT AS rows,
+       (row_number() OVER (ORDER BY count(*) DESC, other))::INTEGER AS rank
+FROM task_rows
+WHERE task_name_in_eng = 'named_entity_recognition' AND other IS NOT NULL
+GROUP BY other
+"""
+
+FIELD_COMPLETENESS_SQL = """
+WITH c AS (
+  SELECT shard_file, count(*)::BIGINT AS total,
+         count(task_name_in_eng)::BIGINT AS task_name_in_eng, count(other)::BIGINT AS other,
+         count(instruction)::BIGINT AS instruction, count(input)::BIGINT AS input, count(output)::BIGINT AS output
+  FROM task_rows GROUP BY shard_file)
+SELECT shard_file, field, present, total, 100.0 * present / total AS percent
+FROM c UNPIVOT (present FOR field IN (task_name_in_eng, other, instruction, input, output))
+"""
+
+MARKUP_CONFORMANCE_SQL = """
+SELECT CASE source_split WHEN 'train' THEN 'train' WHEN 'valid' THEN 'validation' ELSE source_split END AS split,
+       other,
+       count(*) FILTER (WHERE coalesce(contains(output, '{{') AND contains(output, '}}'), false))::BIGINT AS marked,
+       count(*)::BIGINT AS total,
+       100.0 * count(*) FILTER (WHERE coalesce(contains(output, '{{') AND contains(output, '}}'), false))
+             / count(*) AS percent
+FROM task_rows WHERE task_name_in_eng = 'named_entity_recognition'
+GROUP BY 1, 2
+"""
+
+MERGE_AUDIT_SQL = """
+WITH f AS (SELECT shard_file AS new_file FROM task_rows ORDER BY arrived_at DESC, shard_file DESC LIMIT 1)
+SELECT count(*) FILTER (WHERE shard_file <> new_file AND task_name_in_eng = 'named_entity_recognition')::BIGINT
+         AS existing_rows,
+       count(*) FILTER (WHERE shard_file = new_file)::BIGINT AS shard_rows,
+       count(*) FILTER (WHERE shard_file = new_file AND task_name_in_eng = 'named_entity_recognition')::BIGINT
+         AS kept_rows,
+       count(*) FILTER (WHERE task_name_in_eng = 'named_entity_recognition')::BIGINT AS merged_rows
+FROM task_rows, f
+"""

@@ -140,3 +140,57 @@ def instruction_dataset_build(spark: SparkSession, data_dir: str, out_dir: str |
     """Build and save the instruction dataset; return its records."""
     out = out_dir or fresh_folder(spark, "instruction-dataset")
     return build_instruction_dataset(spark, task_rows(spark, data_dir), out).records
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their names; tests compare the jobs above with them.
+NER_ROWS_SQL = "SELECT * FROM task_rows WHERE task_name_in_eng = 'named_entity_recognition'"
+
+MARKUP_FLAGS_SQL = """
+SELECT record_id, shard_file,
+       coalesce(contains(output, '{{') AND contains(output, '}}'), false) AS marked
+FROM task_rows
+"""
+
+INSTRUCTION_SHORTENING_SQL = """
+WITH c AS (
+  SELECT record_id, shard_file,
+         CASE WHEN length(instruction) > 500 THEN split_part(instruction, chr(10), 1) ELSE instruction END AS core
+  FROM task_rows)
+SELECT record_id, shard_file, core, coalesce(substring(core, 1, 300), '') AS stored_instruction FROM c
+"""
+
+PLACEHOLDER_RESPONSES_SQL = f"""
+SELECT record_id, shard_file,
+       CASE WHEN coalesce(contains(output, '{{{{') AND contains(output, '}}}}'), false) THEN output
+            ELSE '未找到实体标注。原始文本：' || substring(input, 1, 100) || '...' END AS response,
+       NOT coalesce(contains(output, '{{{{') AND contains(output, '}}}}'), false) AS is_placeholder
+FROM ({NER_ROWS_SQL}) WHERE input IS NOT NULL
+"""
+
+REJECTED_RECORDS_SQL = f"""
+SELECT record_id, shard_file, source_split, 'null input with unmarked output' AS reason
+FROM ({NER_ROWS_SQL})
+WHERE input IS NULL AND NOT coalesce(contains(output, '{{{{') AND contains(output, '}}}}'), false)
+"""
+
+ANNOTATION_PROMPTS_SQL = f"""
+SELECT record_id, shard_file,
+       '请识别并标注以下中文文本中的命名实体（包括人名、地名、时间、组织名、公司名、产品名等）。' || chr(10) || chr(10)
+       || '文本：' || chr(10) || coalesce(input, 'None') || chr(10) || chr(10) || '请按照以下格式标注：' || chr(10)
+       || '{{实体类型: 实体文本}}' || chr(10) || chr(10) || '请直接输出标注结果：' AS prompt
+FROM ({NER_ROWS_SQL})
+"""
+
+SPLIT_SIZES_SQL = f"""
+WITH r AS (
+  SELECT source_split FROM ({NER_ROWS_SQL})
+  WHERE input IS NOT NULL OR coalesce(contains(output, '{{{{') AND contains(output, '}}}}'), false))
+SELECT count(*) FILTER (WHERE source_split = 'train')::BIGINT AS train_rows,
+       count(*) FILTER (WHERE source_split = 'valid')::BIGINT AS validation_rows,
+       CASE WHEN count(*) FILTER (WHERE source_split = 'train') = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE source_split = 'valid')::DOUBLE
+                 / count(*) FILTER (WHERE source_split = 'train') END AS ratio,
+       count(*) FILTER (WHERE source_split = 'train') < 10000 AS train_small
+FROM r
+"""

@@ -1,0 +1,42 @@
+"""Jobs agree with their reference SQL run by DuckDB over the same tables."""
+
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from entiloom.plans import entities, profile, records
+from tests.compare import assert_same_rows, spark_rows
+
+CASES = [
+    (records.markup_flags, records.MARKUP_FLAGS_SQL),
+    (records.instruction_shortening, records.INSTRUCTION_SHORTENING_SQL),
+    (records.placeholder_responses, records.PLACEHOLDER_RESPONSES_SQL),
+    (records.rejected_records, records.REJECTED_RECORDS_SQL),
+    (records.annotation_prompts, records.ANNOTATION_PROMPTS_SQL),
+    (records.split_sizes, records.SPLIT_SIZES_SQL),
+    (profile.task_distribution, profile.TASK_DISTRIBUTION_SQL),
+    (profile.source_distribution, profile.SOURCE_DISTRIBUTION_SQL),
+    (profile.field_completeness, profile.FIELD_COMPLETENESS_SQL),
+    (profile.markup_conformance, profile.MARKUP_CONFORMANCE_SQL),
+    (profile.merge_audit, profile.MERGE_AUDIT_SQL),
+    (entities.entity_type_mentions, entities.ENTITY_TYPE_MENTIONS_SQL),
+    (entities.entity_type_totals, entities.ENTITY_TYPE_TOTALS_SQL),
+]
+
+
+def duck(data_dir: str, sql: str):
+    con = duckdb.connect()
+    for f in Path(data_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    return cols, [tuple(r) for r in res.fetchall()]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, job, sql):
+    df = job(spark, data_dir)
+    cols, expected = duck(data_dir, sql)
+    assert cols == df.columns
+    assert_same_rows(spark_rows(df), expected)
