@@ -95,6 +95,34 @@ def eval_loss_rises(checkpoints: DataFrame) -> DataFrame:
     )
 
 
+def min_train_loss(resolved: DataFrame) -> DataFrame:
+    """Per run: the lowest usable training loss, earliest step on ties."""
+    usable = _usable("train_loss")
+    return resolved.groupBy("run_id").agg(
+        F.min_by(F.struct("train_loss", "step", "epoch"), F.when(usable, F.struct("train_loss", "step"))).alias("m")
+    ).where(F.col("m").isNotNull()).select("run_id", "m.train_loss", "m.step", "m.epoch")
+
+
+def loss_summary(resolved: DataFrame) -> DataFrame:
+    """Per run: first and last usable loss by step and the reduction in percent."""
+    usable = _usable("train_loss")
+    agg = resolved.groupBy("run_id").agg(
+        F.min_by(F.col("train_loss"), F.when(usable, F.col("step"))).alias("first_loss"),
+        F.max_by(F.col("train_loss"), F.when(usable, F.col("step"))).alias("last_loss"),
+    ).where(F.col("first_loss").isNotNull())
+    reduction = F.try_divide((F.col("first_loss") - F.col("last_loss")) * 100.0, F.col("first_loss"))
+    return agg.withColumn("reduction_pct", F.when(F.col("first_loss") != 0, reduction))
+
+
+def best_checkpoint(resolved: DataFrame, save_steps: int = 200) -> DataFrame:
+    """Per run: the saved step (a multiple of ``save_steps``) with the lowest
+    validation loss, earliest on ties."""
+    saved = F.col("eval_loss").isNotNull() & (F.col("step") % save_steps == 0)
+    return resolved.where(saved).groupBy("run_id").agg(
+        F.min(F.struct("eval_loss", "step")).alias("b")
+    ).select("run_id", F.col("b.step").alias("best_step"), F.col("b.eval_loss").alias("best_eval_loss"))
+
+
 def run_report(resolved: DataFrame, save_steps: int = 200) -> DataFrame:
     """Per run: first/last loss, reduction, minimum, evaluations, best saved step."""
     usable = _usable("train_loss")

@@ -14,11 +14,14 @@ is assembled from at most ``length`` tokens, so no group grows with the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from entiloom.functions.chat import END_OF_TEXT, IM_END
 from entiloom.functions.text import col_
@@ -40,6 +43,26 @@ def tokenize(c: str | Column, markers: list[str]) -> Column:
     return F.regexp_extract_all(col_(c), F.lit(token_pattern(markers)), 0)
 
 
+# A loader returns a function from one text to its token strings; it is
+# called once per task so a tokenizer file loads once per executor task.
+TokenizerLoader = Callable[[], Callable[[str], list[str]]]
+
+
+def tokenize_with(c: str | Column, load_tokenizer: TokenizerLoader) -> Column:
+    """array<string> tokens from a caller-supplied tokenizer, Arrow-batched.
+
+    Use when the regular-expression tokenizer is not the one the trainer
+    uses (for example a subword vocabulary); null text gives null.
+    """
+    @F.pandas_udf(ArrayType(StringType()))
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = load_tokenizer()
+        for texts in batches:
+            yield texts.map(lambda t: None if t is None else list(encode(t)))
+
+    return run(col_(c))
+
+
 def pack_blocks(examples: DataFrame, order: Sequence[str], tokens: str = "tokens",
                 length: int = BLOCK_LENGTH, eos: str = IM_END, drop_last: bool = True) -> DataFrame:
     """Fixed-length token blocks: block_id, tokens, n_tokens."""

@@ -96,3 +96,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("multiLine", True)
         .csv(path)
     )
+
+
+def file_inventory(spark: SparkSession, paths: Sequence[str], task: str,
+                   task_column: str = "task_name_in_eng") -> DataFrame:
+    """Per shard file on disk: path, size in bytes, rows, task rows, any task rows.
+
+    File path and size come from the parquet source's hidden ``_metadata``
+    column; a file with no rows yields no row.
+    """
+    shards = scan_shards(spark, paths)
+    is_task = (F.coalesce(F.col(task_column) == F.lit(task), F.lit(False))
+               if task_column in shards.columns else F.lit(False))
+    return shards.select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"),
+        is_task.alias("_task"),
+    ).groupBy("file_path", "file_size").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("_task").alias("task_rows"),
+    ).withColumn("has_task", F.col("task_rows") > 0)

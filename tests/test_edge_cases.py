@@ -190,3 +190,35 @@ def test_tokenizer_rules(spark):
     df = one(spark, "ab12 中\t<|im_end|>x<tool_call>𠮷\r\n")
     got = df.select(tokens.tokenize("s", ["<tool_call>", "<|im_end|>"])).first()[0]
     assert got == ["ab12", "中", "<|im_end|>", "x", "<tool_call>", "𠮷"]
+
+
+def test_file_inventory_reads_paths_and_sizes(spark, tmp_path):
+    from entiloom.sources.tables import file_inventory
+    a = spark.createDataFrame([(1, "named_entity_recognition"), (2, "other")], "record_id long, task_name_in_eng string")
+    b = spark.createDataFrame([(3,)], "record_id long")
+    a.coalesce(1).write.parquet(str(tmp_path / "a"))
+    b.coalesce(1).write.parquet(str(tmp_path / "b"))
+    got = {r.file_path.split("/")[-2]: r for r in file_inventory(
+        spark, [str(tmp_path / "a"), str(tmp_path / "b")], "named_entity_recognition").collect()}
+    assert (got["a"].rows, got["a"].task_rows, got["a"].has_task) == (2, 1, True)
+    assert (got["b"].rows, got["b"].task_rows, got["b"].has_task) == (1, 0, False)
+    assert got["a"].file_size > 0
+
+
+def test_supplied_tokenizer_runs_per_task(spark):
+    df = spark.createDataFrame([("a b",), (None,)], "s string")
+    got = [r[0] for r in df.select(tokens.tokenize_with("s", lambda: str.split)).collect()]
+    assert got == [["a", "b"], None]
+
+
+def test_loss_operators_split_the_report(spark):
+    log = spark.createDataFrame(
+        [(1, 20, 0.1, 2.0, None, 1e-4, 1.0, datetime(2026, 1, 1)),
+         (1, 40, 0.2, 1.0, None, 1e-4, 1.0, datetime(2026, 1, 1, 1)),
+         (1, 200, 1.0, float("nan"), 0.5, 1e-4, 1.0, datetime(2026, 1, 1, 2))],
+        "run_id long, step long, epoch double, train_loss double, eval_loss double, learning_rate double, grad_norm double, logged_at timestamp")
+    resolved = runs.resolve_log(log)
+    assert runs.min_train_loss(resolved).first()[1:3] == (1.0, 40)
+    s = runs.loss_summary(resolved).first()
+    assert (s.first_loss, s.last_loss, s.reduction_pct) == (2.0, 1.0, 50.0)
+    assert runs.best_checkpoint(resolved).first()[1:] == (200, 0.5)
