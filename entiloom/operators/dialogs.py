@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.functions.chat import DEFAULT_SYSTEM, IM_END, IM_START, TOOL_INTRO, TOOL_OUTRO
+from entiloom.operators.ordering import with_positions
 
 EMITTED_ROLES = ("user", "assistant", "system")
 
@@ -118,3 +119,53 @@ def render_tool_conversations(turns: DataFrame, tools: DataFrame, default_system
         "conv_id", F.size(tool_json).alias("n_tools"),
         F.size(F.array_distinct(F.transform("turns", lambda t: t["turn"]))).alias("n_turns"),
         render(joined, tool_json, default_system, add_generation_prompt, tool_intro, tool_outro).alias("text"))
+
+
+def conversation_pieces(turns: DataFrame, tools: DataFrame, default_system: str = DEFAULT_SYSTEM,
+                        tool_intro: str = TOOL_INTRO, tool_outro: str = TOOL_OUTRO) -> DataFrame:
+    """The tool-aware rendering of every conversation, as ordered text pieces.
+
+    Concatenating the ``text`` of a conversation's pieces in (section, sub)
+    order gives exactly its ``render_tool_conversations`` text, but no
+    conversation is ever gathered into one row: neighbouring turns are found
+    by joining on global positions, so a very long conversation spreads over
+    many tasks. Every piece starts at a token boundary, so token counts of
+    pieces add up to the count of the whole text. Sections: 0 header opening,
+    1 one per tool (sub = tool_pos), 2 header closing, 3 one per turn
+    (sub = turn).
+    """
+    unique = turns.select("conv_id", "turn", "role", "content", "tool_calls").dropDuplicates(["conv_id", "turn"])
+    placed = with_positions(unique, ["conv_id", "turn"])
+    prev = placed.select((F.col("position") + 1).alias("position"), F.col("conv_id").alias("_pconv"),
+                         F.col("role").alias("_prole"))
+    nxt = placed.select((F.col("position") - 1).alias("position"), F.col("conv_id").alias("_nconv"),
+                        F.col("role").alias("_nrole"))
+    offered = tools.groupBy("conv_id").agg(F.count(F.lit(1)).alias("_n_tools"))
+    x = placed.join(prev, "position", "left").join(nxt, "position", "left").join(offered, "conv_id", "left")
+    first = F.col("_pconv").isNull() | (F.col("_pconv") != F.col("conv_id"))
+    last = F.col("_nconv").isNull() | (F.col("_nconv") != F.col("conv_id"))
+    role, content, calls = F.col("role"), F.col("content"), F.col("tool_calls")
+    lead = first & (role == "system")
+    has_tools = F.coalesce(F.col("_n_tools"), F.lit(0)) > 0
+    system = F.when(lead, F.coalesce(content, F.lit(""))).otherwise(F.lit(default_system))
+    opening = F.concat(F.lit(f"{IM_START}system\n"), system,
+                       F.when(has_tools, F.lit(tool_intro)).otherwise(F.lit(f"{IM_END}\n")))
+    tool_open = F.when((role == "tool") & (first | (F.col("_prole") != "tool")), F.lit(f"{IM_START}user"))
+    tool_close = F.when((role == "tool") & (last | (F.col("_nrole") != "tool")), F.lit(f"{IM_END}\n"))
+    body = (F.when((role == "assistant") & _has_calls(calls), _call_turn(content, calls))
+            .when(role == "tool", F.concat(F.coalesce(tool_open, F.lit("")), _tool_reply(content),
+                                           F.coalesce(tool_close, F.lit(""))))
+            .when(role.isin(*EMITTED_ROLES), _plain_turn(role, content))
+            .otherwise(F.lit("")))
+    piece = "struct<section:int,sub:int,text:string>"
+    pieces = F.array_compact(F.array(
+        F.when(first, F.struct(F.lit(0).alias("section"), F.lit(0).alias("sub"), opening.alias("text"))),
+        F.when(first & has_tools, F.struct(F.lit(2).alias("section"), F.lit(0).alias("sub"),
+                                           F.lit(f"{tool_outro}{IM_END}\n").alias("text"))),
+        F.when(~lead, F.struct(F.lit(3).alias("section"), F.col("turn").alias("sub"), body.alias("text"))),
+    ).cast(f"array<{piece}>"))
+    turn_pieces = x.select("conv_id", F.explode(pieces).alias("p")).select("conv_id", "p.*")
+    with_turns = tools.join(unique.select("conv_id").distinct(), "conv_id", "left_semi")
+    tool_pieces = with_turns.select("conv_id", F.lit(1).alias("section"), F.col("tool_pos").alias("sub"),
+                                    F.concat(F.lit("\n"), F.col("tool_json")).alias("text"))
+    return turn_pieces.unionByName(tool_pieces)

@@ -64,15 +64,20 @@ def tokenize_with(c: str | Column, load_tokenizer: TokenizerLoader) -> Column:
 
 
 def pack_blocks(examples: DataFrame, order: Sequence[str], tokens: str = "tokens",
-                length: int = BLOCK_LENGTH, eos: str = IM_END, drop_last: bool = True) -> DataFrame:
-    """Fixed-length token blocks: block_id, tokens, n_tokens."""
-    ex = examples.select(*order, F.concat(F.coalesce(F.col(tokens), F.array().cast("array<string>")),
-                                          F.array(F.lit(eos))).alias("_t"))
+                length: int = BLOCK_LENGTH, eos: str | None = IM_END, drop_last: bool = True) -> DataFrame:
+    """Fixed-length token blocks: block_id, tokens, n_tokens.
+
+    ``eos`` is appended to every example; ``None`` appends nothing (for
+    examples split into pieces that carry their own end token).
+    """
+    toks = F.coalesce(F.col(tokens), F.array().cast("array<string>"))
+    ex = examples.select(*order, (F.concat(toks, F.array(F.lit(eos))) if eos is not None else toks).alias("_t"))
     ex = ex.withColumn("_n", F.size("_t").cast("long"))
     placed = with_positions_and_offsets(ex, order, weight="_n", position="_pos", offset="_off")
     L = F.lit(length).cast("long")
     first_block = F.floor(F.col("_off") / L)
     last_block = F.floor((F.col("_off") + F.col("_n") - 1) / L)
+    placed = placed.where(F.col("_n") > 0)
     pieces = placed.select("_t", "_off", "_n", F.explode(F.sequence(first_block, last_block)).alias("block_id"))
     start = F.greatest(F.col("block_id") * L - F.col("_off"), F.lit(0).cast("long"))
     end = F.least((F.col("block_id") + 1) * L - F.col("_off"), F.col("_n"))

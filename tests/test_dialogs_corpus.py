@@ -106,3 +106,12 @@ def test_validation_extract(spark, data_dir, tmp_path):
     assert_same_rows(spark_rows(js, ["record_id", "shard_file", "input"]), expected)
     files = {r.item for r in out.report.where("section = 'files'").collect()}
     assert files == {r["shard_file"] for r in brute.table(data_dir, "task_rows") if r["source_split"] == "valid"}
+
+
+def test_pieces_concatenate_to_rendered_text(spark, data_dir):
+    pieces = defaultdict(list)
+    for r in tokens.dialog_pieces(spark, data_dir).collect():
+        pieces[r.conv_id].append((r.section, r.sub, r.text))
+    joined = {c: "".join(t for _, _, t in sorted(ps)) for c, ps in pieces.items()}
+    rendered = {r.conv_id: r.text for r in tokens.tool_dialog_render(spark, data_dir).collect()}
+    assert joined == rendered
