@@ -26,9 +26,16 @@ def file_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("shard_file").agg(F.min("arrived_at").alias("_arrival"))
 
 
-def corpus_positions(rows: DataFrame, task: str = NER_TASK) -> DataFrame:
-    """Task rows numbered 0..n-1: older shard files first, then file, record."""
-    ner = records.filter_task(rows, task).join(file_arrivals(rows), "shard_file")
+def corpus_positions(rows: DataFrame, task: str = NER_TASK, columns: list[str] | None = None) -> DataFrame:
+    """Task rows numbered 0..n-1: older shard files first, then file, record.
+
+    ``columns`` limits the carried columns (the numbering materialises its
+    input once, so carrying only what is needed keeps that write small).
+    """
+    ner = records.filter_task(rows, task)
+    if columns is not None:
+        ner = ner.select(*dict.fromkeys(["record_id", "shard_file", *columns]))
+    ner = ner.join(file_arrivals(rows), "shard_file")
     return with_positions(ner, ["_arrival", "shard_file", "record_id"]).drop("_arrival")
 
 

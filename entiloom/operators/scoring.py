@@ -291,10 +291,14 @@ def location_rate(scored: DataFrame) -> DataFrame:
     ).withColumn("rate", F.try_divide(F.col("located").cast("double"), F.col("predicted")))
 
 
-def domain_scores(samples: DataFrame, scored: DataFrame) -> DataFrame:
-    """Strict micro scores per run and gold domain label."""
-    labels = scored.select("run_name", "record_id", F.explode(domain_labels("domain")).alias("domain"))
-    per = samples.join(labels, ["run_name", "record_id"])
+def domain_scores(matched: DataFrame) -> DataFrame:
+    """Strict micro scores per run and gold domain label.
+
+    The domain list travels with each scored answer, so the labels explode
+    in place; no join back to the samples is needed.
+    """
+    samples = sample_scores(matched, carry=("domain",))
+    per = samples.withColumn("domain", F.explode(domain_labels("domain")))
     return micro_scores(per, ["run_name", "domain"]).select(
         "run_name", "domain", "samples", "true_entities", "pred_entities", "exact_matches",
         "micro_precision", "micro_recall")

@@ -15,7 +15,8 @@ from entiloom.sources.workspace import fresh_folder
 
 def corpus_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """NER rows numbered from 0, older shard files first."""
-    return corpus.corpus_positions(task_rows(spark, data_dir)).select("position", "record_id", "shard_file")
+    positions = corpus.corpus_positions(task_rows(spark, data_dir), columns=["record_id", "shard_file"])
+    return positions.select("position", "record_id", "shard_file")
 
 
 @dataclass

@@ -116,8 +116,7 @@ def max_partial_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict micro scores per run and gold domain label."""
-    matched = matched_answers(spark, data_dir)
-    return scoring.domain_scores(scoring.sample_scores(matched), matched)
+    return scoring.domain_scores(matched_answers(spark, data_dir))
 
 
 def mention_location_rate(spark: SparkSession, data_dir: str) -> DataFrame:
