@@ -74,7 +74,10 @@ class MergeResult:
 def merge_shard(spark: SparkSession, corpus_path: str, shard_path: str, out_path: str,
                 corpus_schema: StructType, task: str = NER_TASK) -> MergeResult:
     """Read the existing corpus (empty if missing) and one shard file, append
-    the shard's task rows and write the merged corpus to ``out_path``."""
+    the shard's task rows and write the merged corpus to ``out_path``, with
+    its rows per source (largest first, nulls left out) beside it in
+    ``<out_path>_sources``. Nothing is written if the shard lacks the task
+    column."""
     if out_path.rstrip("/") in {corpus_path.rstrip("/"), shard_path.rstrip("/")}:
         raise ValueError("the merged corpus must be written to a path other than its inputs")
     existing = tables.scan_optional(spark, corpus_path, corpus_schema)
@@ -85,4 +88,6 @@ def merge_shard(spark: SparkSession, corpus_path: str, shard_path: str, out_path
     columns = ["position", *[c for c in merged.columns if c != "position"]]
     tables.write_corpus(merged.select(*columns), out_path)
     saved = spark.read.parquet(out_path)
-    return MergeResult(True, saved, profile.source_distribution(saved))
+    report = f"{out_path.rstrip('/')}_sources"
+    tables.write_corpus(profile.source_distribution(saved), report)
+    return MergeResult(True, saved, spark.read.parquet(report))

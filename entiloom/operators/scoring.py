@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entiloom.functions import markup, text
@@ -186,6 +186,26 @@ def corpus_scores(samples: DataFrame) -> DataFrame:
     )
 
 
+def checkpoint_trend(run_scores: DataFrame) -> DataFrame:
+    """Strict scores of each run family's checkpoints in step order.
+
+    A run name ``family/checkpoint`` (e.g. ``sft-r32/ckpt-300``) gives the
+    family and checkpoint; the step is the checkpoint's trailing number, and a
+    checkpoint without one (such as ``final``) sorts last. ``delta_f1`` is the
+    change of micro F1 from the previous checkpoint of the family. The input
+    has one row per run, so the family window is small.
+    """
+    family = F.substring_index("run_name", "/", 1)
+    checkpoint = F.substring_index("run_name", "/", -1)
+    step = F.regexp_extract(checkpoint, r"(\d+)$", 1)
+    out = run_scores.select(
+        family.alias("family"), checkpoint.alias("checkpoint"),
+        F.when(step != "", step.cast("long")).alias("step"),
+        "samples", "micro_precision", "micro_recall", "micro_f1")
+    w = Window.partitionBy("family").orderBy(F.asc_nulls_last("step"), "checkpoint")
+    return out.withColumn("delta_f1", F.col("micro_f1") - F.lag("micro_f1").over(w))
+
+
 def per_type_scores(mentions: DataFrame) -> DataFrame:
     gold = F.col("side") == SIDE_GOLD
     agg = mentions.groupBy("run_name", "type").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entiloom.functions import text
 from entiloom.operators import profile, records
 from entiloom.plans.records import ner_rows, task_rows
 
@@ -25,7 +26,7 @@ def merge_audit(spark: SparkSession, data_dir: str, new_file: str | None = None)
     if new_file is not None:
         return profile.merge_audit(rows, new_file)
     is_new = F.coalesce(F.col("shard_file") == latest_shard_file(rows), F.lit(False))
-    ner = records.text.is_ner()
+    ner = text.is_ner()
     return rows.agg(
         F.count_if(~is_new & ner).alias("existing_rows"),
         F.count_if(is_new).alias("shard_rows"),

@@ -115,8 +115,10 @@ def build_instruction_dataset(spark: SparkSession, rows: DataFrame, out_dir: str
     """Format NER rows, save train/validation splits and profile the train split.
 
     Writes the records partitioned by split, the first ``sample_size`` train
-    records as JSON lines and the rejected rows with reasons; the returned
-    records are read back from the saved dataset.
+    records as JSON lines, the rejected rows with reasons and two reports
+    (rows per split with the validation/train ratio; the most frequent entity
+    types of the first train records); the returned records are read back
+    from the saved dataset.
     """
     ner = records.filter_task(rows)
     dataset_path, sample_path, rejected_path = (f"{out_dir}/records", f"{out_dir}/sample", f"{out_dir}/rejected")
@@ -126,13 +128,15 @@ def build_instruction_dataset(spark: SparkSession, rows: DataFrame, out_dir: str
     sample = first_train_records(saved, sample_size).select("instruction", "input", "output", "text")
     tables.export_jsonl(sample, sample_path, single_file=True)
     train = tables.read_split(spark, dataset_path, "train")
+    tables.write_corpus(records.split_counts(saved), f"{out_dir}/reports/split_sizes")
+    tables.write_corpus(entities.top_entity_types(train, k=top_k, first=top_first), f"{out_dir}/reports/top_types")
     return InstructionDataset(
         dataset_path=dataset_path,
         sample_path=sample_path,
         rejected_path=rejected_path,
         records=saved,
-        split_report=records.split_counts(saved),
-        top_types=entities.top_entity_types(train, k=top_k, first=top_first),
+        split_report=spark.read.parquet(f"{out_dir}/reports/split_sizes"),
+        top_types=spark.read.parquet(f"{out_dir}/reports/top_types"),
     )
 
 

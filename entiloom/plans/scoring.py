@@ -92,6 +92,11 @@ def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.corpus_scores(sample_scores(spark, data_dir))
 
 
+def score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict scores of each run family's checkpoints in step order."""
+    return scoring.checkpoint_trend(corpus_scores(spark, data_dir))
+
+
 def per_type_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict precision, recall and F1 per run and entity type."""
     return scoring.per_type_scores(mention_matching(spark, data_dir)).select(

@@ -163,3 +163,23 @@ def test_domain_scores(spark, data_dir):
             a[3] += samples[k]["exact_matches"]
     expected = [(r, d, n, t, p, e, e / p if p else 0.0, e / t if t else 0.0) for (r, d), (n, t, p, e) in agg.items()]
     assert_same_rows(spark_rows(scoring.domain_scores(spark, data_dir)), expected)
+
+
+def test_score_trend(spark, data_dir):
+    import re
+    runs = {r.run_name: r for r in scoring.corpus_scores(spark, data_dir).collect()}
+    fams = defaultdict(list)
+    for name, r in runs.items():
+        fam, _, ck = name.partition("/")
+        ck = ck or name
+        m = re.search(r"(\d+)$", ck)
+        fams[fam].append((int(m.group(1)) if m else None, ck, r))
+    expected = []
+    for fam, items in fams.items():
+        items.sort(key=lambda t: (t[0] is None, t[0] or 0, t[1]))
+        prev = None
+        for step, ck, r in items:
+            expected.append((fam, ck, step, r.micro_f1, None if prev is None else r.micro_f1 - prev))
+            prev = r.micro_f1
+    got = spark_rows(scoring.score_trend(spark, data_dir), ["family", "checkpoint", "step", "micro_f1", "delta_f1"])
+    assert_same_rows(got, expected)
