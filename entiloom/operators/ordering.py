@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from entiloom.sources.workspace import checkpoint_root
+from entiloom.sources.workspace import cut_lineage
 
 _PART = "_range_part"
 _LOCAL = "_range_local"
@@ -60,8 +60,7 @@ def _tag(df: DataFrame, order: Sequence[str | Column], partitions: int | None,
     )
     if weight is not None:
         tagged = tagged.withColumn(_LOCAL_WEIGHT, _running_before(F.col(weight)))
-    checkpoint_root(df.sparkSession)
-    return tagged.checkpoint(eager=True)
+    return cut_lineage(tagged)
 
 
 def _offsets(tagged: DataFrame, weight: str | None) -> DataFrame:

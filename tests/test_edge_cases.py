@@ -222,3 +222,26 @@ def test_loss_operators_split_the_report(spark):
     s = runs.loss_summary(resolved).first()
     assert (s.first_loss, s.last_loss, s.reduction_pct) == (2.0, 1.0, 50.0)
     assert runs.best_checkpoint(resolved).first()[1:] == (200, 0.5)
+
+
+def test_exports_keep_nulls_spaces_and_line_feeds(spark, tmp_path):
+    from entiloom.sources import tables
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("instruction", "input", "output")])
+    rows = [("  lead", "two\nlines", None), ("", "中文 \"quoted\", comma", "trail  "), (None, "\r\nx", "")]
+    df = spark.createDataFrame(rows, schema)
+    tables.export_csv(df, str(tmp_path / "csv"))
+    back = tables.read_csv(spark, str(tmp_path / "csv"), schema).collect()
+    assert sorted(map(repr, (tuple(r) for r in back))) == sorted(map(repr, rows))
+    tables.export_jsonl(df, str(tmp_path / "jsonl"), single_file=True)
+    raw = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "jsonl").glob("*.json"))
+    assert '"output":null' in raw and "中文" in raw
+    back = tables.read_jsonl(spark, str(tmp_path / "jsonl"), schema).collect()
+    assert sorted(map(repr, (tuple(r) for r in back))) == sorted(map(repr, rows))
+
+
+def test_missing_split_dataset_is_an_error(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+    from entiloom.sources import tables
+    with pytest.raises(AnalysisException):
+        tables.read_split(spark, str(tmp_path / "absent"), "train").collect()
