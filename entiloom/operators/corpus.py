@@ -1,6 +1,6 @@
 """Corpus assembly: appending a newly delivered shard and numbering rows.
 
-``merge_shard`` follows the incremental-merge contract: only the new shard
+``merge_shard`` follows the incremental-merge rules: only the new shard
 is filtered to the task, existing rows pass untouched, columns align by
 name (missing ones are null) and nothing is de-duplicated.
 """

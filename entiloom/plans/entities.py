@@ -79,7 +79,7 @@ def approx_frequent_entities(spark: SparkSession, data_dir: str, phi: float = 0.
     return sketches.frequent_items(gold_mention_rows(spark, data_dir), "type", "text", phi)
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
 # their names; tests compare the jobs above with them.
 _RECORDS_SQL = """
 SELECT CASE source_split WHEN 'train' THEN 'train' WHEN 'valid' THEN 'validation' ELSE source_split END AS split,

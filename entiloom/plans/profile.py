@@ -77,7 +77,7 @@ def domain_split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.domain_split_overlap(ner_rows(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
 # their names; tests compare the jobs above with them.
 TASK_DISTRIBUTION_SQL = """
 SELECT source_split, task_name_in_eng, count(*)::BIGINT AS rows,

@@ -146,7 +146,7 @@ def instruction_dataset_build(spark: SparkSession, data_dir: str, out_dir: str |
     return build_instruction_dataset(spark, task_rows(spark, data_dir), out).records
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
 # their names; tests compare the jobs above with them.
 NER_ROWS_SQL = "SELECT * FROM task_rows WHERE task_name_in_eng = 'named_entity_recognition'"
 

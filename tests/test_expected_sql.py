@@ -1,4 +1,4 @@
-"""Jobs agree with their reference SQL run by DuckDB over the same tables."""
+"""Jobs agree with their expected-result SQL run by DuckDB over the same tables."""
 
 from pathlib import Path
 
@@ -35,7 +35,7 @@ def duck(data_dir: str, sql: str):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, job, sql):
     df = job(spark, data_dir)
     cols, expected = duck(data_dir, sql)
     assert cols == df.columns
