@@ -151,3 +151,14 @@ def domain_split_overlap(ner: DataFrame) -> DataFrame:
         share("train_rows", n_train).alias("train_share"),
         share("validation_rows", n_valid).alias("validation_share"),
     )
+
+
+def placeholder_share(ner: DataFrame, split: Column) -> DataFrame:
+    """Per split and domain label: buildable rows and how many of them get a
+    placeholder response because their output carries no markup."""
+    buildable = text.has_markup("output") | F.col("input").isNotNull()
+    rows = ner.where(buildable).select(split.alias("split"), F.explode(domain_labels("domain")).alias("domain"),
+                                       (~text.has_markup("output")).alias("_placeholder"))
+    return rows.groupBy("split", "domain").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("_placeholder").alias("placeholders"),
+    ).withColumn("placeholder_share", F.col("placeholders") / F.col("records"))

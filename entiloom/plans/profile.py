@@ -72,6 +72,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.quality_report(ner_rows(spark, data_dir), records.split_name("source_split"))
 
 
+def placeholder_share_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of instruction records per split and domain whose target is a placeholder."""
+    return profile.placeholder_share(ner_rows(spark, data_dir), records.split_name("source_split"))
+
+
 def domain_split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain labels of train versus validation NER rows."""
     return profile.domain_split_overlap(ner_rows(spark, data_dir))

@@ -104,3 +104,16 @@ def test_domain_split_overlap(spark, data_dir):
             v[d] += r["source_split"] == "valid"
     expected = [(d, t[d], v[d], t[d] / nt if nt else 0.0, v[d] / nv if nv else 0.0) for d in set(t) | set(v)]
     assert_same_rows(spark_rows(profile.domain_split_overlap(spark, data_dir)), expected)
+
+
+def test_placeholder_share_by_domain(spark, data_dir):
+    n, ph = Counter(), Counter()
+    for r in brute.ner_rows(data_dir):
+        if r["input"] is None and not brute.marked(r["output"]):
+            continue
+        for d in brute.domain_labels(r["domain"]):
+            k = (SPLIT.get(r["source_split"], r["source_split"]), d)
+            n[k] += 1
+            ph[k] += not brute.marked(r["output"])
+    assert_same_rows(spark_rows(profile.placeholder_share_by_domain(spark, data_dir)),
+                     [(*k, c, ph[k], ph[k] / c) for k, c in n.items()])
