@@ -83,11 +83,6 @@ def annotation_prompts(df: DataFrame) -> DataFrame:
     return df.select("record_id", "shard_file", chat.annotation_prompt("input").alias("prompt"))
 
 
-def instruction_records(ner_rows: DataFrame) -> DataFrame:
-    """Alias of ``format_instructions`` with the default keys."""
-    return format_instructions(ner_rows)
-
-
 def head_rows(df: DataFrame, n: int, order: list[str]) -> DataFrame:
     """The first ``min(n, count)`` rows in ``order`` (a prefix, not a sample)."""
     return df.orderBy(*order).limit(n)

@@ -75,6 +75,7 @@ def test_task_filter_is_exact(spark):
 
 
 def test_answer_extraction_and_strip(spark):
+    # Transcripts below are made up for the test.
     markers = spark.createDataFrame([("<|im_end|>", 1, True), ("<tool_call>", 2, False)],
                                     "token string, token_id long, special boolean")
     df = spark.createDataFrame([("x assistant y assistant z<|im_end|>",), ("no marker 　",),
@@ -92,6 +93,7 @@ def test_code_point_offsets(spark):
 
 
 def test_matching_repeats_and_partials(spark):
+    # Made-up gold and predicted mentions.
     schema = "run_name string, record_id long, answer_id long, input string, gold array<struct<pos:int,type:string,text:string>>, pred array<struct<pos:int,type:string,text:string>>"
     rows = [("r", 1, 11, "x", [(0, "p", "张三"), (1, "p", "张三")], [(0, "p", "张三")]),
             ("r", 2, 12, "x", [], []),
@@ -106,6 +108,7 @@ def test_matching_repeats_and_partials(spark):
 
 
 def test_tool_runs_open_and_close_once(spark):
+    # A made-up conversation with a tool call and two tool replies.
     turns = spark.createDataFrame([
         (1, 0, "user", "q", None), (1, 1, "assistant", "", [("f", '{"a": 1}')]),
         (1, 2, "tool", "r1", None), (1, 3, "tool", "r2", None), (1, 4, "assistant", "done", None),
@@ -167,7 +170,7 @@ def test_epoch_label_rounds_exact_binary_value(spark):
 
 
 def test_loss_summary_on_published_curve(spark):
-    # The published loss curve of one run: 21 training points every 20 steps.
+    # A loss curve of one run: 21 training points every 20 steps, four evaluations.
     losses = [0.9188, 0.7215, 0.5851, 0.4879, 0.4402, 0.3941, 0.3617, 0.3384, 0.3147, 0.2953, 0.2788,
               0.2593, 0.2419, 0.2291, 0.2156, 0.2046, 0.1942, 0.1867, 0.1796, 0.1751, 0.1713]
     rows = [(1, 20 * (i + 1), round(20 * (i + 1) / 85, 2), v, None, 1e-4, 1.0, datetime(2026, 1, 1, 0, i))
