@@ -139,7 +139,7 @@ def test_packing_spans_blocks_without_losing_tokens(spark):
 
 def test_positions_with_repeated_rows(spark):
     df = spark.createDataFrame([(k % 5, "f") for k in range(40)], "record_id long, shard_file string")
-    got = ordering.with_positions(df.repartition(7), ["record_id", "shard_file"], partitions=3).collect()
+    got = ordering.with_positions(df.repartition(7), ["record_id", "shard_file"], buckets=3).collect()
     assert sorted(r.position for r in got) == list(range(40))
     assert all(r.record_id == r.position // 8 for r in got)
 
@@ -248,3 +248,23 @@ def test_missing_split_dataset_is_an_error(spark, tmp_path):
     from entiloom.sources import tables
     with pytest.raises(AnalysisException):
         tables.read_split(spark, str(tmp_path / "absent"), "train").collect()
+
+
+def test_positions_and_offsets_over_many_buckets(spark):
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for i in range(3000):
+        k = rnd.randrange(400)
+        rows.append((datetime(2026, 1, 1 + k % 28), f"f{k % 7}", k, k % 11))
+    rows += rows[:300]  # identical copies
+    df = spark.createDataFrame(rows, "t timestamp, f string, r long, w long").repartition(9)
+    got = ordering.with_positions_and_offsets(df, ["t", "f", "r"], "w", buckets=50).collect()
+    expected = sorted(rows)
+    assert sorted(r.position for r in got) == list(range(len(rows)))
+    by_pos = sorted(got, key=lambda r: r.position)
+    assert [(r.t, r.f, r.r, r.w) for r in by_pos] == expected
+    running = 0
+    for r in by_pos:
+        assert r.offset == running
+        running += r.w

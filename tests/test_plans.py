@@ -40,5 +40,5 @@ def test_unpartitioned_windows_only_over_partition_offsets(spark, data_root):
         for first in re.findall(r"windowspecdefinition\(([^,]*)", p):
             seen += 1
             if " ASC" in first or " DESC" in first:
-                assert first.startswith("_range_part"), first
+                assert first.startswith("_range_bucket"), first
     assert seen > 0
