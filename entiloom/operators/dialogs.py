@@ -135,7 +135,7 @@ def conversation_pieces(turns: DataFrame, tools: DataFrame, default_system: str
     (sub = turn).
     """
     unique = turns.select("conv_id", "turn", "role", "content", "tool_calls").dropDuplicates(["conv_id", "turn"])
-    placed = with_positions(unique, ["conv_id", "turn"])
+    placed = with_positions(unique, ["conv_id", "turn"], unique=True)
     prev = placed.select((F.col("position") + 1).alias("position"), F.col("conv_id").alias("_pconv"),
                          F.col("role").alias("_prole"))
     nxt = placed.select((F.col("position") - 1).alias("position"), F.col("conv_id").alias("_nconv"),

@@ -11,9 +11,16 @@ fixed by the caller, not by the data.
 
 Because the bucket depends only on the row, the bucket sizes and the numbering
 always agree, and a task recomputed after an executor loss produces the same
-numbers. Rows that tie on the whole order key must be interchangeable
-(identical); then the numbering does not depend on how the input was split or
-read.
+numbers.
+
+Rows that tie on the whole order key must be interchangeable (identical
+copies). Copies are first collapsed into one row with a copy count (a
+group-by that combines map-side, so even a group of copies holding a large
+share of all rows costs one partial row per map task), the distinct keys are
+numbered with the counts as weights, and the copies are regenerated with
+consecutive positions. Large copy groups are regenerated in chunks of
+``COPY_CHUNK`` spread over tasks, so no task emits more than that many rows
+from one group.
 """
 
 from __future__ import annotations
@@ -27,6 +34,8 @@ _BUCKET = "_range_bucket"
 MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 20
 SAMPLE_SEED = 17
+COPY_CHUNK = 4096
+COPIES = "_copies"
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -88,24 +97,67 @@ def _offsets(keyed: DataFrame, weight: str | None) -> DataFrame:
     return out
 
 
-def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
-                   buckets: int | None = None) -> DataFrame:
-    """Add ``name``: 0..n-1 in ``order``, consecutive, without gaps."""
+def collapse_copies(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One row per distinct order key with ``_copies``, the number of copies."""
+    others = [c for c in df.columns if c not in order]
+    return df.groupBy(*order).agg(F.count(F.lit(1)).alias(COPIES), *[F.first(c).alias(c) for c in others])
+
+
+def chunk_ids(total: Column, chunk: int) -> Column:
+    """array of chunk numbers 0..ceil(total / chunk) - 1 (empty when total is 0)."""
+    return F.sequence(F.lit(0).cast("long"), F.floor((total.cast("long") - 1) / chunk).cast("long"))
+
+
+def spread_chunks(df: DataFrame, total: str, chunk: int, keys: Sequence[str]) -> DataFrame:
+    """Add ``_chunk`` (one row per chunk of ``total`` items). Rows needing more
+    than one chunk are redistributed so their chunks land on many tasks."""
+    small = df.where(F.col(total) <= chunk).withColumn("_chunk", F.lit(0).cast("long"))
+    big = df.where(F.col(total) > chunk).withColumn("_chunk", F.explode(chunk_ids(F.col(total), chunk)))
+    big = big.repartition(*[F.col(k) for k in keys], F.col("_chunk"))
+    return small.unionByName(big)
+
+
+def _unique_positions(df: DataFrame, order: Sequence[str], name: str, buckets: int | None,
+                      weight: str | None = None) -> DataFrame:
     keyed = _bucketed(df, order, buckets)
     inside = Window.partitionBy(_BUCKET).orderBy(*order)
-    local = keyed.withColumn("_local", F.row_number().over(inside) - 1)
-    return (
-        local.join(F.broadcast(_offsets(keyed, None)), _BUCKET)
-        .withColumn(name, (F.col("_rows_before") + F.col("_local")).cast("long"))
-        .drop(_BUCKET, "_local", "_rows", "_rows_before")
-    )
+    offsets = _offsets(keyed, weight)
+    if weight is None:
+        local = keyed.withColumn("_local", F.row_number().over(inside) - 1)
+        return (local.join(F.broadcast(offsets), _BUCKET)
+                .withColumn(name, (F.col("_rows_before") + F.col("_local")).cast("long"))
+                .drop(_BUCKET, "_local", "_rows", "_rows_before"))
+    w = F.coalesce(F.col(weight).cast("long"), F.lit(0))
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_local_weight", F.coalesce(F.sum(w).over(before), F.lit(0)))
+    return (local.join(F.broadcast(offsets), _BUCKET)
+            .withColumn(name, (F.col("_weight_before") + F.col("_local_weight")).cast("long"))
+            .drop(_BUCKET, "_local_weight", "_rows", "_rows_before", "_weight", "_weight_before"))
+
+
+def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
+                   buckets: int | None = None, unique: bool = False) -> DataFrame:
+    """Add ``name``: 0..n-1 in ``order``, consecutive, without gaps.
+
+    ``unique=True`` states that the order key has no copies, which skips the
+    collapse step.
+    """
+    if unique:
+        return _unique_positions(df, order, name, buckets)
+    runs = _unique_positions(collapse_copies(df, order), order, "_base", buckets, weight=COPIES)
+    chunked = spread_chunks(runs, COPIES, COPY_CHUNK, order)
+    start = F.col("_chunk") * COPY_CHUNK
+    stop = F.least(start + COPY_CHUNK, F.col(COPIES)) - 1
+    return chunked.withColumn("_i", F.explode(F.sequence(start, stop))).withColumn(
+        name, F.col("_base") + F.col("_i")).drop("_base", "_i", "_chunk", COPIES)
 
 
 def with_positions_and_offsets(df: DataFrame, order: Sequence[str], weight: str,
                                position: str = "position", offset: str = "offset",
                                buckets: int | None = None) -> DataFrame:
-    """Add ``position`` as above and ``offset``: the sum of ``weight`` over all
-    rows before this one in ``order`` (an exclusive prefix sum)."""
+    """For a table whose order key is unique: add ``position`` as above and
+    ``offset``, the sum of ``weight`` over all rows before this one in
+    ``order`` (an exclusive prefix sum)."""
     keyed = _bucketed(df, order, buckets)
     inside = Window.partitionBy(_BUCKET).orderBy(*order)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)

@@ -26,9 +26,16 @@ from pyspark.sql.types import ArrayType, StringType
 from entiloom.functions.chat import END_OF_TEXT, IM_END
 from entiloom.functions.text import col_
 from entiloom.operators.answers import alternation
-from entiloom.operators.ordering import with_positions, with_positions_and_offsets
+from entiloom.operators.ordering import (
+    COPIES,
+    collapse_copies,
+    spread_chunks,
+    with_positions,
+    with_positions_and_offsets,
+)
 
 BLOCK_LENGTH = 2048
+BLOCK_CHUNK = 1024
 ASCII_RUN = "[A-Za-z0-9]+"
 ONE_CHARACTER = "[^ \\t\\r\\n]"
 
@@ -64,25 +71,36 @@ def tokenize_with(c: str | Column, load_tokenizer: TokenizerLoader) -> Column:
 
 
 def pack_blocks(examples: DataFrame, order: Sequence[str], tokens: str = "tokens",
-                length: int = BLOCK_LENGTH, eos: str | None = IM_END, drop_last: bool = True) -> DataFrame:
+                length: int = BLOCK_LENGTH, eos: str | None = IM_END, drop_last: bool = True,
+                unique: bool = False) -> DataFrame:
     """Fixed-length token blocks: block_id, tokens, n_tokens.
 
     ``eos`` is appended to every example; ``None`` appends nothing (for
-    examples split into pieces that carry their own end token).
+    examples split into pieces that carry their own end token). Copies of an
+    example (rows equal on ``order``) are packed as one run of repeated
+    tokens, so a very large group of copies is cut into blocks in chunks
+    spread over tasks; ``unique=True`` states there are no copies.
     """
     toks = F.coalesce(F.col(tokens), F.array().cast("array<string>"))
     ex = examples.select(*order, (F.concat(toks, F.array(F.lit(eos))) if eos is not None else toks).alias("_t"))
-    ex = ex.withColumn("_n", F.size("_t").cast("long"))
-    placed = with_positions_and_offsets(ex, order, weight="_n", position="_pos", offset="_off")
+    runs = ex.withColumn(COPIES, F.lit(1).cast("long")) if unique else collapse_copies(ex, order)
+    runs = runs.withColumn("_n", F.size("_t").cast("long")).withColumn("_span", F.col(COPIES) * F.col("_n"))
+    runs = runs.where(F.col("_span") > 0)
+    placed = with_positions_and_offsets(runs, order, weight="_span", position="_pos", offset="_off")
     L = F.lit(length).cast("long")
     first_block = F.floor(F.col("_off") / L)
-    last_block = F.floor((F.col("_off") + F.col("_n") - 1) / L)
-    placed = placed.where(F.col("_n") > 0)
-    pieces = placed.select("_t", "_off", "_n", F.explode(F.sequence(first_block, last_block)).alias("block_id"))
-    start = F.greatest(F.col("block_id") * L - F.col("_off"), F.lit(0).cast("long"))
-    end = F.least((F.col("block_id") + 1) * L - F.col("_off"), F.col("_n"))
-    part = F.struct((F.col("_off") + start).alias("at"),
-                    F.slice("_t", (start + 1).cast("int"), (end - start).cast("int")).alias("toks"))
+    placed = placed.withColumn("_first", first_block).withColumn(
+        "_blocks", F.floor((F.col("_off") + F.col("_span") - 1) / L) - first_block + 1)
+    chunked = spread_chunks(placed, "_blocks", BLOCK_CHUNK, order)
+    start = F.col("_first") + F.col("_chunk") * BLOCK_CHUNK
+    stop = F.col("_first") + F.least((F.col("_chunk") + 1) * BLOCK_CHUNK, F.col("_blocks")) - 1
+    pieces = chunked.withColumn("block_id", F.explode(F.sequence(start, stop)))
+    r0 = F.greatest(F.col("block_id") * L - F.col("_off"), F.lit(0).cast("long"))
+    r1 = F.least((F.col("block_id") + 1) * L - F.col("_off"), F.col("_span"))
+    phase = r0 % F.col("_n")
+    reps = F.ceil((phase + r1 - r0) / F.col("_n")).cast("int")
+    cut = F.slice(F.flatten(F.array_repeat(F.col("_t"), reps)), (phase + 1).cast("int"), (r1 - r0).cast("int"))
+    part = F.struct((F.col("_off") + r0).alias("at"), cut.alias("toks"))
     blocks = pieces.select("block_id", part.alias("p")).groupBy("block_id").agg(
         F.array_sort(F.collect_list("p")).alias("parts"))
     out = blocks.select(F.col("block_id").cast("long"),

@@ -268,3 +268,17 @@ def test_positions_and_offsets_over_many_buckets(spark):
     for r in by_pos:
         assert r.offset == running
         running += r.w
+
+
+def test_large_copy_groups_are_numbered_and_packed_in_chunks(spark):
+    from entiloom.operators import ordering as order_ops
+    rows = [(1, "a", ["x", "y", "z"])] * 10_000 + [(0, "a", ["p"]), (2, "a", ["q", "r"])]
+    df = spark.createDataFrame(rows, "record_id long, shard_file string, tokens array<string>")
+    pos = order_ops.with_positions(df, ["record_id", "shard_file"], buckets=4).collect()
+    assert sorted(r.position for r in pos) == list(range(len(rows)))
+    assert {r.record_id for r in pos if 1 <= r.position <= 10_000} == {1}
+    blocks = tokens.pack_blocks(df, ["record_id", "shard_file"], length=1000, drop_last=False).orderBy("block_id").collect()
+    flat = [t for b in blocks for t in b.tokens]
+    expected = ["p", "<|im_end|>"] + ["x", "y", "z", "<|im_end|>"] * 10_000 + ["q", "r", "<|im_end|>"]
+    assert flat == expected
+    assert [b.block_id for b in blocks] == list(range(len(blocks)))
