@@ -79,8 +79,11 @@ def _bucket_expr(df: DataFrame, order: Sequence[str], cuts: list[Row]) -> Column
     return search(0, len(cuts))
 
 
-def _bucketed(df: DataFrame, order: Sequence[str], buckets: int | None) -> DataFrame:
-    cuts = _boundaries(df, order, _bucket_count(df, buckets))
+def _bucketed(df: DataFrame, order: Sequence[str], buckets: int | None,
+              sample_from: DataFrame | None = None) -> DataFrame:
+    """Add the range bucket; boundaries come from ``sample_from`` (any table
+    with the same key columns, e.g. the rows before copies were collapsed)."""
+    cuts = _boundaries(sample_from if sample_from is not None else df, order, _bucket_count(df, buckets))
     return df.withColumn(_BUCKET, _bucket_expr(df, order, cuts))
 
 
@@ -118,8 +121,8 @@ def spread_chunks(df: DataFrame, total: str, chunk: int, keys: Sequence[str]) ->
 
 
 def _unique_positions(df: DataFrame, order: Sequence[str], name: str, buckets: int | None,
-                      weight: str | None = None) -> DataFrame:
-    keyed = _bucketed(df, order, buckets)
+                      weight: str | None = None, sample_from: DataFrame | None = None) -> DataFrame:
+    keyed = _bucketed(df, order, buckets, sample_from)
     inside = Window.partitionBy(_BUCKET).orderBy(*order)
     offsets = _offsets(keyed, weight)
     if weight is None:
@@ -144,7 +147,7 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
     """
     if unique:
         return _unique_positions(df, order, name, buckets)
-    runs = _unique_positions(collapse_copies(df, order), order, "_base", buckets, weight=COPIES)
+    runs = _unique_positions(collapse_copies(df, order), order, "_base", buckets, weight=COPIES, sample_from=df)
     chunked = spread_chunks(runs, COPIES, COPY_CHUNK, order)
     start = F.col("_chunk") * COPY_CHUNK
     stop = F.least(start + COPY_CHUNK, F.col(COPIES)) - 1
@@ -154,11 +157,11 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
 
 def with_positions_and_offsets(df: DataFrame, order: Sequence[str], weight: str,
                                position: str = "position", offset: str = "offset",
-                               buckets: int | None = None) -> DataFrame:
+                               buckets: int | None = None, sample_from: DataFrame | None = None) -> DataFrame:
     """For a table whose order key is unique: add ``position`` as above and
     ``offset``, the sum of ``weight`` over all rows before this one in
     ``order`` (an exclusive prefix sum)."""
-    keyed = _bucketed(df, order, buckets)
+    keyed = _bucketed(df, order, buckets, sample_from)
     inside = Window.partitionBy(_BUCKET).orderBy(*order)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
     w = F.coalesce(F.col(weight).cast("long"), F.lit(0))

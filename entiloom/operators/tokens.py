@@ -72,21 +72,25 @@ def tokenize_with(c: str | Column, load_tokenizer: TokenizerLoader) -> Column:
 
 def pack_blocks(examples: DataFrame, order: Sequence[str], tokens: str = "tokens",
                 length: int = BLOCK_LENGTH, eos: str | None = IM_END, drop_last: bool = True,
-                unique: bool = False) -> DataFrame:
+                unique: bool = False, token_fn: Callable[[Column], Column] | None = None) -> DataFrame:
     """Fixed-length token blocks: block_id, tokens, n_tokens.
 
     ``eos`` is appended to every example; ``None`` appends nothing (for
     examples split into pieces that carry their own end token). Copies of an
     example (rows equal on ``order``) are packed as one run of repeated
     tokens, so a very large group of copies is cut into blocks in chunks
-    spread over tasks; ``unique=True`` states there are no copies.
+    spread over tasks; ``unique=True`` states there are no copies. With
+    ``token_fn`` the ``tokens`` column holds text that is tokenised after the
+    copies are collapsed, so shuffles carry text rather than token arrays.
     """
-    toks = F.coalesce(F.col(tokens), F.array().cast("array<string>"))
-    ex = examples.select(*order, (F.concat(toks, F.array(F.lit(eos))) if eos is not None else toks).alias("_t"))
-    runs = ex.withColumn(COPIES, F.lit(1).cast("long")) if unique else collapse_copies(ex, order)
+    raw = examples.select(*order, F.col(tokens).alias("_raw"))
+    runs = raw.withColumn(COPIES, F.lit(1).cast("long")) if unique else collapse_copies(raw, order)
+    toks = F.coalesce(token_fn(F.col("_raw")) if token_fn else F.col("_raw"), F.array().cast("array<string>"))
+    runs = runs.withColumn("_t", F.concat(toks, F.array(F.lit(eos))) if eos is not None else toks).drop("_raw")
     runs = runs.withColumn("_n", F.size("_t").cast("long")).withColumn("_span", F.col(COPIES) * F.col("_n"))
     runs = runs.where(F.col("_span") > 0)
-    placed = with_positions_and_offsets(runs, order, weight="_span", position="_pos", offset="_off")
+    placed = with_positions_and_offsets(runs, order, weight="_span", position="_pos", offset="_off",
+                                        sample_from=examples.select(*order))
     L = F.lit(length).cast("long")
     first_block = F.floor(F.col("_off") / L)
     placed = placed.withColumn("_first", first_block).withColumn(
