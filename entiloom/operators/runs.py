@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from entiloom.operators.ordering import with_positions
+
 
 def _usable(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
@@ -67,21 +69,37 @@ def epoch_label(epoch: str | Column) -> Column:
     return F.concat(F.lit("Epoch "), _one_decimal(e))
 
 
+def _numbered_evals(resolved: DataFrame) -> DataFrame:
+    """Evaluated steps with a global position in (run_id, step) order and the
+    previous evaluation's loss of the same run.
+
+    Positions come from range buckets, not a window per run, so one very long
+    run spreads over many tasks; the previous evaluation is an equi-join on
+    position - 1.
+    """
+    evals = resolved.where(F.col("eval_loss").isNotNull())
+    placed = with_positions(evals, ["run_id", "step"], name="_pos", unique=True)
+    prev = placed.select((F.col("_pos") + 1).alias("_pos"), F.col("run_id").alias("_prev_run"),
+                         F.col("eval_loss").alias("_prev_loss"))
+    firsts = placed.groupBy("run_id").agg(F.min("_pos").alias("_first"))
+    return (placed.join(prev, "_pos", "left").join(firsts, "run_id")
+            .withColumn("_prev_loss", F.when(F.col("_prev_run") == F.col("run_id"), F.col("_prev_loss")))
+            .drop("_prev_run"))
+
+
 def eval_checkpoints(resolved: DataFrame) -> DataFrame:
     """Evaluated steps of each run, numbered from 0 by step."""
-    evals = resolved.where(F.col("eval_loss").isNotNull())
-    idx = F.row_number().over(Window.partitionBy("run_id").orderBy("step")) - 1
-    return evals.select(
-        "run_id", idx.cast("int").alias("idx"), "step", "epoch", "train_loss", "eval_loss",
-        epoch_label("epoch").alias("label"),
+    numbered = _numbered_evals(resolved)
+    return numbered.select(
+        "run_id", (F.col("_pos") - F.col("_first")).cast("int").alias("idx"), "step", "epoch", "train_loss",
+        "eval_loss", epoch_label("epoch").alias("label"),
     )
 
 
-def eval_loss_rises(checkpoints: DataFrame) -> DataFrame:
+def eval_loss_rises(resolved: DataFrame) -> DataFrame:
     """Per run: evaluations, best eval loss and step, rises, rising at the end."""
-    w = Window.partitionBy("run_id").orderBy("step")
-    prev = F.lag("eval_loss").over(w)
-    flagged = checkpoints.withColumn("_rise", F.coalesce(F.col("eval_loss") > prev, F.lit(False)))
+    flagged = _numbered_evals(resolved).withColumn(
+        "_rise", F.coalesce(F.col("eval_loss") > F.col("_prev_loss"), F.lit(False)))
     agg = flagged.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_evals"),
         F.min_by(F.struct("eval_loss", "step"), F.struct("eval_loss", "step")).alias("best"),

@@ -20,7 +20,7 @@ def eval_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eval_loss_rises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs whose validation loss rises across checkpoints."""
-    return runs.eval_loss_rises(eval_checkpoints(spark, data_dir))
+    return runs.eval_loss_rises(resolved_loss_log(spark, data_dir))
 
 
 def training_run_report(spark: SparkSession, data_dir: str, save_steps: int = 200) -> DataFrame:

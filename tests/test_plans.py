@@ -35,7 +35,8 @@ def test_unpartitioned_windows_only_over_partition_offsets(spark, data_root):
     partition offsets table (ordered by its partition id)."""
     import re
     seen = 0
-    for job in (scoring.corpus_scores, runs.eval_checkpoints, tokens.padded_batches, tokens.length_grouped_batches):
+    for job in (scoring.corpus_scores, runs.eval_checkpoints, runs.eval_loss_rises, tokens.padded_batches,
+                tokens.length_grouped_batches):
         p = plan(job(spark, str(data_root / "sf0.01")))
         for first in re.findall(r"windowspecdefinition\(([^,]*)", p):
             seen += 1
