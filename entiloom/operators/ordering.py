@@ -1,17 +1,15 @@
 """Global order without a single-partition window.
 
 A window with ``orderBy`` and no ``partitionBy`` sends every row to one task.
-Instead each row gets a *range bucket*: a deterministic function of its order
-key that cuts the key space at boundaries taken from a bounded sample of the
-keys (the sample is at most ``SAMPLE_PER_BUCKET`` keys per bucket). Rows are
-then numbered inside their bucket with a window partitioned by bucket, and a
-table of one row per bucket holding prefix sums of bucket sizes (and
-weights) is broadcast back. That table has at most ``buckets`` rows, a bound
-fixed by the caller, not by the data.
-
-Because the bucket depends only on the row, the bucket sizes and the numbering
-always agree, and a task recomputed after an executor loss produces the same
-numbers.
+Instead the rows are range-partitioned on the order key (Spark's range
+partitioner samples the keys and finds each row's partition by binary
+search), sorted inside each partition, and tagged with their partition id
+and their ordinal inside it. The tagged rows are materialised once with a
+reliable checkpoint, so the per-partition totals and the rows come from one
+copy and a task recomputed after an executor loss reads the same data. A
+table of one row per partition holding prefix sums is then broadcast back;
+it has at most ``partitions`` rows, a bound fixed by the caller, not by the
+data.
 
 Rows that tie on the whole order key must be interchangeable (identical
 copies). Copies are first collapsed into one row with a copy count (a
@@ -25,75 +23,60 @@ from one group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-_BUCKET = "_range_bucket"
-MAX_BUCKETS = 1024
-SAMPLE_PER_BUCKET = 20
-SAMPLE_SEED = 17
+from entiloom.sources.workspace import cut_lineage
+
+_PART = "_range_part"
+_LOCAL = "_range_local"
+_LOCAL_WEIGHT = "_range_weight_before"
 COPY_CHUNK = 4096
 COPIES = "_copies"
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return min(MAX_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def _boundaries(df: DataFrame, order: Sequence[str], buckets: int) -> list[Row]:
-    """Up to ``buckets - 1`` increasing key tuples cutting the key space evenly."""
-    keys = df.select(*order)
-    total = keys.count()
-    if total == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / total)
-    sample = keys.sample(False, fraction, SAMPLE_SEED).orderBy(*order).collect()
-    cuts: list[Row] = []
-    for i in range(1, buckets):
-        if not sample:
-            break
-        cut = sample[min(len(sample) - 1, i * len(sample) // buckets)]
-        if not cuts or tuple(cut) != tuple(cuts[-1]):
-            cuts.append(cut)
-    return cuts
-
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    if partitions:
+        return partitions
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
-def _bucket_expr(df: DataFrame, order: Sequence[str], cuts: list[Row]) -> Column:
-    """Number of boundaries <= the row's key, found by binary search."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(c).alias(c) for c in order])
 
-    def literal(row: Row) -> Column:
-        return F.struct(*[F.lit(row[i]).cast(types[c]).alias(c) for i, c in enumerate(order)])
+@F.pandas_udf(LongType())
+def _running_before(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Exclusive running sum of one integer column over a partition, in row order."""
+    carried = 0
+    for weights in batches:
+        w = weights.fillna(0).astype("int64")
+        inclusive = w.cumsum() + carried
+        yield inclusive - w
+        if len(w):
+            carried = int(inclusive.iloc[-1])
 
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < literal(cuts[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
 
-    return search(0, len(cuts))
+_running_before = _running_before.asNondeterministic()
 
 
-def _bucketed(df: DataFrame, order: Sequence[str], buckets: int | None,
-              sample_from: DataFrame | None = None) -> DataFrame:
-    """Add the range bucket; boundaries come from ``sample_from`` (any table
-    with the same key columns, e.g. the rows before copies were collapsed)."""
-    cuts = _boundaries(sample_from if sample_from is not None else df, order, _bucket_count(df, buckets))
-    return df.withColumn(_BUCKET, _bucket_expr(df, order, cuts))
+def _tag(df: DataFrame, order: Sequence[str], partitions: int | None, weight: str | None) -> DataFrame:
+    ranged = df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
+    part = F.spark_partition_id()
+    tagged = ranged.withColumn(_PART, part).withColumn(
+        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
+    if weight is not None:
+        tagged = tagged.withColumn(_LOCAL_WEIGHT, _running_before(F.col(weight)))
+    return cut_lineage(tagged)
 
 
-def _offsets(keyed: DataFrame, weight: str | None) -> DataFrame:
+def _offsets(tagged: DataFrame, weight: str | None) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     if weight is not None:
         aggs.append(F.sum(F.coalesce(F.col(weight).cast("long"), F.lit(0))).alias("_weight"))
-    sizes = keyed.groupBy(_BUCKET).agg(*aggs)
-    # At most `buckets` rows: a single-task window here is bounded.
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = tagged.groupBy(_PART).agg(*aggs)
+    # At most `partitions` rows: a single-task window here is bounded.
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     out = sizes.withColumn("_rows_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     if weight is not None:
         out = out.withColumn("_weight_before", F.coalesce(F.sum("_weight").over(before), F.lit(0)))
@@ -120,34 +103,30 @@ def spread_chunks(df: DataFrame, total: str, chunk: int, keys: Sequence[str]) ->
     return small.unionByName(big)
 
 
-def _unique_positions(df: DataFrame, order: Sequence[str], name: str, buckets: int | None,
-                      weight: str | None = None, sample_from: DataFrame | None = None) -> DataFrame:
-    keyed = _bucketed(df, order, buckets, sample_from)
-    inside = Window.partitionBy(_BUCKET).orderBy(*order)
-    offsets = _offsets(keyed, weight)
+def _unique_positions(df: DataFrame, order: Sequence[str], name: str, partitions: int | None,
+                      weight: str | None = None) -> DataFrame:
+    """Number rows with unique keys; with ``weight`` the number is the sum of
+    ``weight`` over the rows before (an exclusive prefix sum)."""
+    tagged = _tag(df, order, partitions, weight)
+    joined = tagged.join(F.broadcast(_offsets(tagged, weight)), _PART)
     if weight is None:
-        local = keyed.withColumn("_local", F.row_number().over(inside) - 1)
-        return (local.join(F.broadcast(offsets), _BUCKET)
-                .withColumn(name, (F.col("_rows_before") + F.col("_local")).cast("long"))
-                .drop(_BUCKET, "_local", "_rows", "_rows_before"))
-    w = F.coalesce(F.col(weight).cast("long"), F.lit(0))
-    before = inside.rowsBetween(Window.unboundedPreceding, -1)
-    local = keyed.withColumn("_local_weight", F.coalesce(F.sum(w).over(before), F.lit(0)))
-    return (local.join(F.broadcast(offsets), _BUCKET)
-            .withColumn(name, (F.col("_weight_before") + F.col("_local_weight")).cast("long"))
-            .drop(_BUCKET, "_local_weight", "_rows", "_rows_before", "_weight", "_weight_before"))
+        value = F.col("_rows_before") + F.col(_LOCAL)
+    else:
+        value = F.col("_weight_before") + F.col(_LOCAL_WEIGHT)
+    return joined.withColumn(name, value.cast("long")).drop(
+        _PART, _LOCAL, _LOCAL_WEIGHT, "_rows", "_rows_before", "_weight", "_weight_before")
 
 
 def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
-                   buckets: int | None = None, unique: bool = False) -> DataFrame:
+                   partitions: int | None = None, unique: bool = False) -> DataFrame:
     """Add ``name``: 0..n-1 in ``order``, consecutive, without gaps.
 
     ``unique=True`` states that the order key has no copies, which skips the
     collapse step.
     """
     if unique:
-        return _unique_positions(df, order, name, buckets)
-    runs = _unique_positions(collapse_copies(df, order), order, "_base", buckets, weight=COPIES, sample_from=df)
+        return _unique_positions(df, order, name, partitions)
+    runs = _unique_positions(collapse_copies(df, order), order, "_base", partitions, weight=COPIES)
     chunked = spread_chunks(runs, COPIES, COPY_CHUNK, order)
     start = F.col("_chunk") * COPY_CHUNK
     stop = F.least(start + COPY_CHUNK, F.col(COPIES)) - 1
@@ -157,19 +136,17 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
 
 def with_positions_and_offsets(df: DataFrame, order: Sequence[str], weight: str,
                                position: str = "position", offset: str = "offset",
-                               buckets: int | None = None, sample_from: DataFrame | None = None) -> DataFrame:
-    """For a table whose order key is unique: add ``position`` as above and
-    ``offset``, the sum of ``weight`` over all rows before this one in
-    ``order`` (an exclusive prefix sum)."""
-    keyed = _bucketed(df, order, buckets, sample_from)
-    inside = Window.partitionBy(_BUCKET).orderBy(*order)
-    before = inside.rowsBetween(Window.unboundedPreceding, -1)
-    w = F.coalesce(F.col(weight).cast("long"), F.lit(0))
-    local = keyed.withColumn("_local", F.row_number().over(inside) - 1).withColumn(
-        "_local_weight", F.coalesce(F.sum(w).over(before), F.lit(0)))
+                               partitions: int | None = None) -> DataFrame:
+    """Add ``position`` as above and ``offset``, the sum of ``weight`` over all
+    rows before this one in ``order`` (an exclusive prefix sum).
+
+    Copies are numbered in either order; callers expecting very large groups
+    of copies collapse them first (as packing does) so no task holds a group.
+    """
+    tagged = _tag(df, order, partitions, weight)
     return (
-        local.join(F.broadcast(_offsets(keyed, weight)), _BUCKET)
-        .withColumn(position, (F.col("_rows_before") + F.col("_local")).cast("long"))
-        .withColumn(offset, (F.col("_weight_before") + F.col("_local_weight")).cast("long"))
-        .drop(_BUCKET, "_local", "_local_weight", "_rows", "_rows_before", "_weight", "_weight_before")
+        tagged.join(F.broadcast(_offsets(tagged, weight)), _PART)
+        .withColumn(position, (F.col("_rows_before") + F.col(_LOCAL)).cast("long"))
+        .withColumn(offset, (F.col("_weight_before") + F.col(_LOCAL_WEIGHT)).cast("long"))
+        .drop(_PART, _LOCAL, _LOCAL_WEIGHT, "_rows", "_rows_before", "_weight", "_weight_before")
     )

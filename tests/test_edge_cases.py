@@ -139,7 +139,7 @@ def test_packing_spans_blocks_without_losing_tokens(spark):
 
 def test_positions_with_repeated_rows(spark):
     df = spark.createDataFrame([(k % 5, "f") for k in range(40)], "record_id long, shard_file string")
-    got = ordering.with_positions(df.repartition(7), ["record_id", "shard_file"], buckets=3).collect()
+    got = ordering.with_positions(df.repartition(7), ["record_id", "shard_file"], partitions=3).collect()
     assert sorted(r.position for r in got) == list(range(40))
     assert all(r.record_id == r.position // 8 for r in got)
 
@@ -259,7 +259,7 @@ def test_positions_and_offsets_over_many_buckets(spark):
         rows.append((datetime(2026, 1, 1 + k % 28), f"f{k % 7}", k, k % 11))
     rows += rows[:300]  # identical copies
     df = spark.createDataFrame(rows, "t timestamp, f string, r long, w long").repartition(9)
-    got = ordering.with_positions_and_offsets(df, ["t", "f", "r"], "w", buckets=50).collect()
+    got = ordering.with_positions_and_offsets(df, ["t", "f", "r"], "w", partitions=50).collect()
     expected = sorted(rows)
     assert sorted(r.position for r in got) == list(range(len(rows)))
     by_pos = sorted(got, key=lambda r: r.position)
@@ -274,7 +274,7 @@ def test_large_copy_groups_are_numbered_and_packed_in_chunks(spark):
     from entiloom.operators import ordering as order_ops
     rows = [(1, "a", ["x", "y", "z"])] * 10_000 + [(0, "a", ["p"]), (2, "a", ["q", "r"])]
     df = spark.createDataFrame(rows, "record_id long, shard_file string, tokens array<string>")
-    pos = order_ops.with_positions(df, ["record_id", "shard_file"], buckets=4).collect()
+    pos = order_ops.with_positions(df, ["record_id", "shard_file"], partitions=4).collect()
     assert sorted(r.position for r in pos) == list(range(len(rows)))
     assert {r.record_id for r in pos if 1 <= r.position <= 10_000} == {1}
     blocks = tokens.pack_blocks(df, ["record_id", "shard_file"], length=1000, drop_last=False).orderBy("block_id").collect()
