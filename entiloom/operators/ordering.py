@@ -8,8 +8,8 @@ and their ordinal inside it. The tagged rows are materialised once with a
 reliable checkpoint, so the per-partition totals and the rows come from one
 copy and a task recomputed after an executor loss reads the same data. A
 table of one row per partition holding prefix sums is then broadcast back;
-it has at most ``partitions`` rows, a bound fixed by the caller, not by the
-data.
+it has at most one row per range partition (the session's shuffle partition
+count, or ``partitions``), a bound fixed by configuration, not by the data.
 
 Rows that tie on the whole order key must be interchangeable (identical
 copies). Copies are first collapsed into one row with a copy count (a
@@ -39,12 +39,6 @@ COPY_CHUNK = 4096
 COPIES = "_copies"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 @F.pandas_udf(LongType())
 def _running_before(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Exclusive running sum of one integer column over a partition, in row order."""
@@ -61,7 +55,14 @@ _running_before = _running_before.asNondeterministic()
 
 
 def _tag(df: DataFrame, order: Sequence[str], partitions: int | None, weight: str | None) -> DataFrame:
-    ranged = df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may coalesce neighbouring
+    # range partitions; coalesced partitions are contiguous key ranges, and the
+    # checkpoint below fixes whatever layout was chosen.
+    if partitions:
+        ranged = df.repartitionByRange(partitions, *order)
+    else:
+        ranged = df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     part = F.spark_partition_id()
     tagged = ranged.withColumn(_PART, part).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
