@@ -7,6 +7,9 @@
   partitioned by name so a split read prunes the others.
 * ``export_jsonl`` / ``export_csv``: inspection exports that keep nulls,
   line feeds, leading spaces and non-ASCII text intact on a read back.
+
+Sinks never replace existing data: writing to a path that already exists is
+an error, so a caller's folder is never emptied by mistake.
 """
 
 from __future__ import annotations
@@ -45,12 +48,12 @@ def scan_optional(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def write_corpus(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_splits(df: DataFrame, path: str, split_col: str = "split") -> None:
     """One dataset, partitioned by split name."""
-    df.write.mode("overwrite").partitionBy(split_col).parquet(path)
+    df.write.mode("errorifexists").partitionBy(split_col).parquet(path)
 
 
 def read_split(spark: SparkSession, path: str, name: str, split_col: str = "split") -> DataFrame:
@@ -64,7 +67,7 @@ def export_jsonl(df: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` is for small, already-limited samples only.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    out.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -86,7 +89,7 @@ CSV_OPTIONS = {
 def export_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
     """CSV with a header; multi-line text, edge spaces and null vs '' survive."""
     out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
