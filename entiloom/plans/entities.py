@@ -105,3 +105,34 @@ ENTITY_TYPE_TOTALS_SQL = f"""
 WITH per_row AS (SELECT split, type, count(*) AS n FROM ({_LABELS_SQL}) GROUP BY split, row_no, type)
 SELECT split, type, sum(n)::BIGINT AS mentions, count(*)::BIGINT AS records FROM per_row GROUP BY split, type
 """
+
+# White space stripped from mention parts (the str.strip() set), as an RE2 class.
+_WS = r"[\x{0009}-\x{000D}\x{001C}-\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+GOLD_MENTIONS_SQL = rf"""
+WITH r AS (
+  SELECT record_id, shard_file, row_number() OVER () AS row_no,
+         regexp_extract_all(output, '\{{\{{([^:{{}}]+):([^{{}}]*)\}}\}}', 1) AS types,
+         regexp_extract_all(output, '\{{\{{([^:{{}}]+):([^{{}}]*)\}}\}}', 2) AS texts
+  FROM task_rows WHERE task_name_in_eng = 'named_entity_recognition'),
+m AS (SELECT record_id, shard_file, row_no, unnest(range(len(types))) AS i, unnest(types) AS t, unnest(texts) AS x
+      FROM r),
+s AS (SELECT record_id, shard_file, row_no, i,
+             regexp_replace(t, '^{_WS}+|{_WS}+$', '', 'g') AS type,
+             regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g') AS text
+      FROM m)
+SELECT record_id, shard_file, (row_number() OVER (PARTITION BY row_no ORDER BY i) - 1)::INTEGER AS pos, type, text
+FROM s WHERE type <> '' AND text <> ''
+"""
+
+ENTITY_VOCABULARY_SQL = f"""
+SELECT type, text, count(*)::BIGINT AS mentions, count(DISTINCT record_id)::BIGINT AS records
+FROM ({GOLD_MENTIONS_SQL}) GROUP BY type, text
+"""
+
+UNTYPED_MENTIONS_SQL = f"""
+SELECT type, count(*)::BIGINT AS mentions, count(DISTINCT record_id)::BIGINT AS records
+FROM ({GOLD_MENTIONS_SQL}) g
+WHERE NOT EXISTS (SELECT 1 FROM entity_types e WHERE e.type = g.type)
+GROUP BY type
+"""

@@ -22,6 +22,9 @@ CASES = [
     (profile.merge_audit, profile.MERGE_AUDIT_SQL),
     (entities.entity_type_mentions, entities.ENTITY_TYPE_MENTIONS_SQL),
     (entities.entity_type_totals, entities.ENTITY_TYPE_TOTALS_SQL),
+    (entities.gold_mentions, entities.GOLD_MENTIONS_SQL),
+    (entities.entity_vocabulary, entities.ENTITY_VOCABULARY_SQL),
+    (entities.untyped_mentions, entities.UNTYPED_MENTIONS_SQL),
 ]
 
 
