@@ -136,3 +136,18 @@ FROM ({GOLD_MENTIONS_SQL}) g
 WHERE NOT EXISTS (SELECT 1 FROM entity_types e WHERE e.type = g.type)
 GROUP BY type
 """
+
+GOLD_MARKUP_ERRORS_SQL = rf"""
+WITH r AS (
+  SELECT record_id, shard_file,
+         ((length(output) - length(replace(output, '{{{{', ''))) // 2)::INTEGER AS loose,
+         list_zip(regexp_extract_all(output, '\{{\{{([^:{{}}]+):([^{{}}]*)\}}\}}', 1),
+                  regexp_extract_all(output, '\{{\{{([^:{{}}]+):([^{{}}]*)\}}\}}', 2)) AS raw
+  FROM task_rows
+  WHERE task_name_in_eng = 'named_entity_recognition' AND output IS NOT NULL),
+c AS (SELECT record_id, shard_file, loose, len(raw)::INTEGER AS parsed,
+             len(list_filter(raw, lambda m: regexp_replace(m[1], '^{_WS}+|{_WS}+$', '', 'g') = ''
+                                     OR regexp_replace(m[2], '^{_WS}+|{_WS}+$', '', 'g') = ''))::INTEGER AS dropped
+      FROM r)
+SELECT record_id, shard_file, loose, parsed, dropped FROM c WHERE loose <> parsed OR dropped > 0
+"""

@@ -129,3 +129,13 @@ SELECT count(*) FILTER (WHERE shard_file <> new_file AND task_name_in_eng = 'nam
        count(*) FILTER (WHERE task_name_in_eng = 'named_entity_recognition')::BIGINT AS merged_rows
 FROM task_rows, f
 """
+
+DOMAIN_DISTRIBUTION_SQL = """
+WITH n AS (SELECT row_number() OVER () AS row_no, domain FROM task_rows
+           WHERE task_name_in_eng = 'named_entity_recognition'),
+l AS (SELECT DISTINCT row_no,
+             unnest(CASE WHEN domain IS NULL OR len(domain) = 0 THEN [NULL::VARCHAR] ELSE domain END) AS domain
+      FROM n)
+SELECT domain, count(*)::BIGINT AS rows, 100.0 * count(*) / (SELECT count(*) FROM n) AS percent
+FROM l GROUP BY domain
+"""

@@ -25,6 +25,8 @@ CASES = [
     (entities.gold_mentions, entities.GOLD_MENTIONS_SQL),
     (entities.entity_vocabulary, entities.ENTITY_VOCABULARY_SQL),
     (entities.untyped_mentions, entities.UNTYPED_MENTIONS_SQL),
+    (entities.gold_markup_errors, entities.GOLD_MARKUP_ERRORS_SQL),
+    (profile.domain_distribution, profile.DOMAIN_DISTRIBUTION_SQL),
 ]
 
 
