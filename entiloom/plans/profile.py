@@ -139,3 +139,43 @@ l AS (SELECT DISTINCT row_no,
 SELECT domain, count(*)::BIGINT AS rows, 100.0 * count(*) / (SELECT count(*) FROM n) AS percent
 FROM l GROUP BY domain
 """
+
+_NER_WITH_SPLIT_SQL = """
+SELECT row_number() OVER () AS row_no, source_split,
+       CASE source_split WHEN 'train' THEN 'train' WHEN 'valid' THEN 'validation' ELSE source_split END AS split,
+       instruction, input, output,
+       CASE WHEN domain IS NULL OR len(domain) = 0 THEN [NULL::VARCHAR] ELSE domain END AS labels
+FROM task_rows WHERE task_name_in_eng = 'named_entity_recognition'
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH n AS ({_NER_WITH_SPLIT_SQL}),
+t AS (SELECT split, count(*) AS total FROM n GROUP BY split),
+items AS (
+  SELECT split, 'rows' AS section, 'all' AS item, count(*) AS c FROM n GROUP BY split
+  UNION ALL SELECT split, 'fields', 'instruction', count(instruction) FROM n GROUP BY split
+  UNION ALL SELECT split, 'fields', 'input', count(input) FROM n GROUP BY split
+  UNION ALL SELECT split, 'fields', 'output', count(output) FROM n GROUP BY split
+  UNION ALL SELECT split, 'markup', 'braces',
+                   count(*) FILTER (WHERE coalesce(contains(output, '{{{{') AND contains(output, '}}}}'), false))
+            FROM n GROUP BY split
+  UNION ALL SELECT split, 'domain', d, count(*)
+            FROM (SELECT DISTINCT row_no, split, unnest(labels) AS d FROM n) GROUP BY split, d)
+SELECT i.split, i.section, i.item, i.c::BIGINT AS "count", t.total::BIGINT AS total, 100.0 * i.c / t.total AS percent
+FROM items i JOIN t ON i.split = t.split
+"""
+
+DOMAIN_SPLIT_OVERLAP_SQL = f"""
+WITH n AS ({_NER_WITH_SPLIT_SQL}),
+l AS (SELECT DISTINCT row_no, source_split, unnest(labels) AS domain FROM n),
+s AS (SELECT count(*) FILTER (WHERE source_split = 'train') AS nt,
+             count(*) FILTER (WHERE source_split = 'valid') AS nv FROM n)
+SELECT domain,
+       count(*) FILTER (WHERE source_split = 'train')::BIGINT AS train_rows,
+       count(*) FILTER (WHERE source_split = 'valid')::BIGINT AS validation_rows,
+       CASE WHEN max(s.nt) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE source_split = 'train')::DOUBLE / max(s.nt) END AS train_share,
+       CASE WHEN max(s.nv) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE source_split = 'valid')::DOUBLE / max(s.nv) END AS validation_share
+FROM l, s GROUP BY domain
+"""

@@ -27,6 +27,8 @@ CASES = [
     (entities.untyped_mentions, entities.UNTYPED_MENTIONS_SQL),
     (entities.gold_markup_errors, entities.GOLD_MARKUP_ERRORS_SQL),
     (profile.domain_distribution, profile.DOMAIN_DISTRIBUTION_SQL),
+    (profile.quality_report, profile.QUALITY_REPORT_SQL),
+    (profile.domain_split_overlap, profile.DOMAIN_SPLIT_OVERLAP_SQL),
 ]
 
 
