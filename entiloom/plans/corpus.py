@@ -66,3 +66,14 @@ def validation_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
     """NER rows of the validation shards, also exported for inspection."""
     out = out_dir or fresh_folder(spark, "validation-extract")
     return extract_validation(spark, task_rows(spark, data_dir), out).rows
+
+
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
+# their names; tests compare the jobs above with them.
+CORPUS_POSITIONS_SQL = """
+WITH a AS (SELECT shard_file, min(arrived_at) AS arrival FROM task_rows GROUP BY shard_file)
+SELECT (row_number() OVER (ORDER BY a.arrival, t.shard_file, t.record_id) - 1)::BIGINT AS position,
+       t.record_id, t.shard_file
+FROM task_rows t JOIN a ON t.shard_file = a.shard_file
+WHERE t.task_name_in_eng = 'named_entity_recognition'
+"""

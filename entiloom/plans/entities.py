@@ -151,3 +151,14 @@ c AS (SELECT record_id, shard_file, loose, len(raw)::INTEGER AS parsed,
       FROM r)
 SELECT record_id, shard_file, loose, parsed, dropped FROM c WHERE loose <> parsed OR dropped > 0
 """
+
+ENTITY_OFFSETS_SQL = f"""
+WITH t AS (SELECT DISTINCT record_id, shard_file, input FROM task_rows
+           WHERE task_name_in_eng = 'named_entity_recognition')
+SELECT m.record_id, m.shard_file, m.pos, m.type, m.text,
+       (instr(t.input, m.text) - 1)::INTEGER AS start,
+       (instr(t.input, m.text) - 1 + length(m.text))::INTEGER AS "end",
+       (instr(t.input, m.text) - 1) / length(t.input) AS rel_start
+FROM ({GOLD_MENTIONS_SQL}) m JOIN t ON m.record_id = t.record_id AND m.shard_file = t.shard_file
+WHERE instr(t.input, m.text) > 0
+"""

@@ -198,3 +198,32 @@ SELECT count(*) FILTER (WHERE source_split = 'train')::BIGINT AS train_rows,
        count(*) FILTER (WHERE source_split = 'train') < 10000 AS train_small
 FROM r
 """
+
+INSTRUCTION_RECORDS_SQL = f"""
+WITH n AS (
+  SELECT *, coalesce(contains(output, '{{{{') AND contains(output, '}}}}'), false) AS marked,
+         CASE WHEN length(instruction) > 500 THEN split_part(instruction, chr(10), 1) ELSE instruction END AS core
+  FROM ({NER_ROWS_SQL})),
+r AS (
+  SELECT *, CASE WHEN marked THEN output ELSE '未找到实体标注。原始文本：' || substring(input, 1, 100) || '...' END AS response
+  FROM n WHERE input IS NOT NULL OR marked)
+SELECT CASE source_split WHEN 'train' THEN 'train' WHEN 'valid' THEN 'validation' ELSE source_split END AS split,
+       record_id, shard_file, coalesce(substring(core, 1, 300), '') AS instruction, input, response AS output,
+       '### 指令：' || coalesce(core, 'None') || chr(10) || chr(10) || '### 输入：' || coalesce(input, 'None')
+       || chr(10) || chr(10) || '### 输出：' || response AS text
+FROM r
+"""
+
+_CHAT_PROMPT_SQL = ("'<|im_start|>system' || chr(10) || '你是一个专业的中文命名实体识别助手。<|im_end|>' || chr(10) "
+                    "|| '<|im_start|>user' || chr(10) || '请识别以下文本中的实体：' || chr(10) || chr(10) "
+                    "|| coalesce(input, 'None') || chr(10) || chr(10) || '格式：{实体类型: 实体}<|im_end|>' || chr(10) "
+                    "|| '<|im_start|>assistant' || chr(10)")
+
+CHAT_INFERENCE_PROMPTS_SQL = f"""
+SELECT split, record_id, shard_file, {_CHAT_PROMPT_SQL} AS prompt FROM ({INSTRUCTION_RECORDS_SQL})
+"""
+
+CHAT_TRAINING_TEXTS_SQL = f"""
+SELECT split, record_id, shard_file, {_CHAT_PROMPT_SQL} || output || '<|im_end|>' AS chat_text
+FROM ({INSTRUCTION_RECORDS_SQL})
+"""

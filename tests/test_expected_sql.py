@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from entiloom.plans import entities, profile, records
+from entiloom.plans import corpus, entities, profile, records
 from tests.compare import assert_same_rows, spark_rows
 
 CASES = [
@@ -29,6 +29,11 @@ CASES = [
     (profile.domain_distribution, profile.DOMAIN_DISTRIBUTION_SQL),
     (profile.quality_report, profile.QUALITY_REPORT_SQL),
     (profile.domain_split_overlap, profile.DOMAIN_SPLIT_OVERLAP_SQL),
+    (records.instruction_records, records.INSTRUCTION_RECORDS_SQL),
+    (records.chat_training_texts, records.CHAT_TRAINING_TEXTS_SQL),
+    (records.chat_inference_prompts, records.CHAT_INFERENCE_PROMPTS_SQL),
+    (corpus.corpus_positions, corpus.CORPUS_POSITIONS_SQL),
+    (entities.entity_offsets, entities.ENTITY_OFFSETS_SQL),
 ]
 
 
