@@ -162,3 +162,14 @@ SELECT m.record_id, m.shard_file, m.pos, m.type, m.text,
 FROM ({GOLD_MENTIONS_SQL}) m JOIN t ON m.record_id = t.record_id AND m.shard_file = t.shard_file
 WHERE instr(t.input, m.text) > 0
 """
+
+TOP_ENTITY_TYPES_SQL = rf"""
+WITH r AS (SELECT record_id, shard_file, output FROM ({_RECORDS_SQL}) WHERE split = 'train'
+           ORDER BY record_id, shard_file LIMIT 1000),
+rr AS (SELECT row_number() OVER (ORDER BY record_id, shard_file) AS rk,
+              regexp_extract_all(output, '\{{\{{([^:]+):', 1) AS labels FROM r),
+l AS (SELECT rk, unnest(range(len(labels))) AS pos, unnest(labels) AS type FROM rr),
+c AS (SELECT type, count(*) AS n, min(rk * 100000000 + pos) AS first_seen FROM l GROUP BY type),
+ranked AS (SELECT type, n, row_number() OVER (ORDER BY n DESC, first_seen) AS rank FROM c)
+SELECT type, n::BIGINT AS "count", rank::INTEGER AS rank FROM ranked WHERE rank <= 20
+"""

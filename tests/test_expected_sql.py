@@ -34,6 +34,7 @@ CASES = [
     (records.chat_inference_prompts, records.CHAT_INFERENCE_PROMPTS_SQL),
     (corpus.corpus_positions, corpus.CORPUS_POSITIONS_SQL),
     (entities.entity_offsets, entities.ENTITY_OFFSETS_SQL),
+    (entities.top_entity_types, entities.TOP_ENTITY_TYPES_SQL),
 ]
 
 
