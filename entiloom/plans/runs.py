@@ -31,3 +31,20 @@ def training_run_report(spark: SparkSession, data_dir: str, save_steps: int = 20
 def loss_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: latest loss, best loss, latest validation loss (batch form)."""
     return runs.loss_monitor(resolved_loss_log(spark, data_dir))
+
+
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
+# their names; tests compare the jobs above with them.
+RESOLVED_LOSS_LOG_SQL = """
+WITH e AS (SELECT * FROM train_log WHERE learning_rate IS NOT NULL OR eval_loss IS NOT NULL)
+SELECT run_id, step,
+       arg_max_null(epoch, logged_at) AS epoch,
+       arg_max_null(train_loss, logged_at) FILTER (WHERE learning_rate IS NOT NULL) AS train_loss,
+       arg_max_null(eval_loss, logged_at) FILTER (WHERE eval_loss IS NOT NULL) AS eval_loss,
+       arg_max_null(learning_rate, logged_at) FILTER (WHERE learning_rate IS NOT NULL) AS learning_rate,
+       arg_max_null(grad_norm, logged_at) FILTER (WHERE learning_rate IS NOT NULL) AS grad_norm,
+       count(DISTINCT (train_loss, learning_rate, grad_norm, epoch, logged_at))
+         FILTER (WHERE learning_rate IS NOT NULL) >= 2
+       OR count(DISTINCT (eval_loss, epoch, logged_at)) FILTER (WHERE eval_loss IS NOT NULL) >= 2 AS relogged
+FROM e GROUP BY run_id, step
+"""

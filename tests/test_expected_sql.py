@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from entiloom.plans import corpus, entities, profile, records
+from entiloom.plans import corpus, entities, profile, records, runs
 from tests.compare import assert_same_rows, spark_rows
 
 CASES = [
@@ -35,6 +35,7 @@ CASES = [
     (corpus.corpus_positions, corpus.CORPUS_POSITIONS_SQL),
     (entities.entity_offsets, entities.ENTITY_OFFSETS_SQL),
     (entities.top_entity_types, entities.TOP_ENTITY_TYPES_SQL),
+    (runs.resolved_loss_log, runs.RESOLVED_LOSS_LOG_SQL),
 ]
 
 
