@@ -48,3 +48,28 @@ SELECT run_id, step,
        OR count(DISTINCT (eval_loss, epoch, logged_at)) FILTER (WHERE eval_loss IS NOT NULL) >= 2 AS relogged
 FROM e GROUP BY run_id, step
 """
+
+EVAL_CHECKPOINTS_SQL = f"""
+WITH e AS (SELECT * FROM ({RESOLVED_LOSS_LOG_SQL}) WHERE eval_loss IS NOT NULL)
+SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY step) - 1)::INTEGER AS idx, step, epoch,
+       train_loss, eval_loss, 'Epoch ' || printf('%.1f', epoch) AS label
+FROM e
+"""
+
+TRAINING_RUN_REPORT_SQL = f"""
+WITH r AS ({RESOLVED_LOSS_LOG_SQL}),
+u AS (SELECT * FROM r WHERE train_loss IS NOT NULL AND NOT isnan(train_loss)),
+a AS (SELECT run_id, arg_min(train_loss, step) AS first_loss, arg_max(train_loss, step) AS last_loss,
+             min(train_loss) AS min_loss, arg_min(step, (train_loss, step)) AS min_step,
+             arg_min(epoch, (train_loss, step)) AS min_epoch
+      FROM u GROUP BY run_id),
+v AS (SELECT run_id, count(*) FILTER (WHERE eval_loss IS NOT NULL) AS n_evals,
+             arg_min(step, (eval_loss, step)) FILTER (WHERE eval_loss IS NOT NULL AND step % 200 = 0) AS best_step,
+             arg_min(eval_loss, (eval_loss, step)) FILTER (WHERE eval_loss IS NOT NULL AND step % 200 = 0)
+               AS best_eval_loss
+      FROM r GROUP BY run_id)
+SELECT a.run_id, first_loss, last_loss,
+       CASE WHEN first_loss = 0 THEN NULL ELSE (first_loss - last_loss) * 100.0 / first_loss END AS reduction_pct,
+       min_loss, min_step, min_epoch, n_evals::BIGINT AS n_evals, best_step, best_eval_loss
+FROM a JOIN v ON a.run_id = v.run_id
+"""

@@ -36,6 +36,8 @@ CASES = [
     (entities.entity_offsets, entities.ENTITY_OFFSETS_SQL),
     (entities.top_entity_types, entities.TOP_ENTITY_TYPES_SQL),
     (runs.resolved_loss_log, runs.RESOLVED_LOSS_LOG_SQL),
+    (runs.eval_checkpoints, runs.EVAL_CHECKPOINTS_SQL),
+    (runs.training_run_report, runs.TRAINING_RUN_REPORT_SQL),
 ]
 
 
