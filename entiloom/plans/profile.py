@@ -179,3 +179,8 @@ SELECT domain,
             ELSE count(*) FILTER (WHERE source_split = 'valid')::DOUBLE / max(s.nv) END AS validation_share
 FROM l, s GROUP BY domain
 """
+
+SOURCE_COUNTS_SQL = """
+SELECT other, count(*)::BIGINT AS rows FROM task_rows
+WHERE task_name_in_eng = 'named_entity_recognition' AND other IS NOT NULL GROUP BY other
+"""

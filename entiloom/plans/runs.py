@@ -73,3 +73,24 @@ SELECT a.run_id, first_loss, last_loss,
        min_loss, min_step, min_epoch, n_evals::BIGINT AS n_evals, best_step, best_eval_loss
 FROM a JOIN v ON a.run_id = v.run_id
 """
+
+EVAL_LOSS_RISES_SQL = f"""
+WITH e AS (SELECT * FROM ({RESOLVED_LOSS_LOG_SQL}) WHERE eval_loss IS NOT NULL),
+f AS (SELECT *, coalesce(eval_loss > lag(eval_loss) OVER (PARTITION BY run_id ORDER BY step), false) AS rise FROM e)
+SELECT run_id, count(*)::BIGINT AS n_evals, min(eval_loss) AS min_eval_loss,
+       arg_min(step, (eval_loss, step)) AS min_eval_step, count(*) FILTER (WHERE rise)::BIGINT AS rises,
+       count(*) >= 2 AND arg_max(rise, step) AS rising_at_end
+FROM f GROUP BY run_id
+"""
+
+LOSS_MONITOR_SQL = f"""
+WITH r AS ({RESOLVED_LOSS_LOG_SQL}),
+u AS (SELECT run_id, max(step) AS last_step, arg_max(train_loss, step) AS last_loss, min(train_loss) AS min_loss,
+             arg_min(step, (train_loss, step)) AS min_step
+      FROM r WHERE train_loss IS NOT NULL AND NOT isnan(train_loss) GROUP BY run_id),
+v AS (SELECT run_id, max(step) FILTER (WHERE eval_loss IS NOT NULL) AS last_eval_step,
+             arg_max(eval_loss, step) FILTER (WHERE eval_loss IS NOT NULL) AS last_eval_loss
+      FROM r GROUP BY run_id)
+SELECT u.run_id, last_step, last_loss, min_loss, min_step, last_eval_step, last_eval_loss
+FROM u JOIN v ON u.run_id = v.run_id
+"""

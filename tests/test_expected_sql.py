@@ -38,6 +38,9 @@ CASES = [
     (runs.resolved_loss_log, runs.RESOLVED_LOSS_LOG_SQL),
     (runs.eval_checkpoints, runs.EVAL_CHECKPOINTS_SQL),
     (runs.training_run_report, runs.TRAINING_RUN_REPORT_SQL),
+    (runs.eval_loss_rises, runs.EVAL_LOSS_RISES_SQL),
+    (runs.loss_monitor, runs.LOSS_MONITOR_SQL),
+    (lambda spark, d: profile.source_distribution(spark, d).select("other", "rows"), profile.SOURCE_COUNTS_SQL),
 ]
 
 
@@ -50,7 +53,7 @@ def duck(data_dir: str, sql: str):
     return cols, [tuple(r) for r in res.fetchall()]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[getattr(c[0], "__name__", "job") + str(i) for i, c in enumerate(CASES)])
 def test_job_matches_expected_sql(spark, data_dir, job, sql):
     df = job(spark, data_dir)
     cols, expected = duck(data_dir, sql)
