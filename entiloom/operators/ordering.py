@@ -39,19 +39,20 @@ COPY_CHUNK = 4096
 COPIES = "_copies"
 
 
-@F.pandas_udf(LongType())
-def _running_before(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Exclusive running sum of one integer column over a partition, in row order."""
-    carried = 0
-    for weights in batches:
-        w = weights.fillna(0).astype("int64")
-        inclusive = w.cumsum() + carried
-        yield inclusive - w
-        if len(w):
-            carried = int(inclusive.iloc[-1])
+def _running_before_udf():
+    """Exclusive running sum of one integer column over a partition, in row
+    order. Built as a closure so it is shipped to the workers by value."""
 
+    def running_before(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        carried = 0
+        for weights in batches:
+            w = weights.fillna(0).astype("int64")
+            inclusive = w.cumsum() + carried
+            yield inclusive - w
+            if len(w):
+                carried = int(inclusive.iloc[-1])
 
-_running_before = _running_before.asNondeterministic()
+    return F.pandas_udf(running_before, LongType()).asNondeterministic()
 
 
 def _tag(df: DataFrame, order: Sequence[str], partitions: int | None, weight: str | None) -> DataFrame:
@@ -67,7 +68,7 @@ def _tag(df: DataFrame, order: Sequence[str], partitions: int | None, weight: st
     tagged = ranged.withColumn(_PART, part).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
     if weight is not None:
-        tagged = tagged.withColumn(_LOCAL_WEIGHT, _running_before(F.col(weight)))
+        tagged = tagged.withColumn(_LOCAL_WEIGHT, _running_before_udf()(F.col(weight)))
     return cut_lineage(tagged)
 
 

@@ -51,12 +51,15 @@ def resolve_log(log: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(StringType())
-def _one_decimal(epochs: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _one_decimal_udf():
     # Python's float formatting rounds the exact binary value, ties to even;
     # Spark's round and format_string round the shortest decimal form instead.
-    for s in epochs:
-        yield s.map(lambda v: None if v is None or pd.isna(v) else f"{v:.1f}")
+    # Built as a closure so it is shipped to the workers by value.
+    def one_decimal(epochs: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for s in epochs:
+            yield s.map(lambda v: None if v is None or pd.isna(v) else f"{v:.1f}")
+
+    return F.pandas_udf(one_decimal, StringType())
 
 
 def epoch_label(epoch: str | Column) -> Column:
@@ -66,7 +69,7 @@ def epoch_label(epoch: str | Column) -> Column:
     Arrow-batched helper stays off the per-entry path.
     """
     e = F.col(epoch) if isinstance(epoch, str) else epoch
-    return F.concat(F.lit("Epoch "), _one_decimal(e))
+    return F.concat(F.lit("Epoch "), _one_decimal_udf()(e))
 
 
 def _numbered_evals(resolved: DataFrame) -> DataFrame:

@@ -243,34 +243,37 @@ def type_confusion(matched: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pairs")))
 
 
-def _max_matching_size(adjacency) -> int:
-    """Size of a maximum bipartite matching (augmenting paths, Kuhn).
-
-    ``adjacency`` holds, per left vertex, the right vertices it may pair
-    with; one answer's mentions at a time, so the graph is small.
-    """
-    if adjacency is None:
-        return 0
-    lists = [list(a) if a is not None else [] for a in adjacency]
-    owner: dict[int, int] = {}
-
-    def augment(u: int, seen: set[int]) -> bool:
-        for v in lists[u]:
-            if v in seen:
-                continue
-            seen.add(v)
-            if v not in owner or augment(owner[v], seen):
-                owner[v] = u
-                return True
-        return False
-
-    return sum(1 for u in range(len(lists)) if augment(u, set()))
-
-
-def _matching_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        sizes = pdf["_adjacency"].map(_max_matching_size).astype("int64")
-        yield pdf.drop(columns=["_adjacency"]).assign(max_partial=sizes)
+def _matching_sizes_fn():
+    """The per-batch function for ``mapInPandas``, built as a closure so it is
+    shipped to the Python workers by value (no package import needed there)."""
+
+    def max_matching_size(adjacency) -> int:
+        # Maximum bipartite matching by augmenting paths (Kuhn). `adjacency`
+        # holds, per left vertex, the right vertices it may pair with; one
+        # answer's mentions at a time, so the graph is small.
+        if adjacency is None:
+            return 0
+        lists = [list(a) if a is not None else [] for a in adjacency]
+        owner: dict[int, int] = {}
+
+        def augment(u: int, seen: set[int]) -> bool:
+            for v in lists[u]:
+                if v in seen:
+                    continue
+                seen.add(v)
+                if v not in owner or augment(owner[v], seen):
+                    owner[v] = u
+                    return True
+            return False
+
+        return sum(1 for u in range(len(lists)) if augment(u, set()))
+
+    def matching_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            sizes = pdf["_adjacency"].map(max_matching_size).astype("int64")
+            yield pdf.drop(columns=["_adjacency"]).assign(max_partial=sizes)
+
+    return matching_sizes
 
 
 def max_partial(matched: DataFrame, keys: tuple[str, ...] = ("run_name", "record_id")) -> DataFrame:
@@ -288,7 +291,7 @@ def max_partial(matched: DataFrame, keys: tuple[str, ...] = ("run_name", "record
         adjacency.alias("_adjacency"),
     )
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in slim.schema.fields if f.name != "_adjacency")
-    return slim.mapInPandas(_matching_sizes, f"{schema}, max_partial long")
+    return slim.mapInPandas(_matching_sizes_fn(), f"{schema}, max_partial long")
 
 
 def answer_markup_health(scored: DataFrame) -> DataFrame:
