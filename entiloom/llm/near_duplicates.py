@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entiloom.llm import words as W
+from entiloom.llm.bloom import with_possible
 from entiloom.llm.components import components
-from entiloom.llm.storage import keep_ids, stored
+from entiloom.llm.storage import stored, without_ids
 from entiloom.sources.tables import read_table
 
 WORDS = 5
@@ -210,8 +211,9 @@ def exact_links(docs: DataFrame, chosen: DataFrame, n: int, percent: int) -> Dat
                 sets = list(shingle_sets(x, n))
                 same = pa.array([set_id(s) == k for s, k in zip(sets, part.column("set_id").to_pylist())], pa.bool_())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("root"), part.column("set_id"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([s.tobytes() for s in sets], pa.binary())], ["root", "set_id", "n_shingles", "shingles"]).filter(same)
+                    [*part.columns[1:], pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["root", "set_id", "blocks", "n_shingles", "shingles"]).filter(same)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_tiles(batches):
@@ -229,10 +231,11 @@ def exact_links(docs: DataFrame, chosen: DataFrame, n: int, percent: int) -> Dat
             a, b = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "root", "set_id")
-    sets = texts.mapInArrow(resolve, "root long, set_id long, n_shingles long, shingles binary")
-    weight = chosen.groupBy("root").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("_blocks"))
-    blocked = in_blocks(sets.join(weight, "root"), "root", F.col("_blocks"))
+    blocks = chosen.groupBy("root").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("blocks"))
+    possible = with_possible(docs.select("doc_id", "text"), "doc_id", chosen, "_possible").where("_possible")
+    texts = possible.join(chosen.join(blocks, "root"), "doc_id").select("text", "root", "set_id", "blocks")
+    sets = texts.mapInArrow(resolve, "root long, set_id long, blocks long, n_shingles long, shingles binary")
+    blocked = in_blocks(sets, "root", F.col("blocks"))
     return blocked.select("root", "first", "second", "set_id", "n_shingles", "shingles").mapInArrow(link, "a long, b long")
 
 
@@ -264,4 +267,4 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    return keep_ids(docs, group_near_duplicates(docs).where("doc_id = component_id"))
+    return without_ids(docs, group_near_duplicates(docs).where("doc_id != component_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from entiloom.llm.bloom import with_possible
 from entiloom.sources.workspace import fresh_folder
 
 
@@ -18,6 +19,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` occurs in ``kept``."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` doesn't occur in ``dropped``.
+
+    Rows that share an id, or have none, go or stay together. Texts are
+    shuffled only for the few rows that a Bloom filter can't clear.
+    """
+    ids = stored(dropped.select("doc_id").distinct(), "dropped")
+    flagged = with_possible(docs, "doc_id", ids, "_possible")
+    same = flagged["doc_id"].eqNullSafe(ids["doc_id"])
+    rest = flagged.where("_possible").join(ids, same, "left_anti")
+    return flagged.where("NOT _possible").unionByName(rest).drop("_possible")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiloom.llm import words as W
-from entiloom.llm.storage import keep_ids
+from entiloom.llm.storage import without_ids
 from entiloom.sources.tables import read_table
 
 #: In the order of the chain: what the labels must say for a document to be in the category.
@@ -92,7 +92,7 @@ def fit_chain(text: np.ndarray, word: np.ndarray, labels: np.ndarray) -> dict:
 def train(docs: DataFrame, labels: DataFrame, categories: Mapping[str, str] = CATEGORIES) -> dict:
     """Fit the chain on labelled documents. Without any, no document is in a category."""
     flags = [F.coalesce(F.expr(rule), F.lit(False)).cast("double").alias(f"y{k}") for k, rule in enumerate(categories.values())]
-    chosen = keep_ids(labels, docs).select("doc_id", *flags).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    chosen = labels.join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", *flags).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
     names = [f"y{k}" for k in range(len(categories))]
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,4 +152,4 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that aren't rejected as toxic."""
     model = train(docs, read_table(spark, data_dir, "labels"))
-    return keep_ids(docs, score(docs, model).where("NOT rejected"))
+    return without_ids(docs, score(docs, model).where("rejected"))
