@@ -36,7 +36,6 @@ from entiloom.sources.tables import read_table
 WORDS = 5
 PERCENT = 80
 BUCKETS = 1 << 16
-SIGNATURE_WORDS = 16
 TILE_SETS = 20_000
 TILE_SHINGLES = 2_000_000
 
@@ -59,11 +58,53 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    bits = np.zeros(64 * SIGNATURE_WORDS, bool)
-    bits[shingles >> np.uint64(54)] = True
+    """A bitmap with one hashed bit for each shingle, one to two times as many bits as shingles."""
+    size = max(64, 1 << (len(shingles) - 1).bit_length())
+    bits = np.zeros(size, bool)
+    bits[shingles & np.uint64(size - 1)] = True
     return np.packbits(bits).view(np.uint64)
 
 
+class Signatures:
+    """Signatures of sets in comparable widths.
+
+    Of two sets that may be linked, the larger has a signature of the same
+    width or of twice the width; laying its halves over each other gives the
+    signature it would have at the smaller width.
+    """
+
+    def __init__(self, size: np.ndarray, rows: list[np.ndarray]):
+        self.size, self.width = size, np.array([len(r) for r in rows])
+        self.at, self.bits = {}, {}
+        for w in np.unique(self.width):
+            own, double = np.flatnonzero(self.width == w), np.flatnonzero(self.width == 2 * w)
+            wide = np.concatenate([rows[k] for k in double]).reshape(-1, 2, w) if len(double) else np.zeros((0, 2, w), np.uint64)
+            self.bits[w] = np.concatenate([np.concatenate([rows[k] for k in own]).reshape(-1, w), wide[:, 0] | wide[:, 1]])
+            self.at[w] = np.zeros(len(rows), np.int64)
+            self.at[w][np.concatenate([own, double])] = np.arange(len(own) + len(double))
+
+    def may_link(self, i: int, j: np.ndarray, percent: int) -> np.ndarray:
+        """Whether set ``i`` and each of the sets ``j``, none of them smaller, can overlap enough."""
+        bits, at = self.bits[self.width[i]], self.at[self.width[i]]
+        return self._enough(bits[at[i]], bits[at[j]], self.size[i], self.size[j], percent)
+
+    def pairs_may_link(self, i: np.ndarray, percent: int) -> np.ndarray:
+        """The same for each set of ``i`` and the one after it."""
+        out = np.zeros(len(i), bool)
+        near = 100 * self.size[i] >= percent * self.size[i + 1]
+        for w in self.bits:
+            k = np.flatnonzero(near & (self.width[i] == w))
+            a, b = self.at[w][i[k]], self.at[w][i[k] + 1]
+            out[k] = self._enough(self.bits[w][a], self.bits[w][b], self.size[i[k]], self.size[i[k] + 1], percent)
+        return out
+
+    @staticmethod
+    def _enough(a, b, size_a, size_b, percent):
+        most = np.minimum(size_a - np.bitwise_count(a & ~b).sum(-1, dtype=np.int64),
+                          size_b - np.bitwise_count(b & ~a).sum(-1, dtype=np.int64))
+        return 100 * most >= percent * (size_a + size_b - most)
+
+
 def bucket_counts(docs: DataFrame, n: int) -> np.ndarray:
     """How many runs of the corpus fall in each of BUCKETS hash buckets."""
 
@@ -146,27 +187,18 @@ def bounded(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
     return table, np.concatenate([[0], change, [table.num_rows]])
 
 
-def may_link(size: np.ndarray, bits: np.ndarray, i, j, percent: int) -> np.ndarray:
-    """Whether the signatures of sets ``i`` and ``j`` leave room for enough overlap."""
-    a, b = bits[i], bits[j]
-    most = np.minimum(size[i] - np.bitwise_count(a & ~b).sum(-1, dtype=np.int64),
-                      size[j] - np.bitwise_count(b & ~a).sum(-1, dtype=np.int64))
-    return 100 * most >= percent * (size[i] + size[j] - most)
-
-
-def connect(size: np.ndarray, bits: np.ndarray, percent: int,
+def connect(signatures: Signatures, at: int, to: int, percent: int,
             exact: Callable[[int, int], bool] | None = None) -> Iterator[tuple[int, int]]:
-    """Links that connect all sets which are linked; sets come in order of size."""
-    group = np.arange(len(size))
+    """Links that connect all linked sets among ``at`` to ``to``, which are in order of size."""
+    size, group = signatures.size[at:to], np.arange(to - at)
     ends = np.searchsorted(size, 100 * size // percent, "right")
     for i in range(len(size) - 1):
-        others = np.arange(i + 1, ends[i])
-        others = others[group[i + 1: ends[i]] != group[i]]
+        others = i + 1 + np.flatnonzero(group[i + 1: ends[i]] != group[i])
         if len(others):
-            for j in others[may_link(size, bits, i, others, percent)]:
-                if group[i] != group[j] and (exact is None or exact(i, j)):
+            for j in others[signatures.may_link(at + i, at + others, percent)]:
+                if group[i] != group[j] and (exact is None or exact(at + i, at + j)):
                     group[group == group[j]] = group[i]
-                    yield i, j
+                    yield at + i, at + j
 
 
 def possible_links(signed: DataFrame, percent: int) -> DataFrame:
@@ -184,15 +216,15 @@ def possible_links(signed: DataFrame, percent: int) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_tiles(batches):
-            ids, size = table.column("set_id").to_numpy(), table.column("n_shingles").to_numpy()
-            bits = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS)
+            ids = table.column("set_id").to_numpy()
+            signatures = Signatures(table.column("n_shingles").to_numpy(),
+                                    [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("signature")])
             rows = np.diff(bounds)
             pairs = bounds[:-1][rows == 2]
-            pairs = pairs[may_link(size, bits, pairs, pairs + 1, percent)]
+            pairs = pairs[signatures.pairs_may_link(pairs, percent)]
             found = [np.stack([pairs, pairs + 1], 1)]
             for at, to in zip(bounds[:-1][rows > 2], bounds[1:][rows > 2]):
-                links = list(connect(size[at:to], bits[at:to], percent))
-                found.append(np.array(links, np.int64).reshape(-1, 2) + at)
+                found.append(np.array(list(connect(signatures, at, to, percent)), np.int64).reshape(-1, 2))
             links = np.unique(np.sort(ids[np.concatenate(found)], 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
@@ -217,17 +249,17 @@ def exact_links(docs: DataFrame, chosen: DataFrame, n: int, percent: int) -> Dat
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_tiles(batches):
-            ids, size = table.column("set_id").to_numpy(), table.column("n_shingles").to_numpy()
+            ids = table.column("set_id").to_numpy()
             sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles")]
-            bits = np.stack([signature(s) for s in sets])
+            signatures = Signatures(table.column("n_shingles").to_numpy(), [signature(s) for s in sets])
 
             def similar(i: int, j: int) -> bool:
                 a, b = sets[i], sets[j]
                 both = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
                 return 100 * both >= percent * (len(a) + len(b) - both)
 
-            links = [(ids[at + i], ids[at + j]) for at, to in zip(bounds[:-1], bounds[1:]) for i, j in connect(
-                size[at:to], bits[at:to], percent, lambda i, j, at=at: similar(at + i, at + j))]
+            links = [(ids[i], ids[j]) for at, to in zip(bounds[:-1], bounds[1:])
+                     for i, j in connect(signatures, at, to, percent, similar)]
             a, b = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
