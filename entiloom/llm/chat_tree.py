@@ -27,7 +27,7 @@ from entiloom.llm.storage import stored
 from entiloom.llm.tokenizing import tokenizer_file
 from entiloom.operators.ordering import with_positions, with_positions_and_offsets
 
-START, END = "<|im_start|>", "<|im_end|>\n"
+START, END, LINE_FEED = "<|im_start|>", "<|im_end|>\n", "<|lf|>"
 LEARNED_ROLE = "assistant"
 
 
@@ -40,8 +40,8 @@ def unescape(text: str) -> str:
 
 
 def header(role: str) -> str:
-    """Opens a turn. Line feeds in the role are written as ``<n|``, which an escaped role can't hold."""
-    return f"{START}{escape(role)}".replace("\n", "<n|") + "\n"
+    """Opens a turn. A line feed in the role is written as a control string, which an escaped role can't hold."""
+    return START + escape(role).replace("\n", LINE_FEED) + "\n"
 
 
 def read_turn(formatted: str) -> tuple[str, str]:
@@ -49,7 +49,7 @@ def read_turn(formatted: str) -> tuple[str, str]:
     if not formatted.startswith(START) or formatted.find(END) != len(formatted) - len(END):
         raise ValueError("not one formatted turn")
     role, text = formatted[len(START): -len(END)].split("\n", 1)
-    return unescape(role.replace("<n|", "\n")), unescape(text)
+    return unescape(role.replace(LINE_FEED, "\n")), unescape(text)
 
 
 def byte_tokenizer(path: str) -> Tokenizer:

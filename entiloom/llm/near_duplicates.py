@@ -4,8 +4,7 @@
    signature. Equal sets go on as one.
 2. Two sets that are similar enough share one of their rarest runs: of a set
    of size s, the rarest ``s - ceil(threshold * s) + 1`` are enough. Sets that
-   share such a run form a tile, ordered by size. Within a tile only sets of
-   comparable size meet, and the bits set in one signature but not in the
+   share such a run and are of comparable size form a tile. Within a tile, and the bits set in one signature but not in the
    other bound their overlap from above. A tile hands on only as many links as
    it takes to connect what passes this bound.
 3. The whole sets of each connected group meet once, are held against the
@@ -204,10 +203,17 @@ def connect(signatures: Signatures, at: int, to: int, percent: int,
 def possible_links(signed: DataFrame, percent: int) -> DataFrame:
     """Links ``a`` - ``b`` that connect all sets whose signatures allow enough overlap."""
     distinct = signed.where("rarest IS NOT NULL")
-    shared = Window.partitionBy("run")
-    tiles = distinct.select("set_id", "n_shingles", F.explode("rarest").alias("run")).withColumns({
-        "low": F.min("set_id").over(shared), "high": F.max("set_id").over(shared), "n": F.count(F.lit(1)).over(shared),
-        "all": F.bit_xor(F.xxhash64("set_id")).over(shared)}).where("low < high")
+    by_size = Window.partitionBy("run").orderBy("n_shingles", "set_id")
+    band = Window.partitionBy("run", "band")
+    near_last = 100 * F.lag("n_shingles").over(by_size) >= percent * F.col("n_shingles")
+    near_next = 100 * F.col("n_shingles") >= percent * F.lead("n_shingles").over(by_size)
+    # Where the next larger set is too large for a link, a new band of sizes begins.
+    neighbours = distinct.select("set_id", "n_shingles", F.explode("rarest").alias("run")).select(
+        "*", F.coalesce(near_last, F.lit(False)).alias("near_last"), F.coalesce(near_next, F.lit(False)).alias("near_next")).where(
+        "near_last OR near_next")
+    tiles = neighbours.withColumn("band", F.count_if(~F.col("near_last")).over(by_size)).withColumns({
+        "low": F.min("set_id").over(band), "high": F.max("set_id").over(band), "n": F.count(F.lit(1)).over(band),
+        "all": F.bit_xor(F.xxhash64("set_id")).over(band)}).where("low < high")
     # Runs that the same sets share make one tile.
     tiles = tiles.select(F.xxhash64("low", "high", "n", "all").alias("tile"), "set_id", "n_shingles", "n").dropDuplicates(
         ["tile", "set_id"])
