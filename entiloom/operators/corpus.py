@@ -76,12 +76,12 @@ def merge_shard(spark: SparkSession, corpus_path: str, shard_path: str, out_path
     """Read the existing corpus (empty if missing) and one shard file, append
     the shard's task rows and write the merged corpus to ``out_path``, with
     its rows per source (largest first, nulls left out) beside it in
-    ``<out_path>_sources``. Nothing is written if the shard lacks the task
-    column."""
+    ``<out_path>_sources``. Nothing is written if the shard is missing or
+    lacks the task column; the corpus is then returned as it is."""
     if out_path.rstrip("/") in {corpus_path.rstrip("/"), shard_path.rstrip("/")}:
         raise ValueError("the merged corpus must be written to a path other than its inputs")
     existing = tables.scan_optional(spark, corpus_path, corpus_schema)
-    shard = spark.read.parquet(shard_path)
+    shard = tables.scan_optional(spark, shard_path, StructType())
     if "task_name_in_eng" not in shard.columns:
         return MergeResult(False, append_shard(existing, shard, task), profile.source_distribution(existing))
     merged = append_shard(existing, shard, task)

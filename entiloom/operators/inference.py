@@ -12,16 +12,19 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 
-# A loader returns a function from a list of prompts and a token limit to
-# one greedy completion per prompt.
-Generator = Callable[[list[str], int], list[str]]
+# A loader returns a function from a list of prompts and a token limit (None:
+# no limit) to one greedy completion per prompt.
+Generator = Callable[[list[str], int | None], list[str]]
 ModelLoader = Callable[[], Generator]
 
 
 def generate_responses(df: DataFrame, load_model: ModelLoader, prompt: str = "prompt",
                        keys: Sequence[str] = ("record_id", "shard_file"),
-                       max_new_tokens: int = 100) -> DataFrame:
-    """keys + ``completion``: one completion per prompt row."""
+                       max_new_tokens: int | None = None, prompts_at_once: int = 64) -> DataFrame:
+    """keys + ``completion``: one whole completion per prompt row.
+
+    The model gets at most ``prompts_at_once`` prompts in a call.
+    """
     slim = df.select(*keys, prompt)
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in slim.schema.fields if f.name != prompt)
 
@@ -29,7 +32,8 @@ def generate_responses(df: DataFrame, load_model: ModelLoader, prompt: str = "pr
         generate = load_model()
         for pdf in batches:
             prompts = pdf[prompt].where(pdf[prompt].notna(), "").tolist()
-            completions = generate(prompts, max_new_tokens) if prompts else []
+            completions = [c for at in range(0, len(prompts), prompts_at_once)
+                           for c in generate(prompts[at: at + prompts_at_once], max_new_tokens)]
             yield pdf[list(keys)].assign(completion=completions)
 
     return slim.mapInPandas(run, f"{key_schema}, completion string")

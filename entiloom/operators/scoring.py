@@ -256,17 +256,26 @@ def _matching_sizes_fn():
         lists = [list(a) if a is not None else [] for a in adjacency]
         owner: dict[int, int] = {}
 
-        def augment(u: int, seen: set[int]) -> bool:
-            for v in lists[u]:
-                if v in seen:
+        def augment(start: int) -> bool:
+            seen: set[int] = set()
+            path = [(start, iter(lists[start]))]
+            chosen: list[int] = []  # the right vertex that each step but the last went through
+            while path:
+                v = next((v for v in path[-1][1] if v not in seen), None)
+                if v is None:
+                    path.pop()
+                    if chosen:
+                        chosen.pop()
                     continue
                 seen.add(v)
-                if v not in owner or augment(owner[v], seen):
-                    owner[v] = u
+                chosen.append(v)
+                if v not in owner:
+                    owner.update({w: u for (u, _), w in zip(path, chosen)})
                     return True
+                path.append((owner[v], iter(lists[owner[v]])))
             return False
 
-        return sum(1 for u in range(len(lists)) if augment(u, set()))
+        return sum(1 for u in range(len(lists)) if augment(u))
 
     def matching_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog++ distinct estimate of ``value`` per group.
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, log2_size: int = 14) -> DataFrame:
+    """Exact row count and HyperLogLog distinct estimate of ``value`` per group.
 
-    ``rsd`` 0.01 keeps the estimate well inside a 5% relative error; the sketch
-    is merged map-side, so a hot group costs no more than any other.
+    Sketches of ``2 ** log2_size`` entries count small groups exactly and stay
+    well inside a 5% relative error for large ones. They are merged map-side,
+    so a hot group costs no more than any other.
     """
     return df.groupBy(group).agg(
         F.count(F.lit(1)).alias("mentions"),
-        F.approx_count_distinct(value, rsd).cast("double").alias("distinct_texts"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_size)), F.lit(0)).cast("double").alias("distinct_texts"),
     )
 
 

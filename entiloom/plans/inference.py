@@ -9,7 +9,7 @@ from entiloom.plans.records import chat_inference_prompts
 
 
 def batch_generation(spark: SparkSession, data_dir: str, load_model: ModelLoader,
-                     max_new_tokens: int = 100) -> DataFrame:
+                     max_new_tokens: int | None = None) -> DataFrame:
     """One greedy completion per NER chat prompt: split, keys, completion."""
     prompts = chat_inference_prompts(spark, data_dir)
     return generate_responses(prompts, load_model, keys=("split", "record_id", "shard_file"),

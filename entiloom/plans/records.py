@@ -122,12 +122,14 @@ def build_instruction_dataset(spark: SparkSession, rows: DataFrame, out_dir: str
     """
     ner = records.filter_task(rows)
     dataset_path, sample_path, rejected_path = (f"{out_dir}/records", f"{out_dir}/sample", f"{out_dir}/rejected")
-    tables.write_splits(records.format_instructions(ner), dataset_path)
+    formatted = records.format_instructions(ner)
+    tables.write_splits(formatted, dataset_path)
     tables.write_corpus(records.rejected_rows(ner), rejected_path)
-    saved = spark.read.parquet(dataset_path).select(*RECORD_COLUMNS)
+    # With its schema given, a dataset without any record can be read too.
+    saved = spark.read.schema(formatted.schema).parquet(dataset_path).select(*RECORD_COLUMNS)
     sample = first_train_records(saved, sample_size).select("instruction", "input", "output", "text")
     tables.export_jsonl(sample, sample_path, single_file=True)
-    train = tables.read_split(spark, dataset_path, "train")
+    train = saved.where(F.col("split") == "train")
     tables.write_corpus(records.split_counts(saved), f"{out_dir}/reports/split_sizes")
     tables.write_corpus(entities.top_entity_types(train, k=top_k, first=top_first), f"{out_dir}/reports/top_types")
     return InstructionDataset(

@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from entiloom.operators import answers as answer_ops
 from entiloom.operators import scoring
+from entiloom.operators.tokens import tokenize
 from entiloom.plans.records import ner_rows
 from entiloom.sources import tables
 from entiloom.sources.workspace import fresh_folder
@@ -42,6 +43,22 @@ def answer_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_ops.extract_answers(ans, markers).select("answer_id", "record_id", "run_name", "answer")
 
 
+def answer_length_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and generation limit, how many tokens the answers have and how many reach the limit."""
+    answers = tables.read_table(spark, data_dir, "model_answers").where(F.col("transcript").isNotNull())
+    markers = tables.read_table(spark, data_dir, "marker_tokens")
+    tokens = tokenize("answer", answer_ops.marker_token_list(markers))
+    lengths = answer_ops.extract_answers(answers, markers).select("run_name", "max_new_tokens", F.size(tokens).alias("length"))
+
+    def percentile(share: float):
+        return F.expr(f"CAST(percentile_disc({share}) WITHIN GROUP (ORDER BY length) AS INT)")
+
+    return lengths.groupBy("run_name", "max_new_tokens").agg(
+        F.count(F.lit(1)).alias("answers"), percentile(0.5).alias("p50"), percentile(0.9).alias("p90"), percentile(0.99).alias("p99"),
+        F.max("length").alias("max_tokens"), F.count_if(F.col("length") >= F.col("max_new_tokens")).alias("at_limit"),
+    ).withColumn("at_limit_share", F.col("at_limit") / F.col("answers"))
+
+
 def matched_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept answers with gold and predicted mentions classed by the matching rule."""
     return scoring.match_mentions(scoring.scored_answers(*_inputs(spark, data_dir)))

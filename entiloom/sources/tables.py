@@ -38,9 +38,9 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 
 def scan_optional(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The parquet table at ``path``, or an empty table of ``schema`` if absent."""
+    """The parquet table at ``path`` with all its columns, or an empty table of ``schema`` if absent."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as err:
         if _is_missing_path(err):
             return spark.createDataFrame([], schema)
