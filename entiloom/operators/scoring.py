@@ -1,8 +1,9 @@
 """Strict scoring of model answers against gold annotations.
 
 Each kept answer is one row holding its gold and predicted mention arrays.
-Matching runs inside the row with higher-order functions, so no table of
-candidate pairs is ever materialised:
+Matching runs inside the row, in Arrow batches: equal mentions are paired by
+key, and only what is left is compared, so no table of candidate pairs is ever
+materialised:
 
 1. exact: same type and text; the n-th gold occurrence of a (type, text)
    pairs with the n-th predicted one, by position;
@@ -18,9 +19,11 @@ false_positives = pred - exact - partial, false_negatives = gold - exact - parti
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,57 +73,73 @@ def score_inputs(answers: DataFrame, gold: DataFrame, specials: list[str]) -> Da
 
 
 def scored_answers(answers: DataFrame, ner: DataFrame, markers: DataFrame) -> DataFrame:
-    """Kept answers joined to their gold row, with answer text and mentions."""
+    """Kept answers joined to their gold row, with answer text and mentions.
+
+    Rows of records that no answer is about go before their texts are compared.
+    """
     specials = answer_ops.marker_token_list(markers, special=True)
-    return score_inputs(latest_answers(answers), gold_rows(ner), specials).select(
+    answered = ner.join(answers.select("record_id"), "record_id", "left_semi")
+    return score_inputs(latest_answers(answers), gold_rows(answered), specials).select(
         "run_name", "record_id", "answer_id", "input", "output", "domain", "answer", "gold", "pred")
 
 
-def _with_occurrence(arr: Column) -> Column:
-    return F.transform(arr, lambda m, i: F.struct(
-        m["pos"].alias("pos"), m["type"].alias("type"), m["text"].alias("text"),
-        F.size(F.filter(F.slice(arr, 1, i), lambda x: (x["type"] == m["type"]) & (x["text"] == m["text"]))).alias("occ"),
-    ))
-
-
-def _exact_partner(m: Column, others: Column) -> Column:
-    same = F.filter(others, lambda o: (o["type"] == m["type"]) & (o["text"] == m["text"]) & (o["occ"] == m["occ"]))
-    return F.array_min(F.transform(same, lambda o: o["pos"]))
-
-
 def _contains_either(a: Column, b: Column) -> Column:
     return a.contains(b) | b.contains(a)
 
 
+PARTNERS = "gold_exact array<int>, gold_partial array<int>, pred_exact array<int>, pred_partial array<int>"
+
+
+def _pairing_udf():
+    """Partner positions of each answer's mentions, or null. Built as a closure
+    so it is shipped to the Python workers by value."""
+
+    def pair(gold: list[dict], pred: list[dict]) -> dict[str, list[int | None]]:
+        out = {"gold_exact": [None] * len(gold), "gold_partial": [None] * len(gold),
+               "pred_exact": [None] * len(pred), "pred_partial": [None] * len(pred)}
+        waiting: dict[tuple[str, str], deque[int]] = {}
+        for i, g in enumerate(gold):
+            waiting.setdefault((g["type"], g["text"]), deque()).append(i)
+        for j, p in enumerate(pred):
+            if same := waiting.get((p["type"], p["text"])):
+                i = same.popleft()
+                out["gold_exact"][i], out["pred_exact"][j] = j, i
+        # Only the first unpaired gold mention of a type and text can be proposed to.
+        firsts: dict[str, dict[str, int]] = {}
+        for i, g in enumerate(gold):
+            if out["gold_exact"][i] is None:
+                firsts.setdefault(g["type"], {}).setdefault(g["text"], i)
+        proposals: dict[tuple[str, str], int | None] = {}
+        for j, p in enumerate(pred):
+            if out["pred_exact"][j] is None:
+                key, text = (p["type"], p["text"]), p["text"]
+                if key not in proposals:
+                    proposals[key] = next((i for t, i in firsts.get(p["type"], {}).items() if text in t or t in text), None)
+                i = proposals[key]
+                if i is not None and out["gold_partial"][i] is None:
+                    out["gold_partial"][i], out["pred_partial"][j] = j, i
+        return out
+
+    def pair_all(gold: pa.Array, pred: pa.Array) -> pa.Array:
+        of_side = pa.list_(pa.int32())
+        pairs = [pair(g, p) for g, p in zip(gold.to_pylist(), pred.to_pylist())]
+        return pa.array(pairs, pa.struct([(c, of_side) for c in ("gold_exact", "gold_partial", "pred_exact", "pred_partial")]))
+
+    return F.arrow_udf(pair_all, PARTNERS)
+
+
 def match_mentions(df: DataFrame, gold: str = "gold", pred: str = "pred") -> DataFrame:
     """Replace ``gold`` and ``pred`` with arrays of struct<pos, type, text,
     exact, partial> where ``exact`` / ``partial`` hold the partner's pos."""
-    g0, p0 = _with_occurrence(F.col(gold)), _with_occurrence(F.col(pred))
-    step = df.withColumn("_g0", g0).withColumn("_p0", p0)
-    step = step.withColumn("_g1", F.transform("_g0", lambda g: F.struct(
-        g["pos"].alias("pos"), g["type"].alias("type"), g["text"].alias("text"),
-        _exact_partner(g, F.col("_p0")).alias("exact"))))
-    step = step.withColumn("_p1", F.transform("_p0", lambda p: F.struct(
-        p["pos"].alias("pos"), p["type"].alias("type"), p["text"].alias("text"),
-        _exact_partner(p, F.col("_g0")).alias("exact"))))
-    # Each unpaired prediction proposes to its earliest unpaired candidate.
-    step = step.withColumn("_p2", F.transform("_p1", lambda p: F.struct(
-        p["pos"].alias("pos"), p["type"].alias("type"), p["text"].alias("text"), p["exact"].alias("exact"),
-        F.when(p["exact"].isNull(), F.array_min(F.transform(F.filter(
-            F.col("_g1"), lambda g: g["exact"].isNull() & (g["type"] == p["type"]) & _contains_either(g["text"], p["text"])
-        ), lambda g: g["pos"]))).alias("target"))))
-    # Each gold mention accepts its earliest proposer.
-    step = step.withColumn("_g2", F.transform("_g1", lambda g: F.struct(
-        g["pos"].alias("pos"), g["type"].alias("type"), g["text"].alias("text"), g["exact"].alias("exact"),
-        F.when(g["exact"].isNull(), F.array_min(F.transform(F.filter(
-            F.col("_p2"), lambda p: p["exact"].isNull() & (p["target"] == g["pos"])
-        ), lambda p: p["pos"]))).alias("partial"))))
-    step = step.withColumn("_p3", F.transform("_p2", lambda p: F.struct(
-        p["pos"].alias("pos"), p["type"].alias("type"), p["text"].alias("text"), p["exact"].alias("exact"),
-        F.array_min(F.transform(F.filter(F.col("_g2"), lambda g: g["partial"] == p["pos"]),
-                                lambda g: g["pos"])).alias("partial"))))
-    return step.drop(gold, pred, "_g0", "_p0", "_g1", "_p1", "_p2").withColumnRenamed(
-        "_g2", gold).withColumnRenamed("_p3", pred)
+
+    def side(arr: str, name: str) -> Column:
+        return F.transform(arr, lambda m, i: F.struct(
+            m["pos"].alias("pos"), m["type"].alias("type"), m["text"].alias("text"),
+            F.get(F.col(f"_partners.{name}_exact"), i).alias("exact"),
+            F.get(F.col(f"_partners.{name}_partial"), i).alias("partial")))
+
+    paired = df.withColumn("_partners", _pairing_udf()(F.col(gold), F.col(pred)))
+    return paired.withColumns({gold: side(gold, "gold"), pred: side(pred, "pred")}).drop("_partners")
 
 
 def _count(arr: str, cond) -> Column:
@@ -338,8 +357,10 @@ def domain_scores(matched: DataFrame) -> DataFrame:
 
 def unscored_answers(answers: DataFrame, ner: DataFrame) -> DataFrame:
     """Answers that scoring leaves out, each with the reason."""
-    kept = latest_answers(answers).select("answer_id", F.lit(True).alias("_kept"))
-    gold = gold_rows(ner).select("record_id", F.col("input").isNull().alias("_null_input"))
+    kept = answers.groupBy("record_id", "run_name").agg(
+        F.max_by("answer_id", F.struct("generated_at", "answer_id")).alias("answer_id")).select("answer_id", F.lit(True).alias("_kept"))
+    gold = ner.groupBy("record_id").agg(
+        F.min_by(F.col("input").isNull(), F.struct("arrived_at", "shard_file")).alias("_null_input"))
     out = answers.select("answer_id", "record_id", "run_name").join(kept, "answer_id", "left").join(
         gold, "record_id", "left")
     reason = (F.when(F.col("_kept").isNull(), F.lit("superseded"))
