@@ -35,6 +35,7 @@ from entiloom.sources.workspace import cut_lineage
 _PART = "_range_part"
 _LOCAL = "_range_local"
 _LOCAL_WEIGHT = "_range_weight_before"
+_KEY = "_order_key"
 COPY_CHUNK = 4096
 COPIES = "_copies"
 
@@ -91,6 +92,18 @@ def collapse_copies(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return df.groupBy(*order).agg(F.count(F.lit(1)).alias(COPIES), *[F.first(c).alias(c) for c in others])
 
 
+def with_columns_of(numbered: DataFrame, df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give the distinct keys of ``numbered`` the other columns of ``df`` back.
+
+    The keys meet as structs, whose null fields equal each other.
+    """
+    others = [c for c in df.columns if c not in order]
+    if not others:
+        return numbered
+    rows = df.select(F.struct(*order).alias(_KEY), *others).groupBy(_KEY).agg(*[F.first(c).alias(c) for c in others])
+    return numbered.withColumn(_KEY, F.struct(*order)).join(rows, _KEY).drop(_KEY)
+
+
 def chunk_ids(total: Column, chunk: int) -> Column:
     """array of chunk numbers 0..ceil(total / chunk) - 1 (empty when total is 0)."""
     return F.sequence(F.lit(0).cast("long"), F.floor((total.cast("long") - 1) / chunk).cast("long"))
@@ -123,12 +136,14 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
                    partitions: int | None = None, unique: bool = False) -> DataFrame:
     """Add ``name``: 0..n-1 in ``order``, consecutive, without gaps.
 
-    ``unique=True`` states that the order key has no copies, which skips the
-    collapse step.
+    Only the keys are sorted and checkpointed; other columns join them
+    afterwards. ``unique=True`` states that the order key has no copies, which
+    skips both steps.
     """
     if unique:
         return _unique_positions(df, order, name, partitions)
-    runs = _unique_positions(collapse_copies(df, order), order, "_base", partitions, weight=COPIES)
+    keys = collapse_copies(df.select(*order), order)
+    runs = with_columns_of(_unique_positions(keys, order, "_base", partitions, weight=COPIES), df, order)
     chunked = spread_chunks(runs, COPIES, COPY_CHUNK, order)
     start = F.col("_chunk") * COPY_CHUNK
     stop = F.least(start + COPY_CHUNK, F.col(COPIES)) - 1

@@ -30,6 +30,7 @@ from entiloom.operators.ordering import (
     COPIES,
     collapse_copies,
     spread_chunks,
+    with_columns_of,
     with_positions,
     with_positions_and_offsets,
 )
@@ -72,29 +73,34 @@ def tokenize_with(c: str | Column, load_tokenizer: TokenizerLoader) -> Column:
 
 def pack_blocks(examples: DataFrame, order: Sequence[str], tokens: str = "tokens",
                 length: int = BLOCK_LENGTH, eos: str | None = IM_END, drop_last: bool = True,
-                unique: bool = False, token_fn: Callable[[Column], Column] | None = None) -> DataFrame:
+                token_fn: Callable[[Column], Column] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Fixed-length token blocks: block_id, tokens, n_tokens.
 
     ``eos`` is appended to every example; ``None`` appends nothing (for
     examples split into pieces that carry their own end token). Copies of an
     example (rows equal on ``order``) are packed as one run of repeated
     tokens, so a very large group of copies is cut into blocks in chunks
-    spread over tasks; ``unique=True`` states there are no copies. With
-    ``token_fn`` the ``tokens`` column holds text that is tokenised after the
-    copies are collapsed, so shuffles carry text rather than token arrays.
+    spread over tasks. With ``token_fn`` the ``tokens`` column holds text.
+
+    Offsets come from keys and token counts alone. Texts join them afterwards
+    and are tokenised where blocks are cut. ``counts`` may hold the ``order``
+    columns and ``n_tokens`` of every example if they are known already.
     """
+    def tokens_of(c: str) -> Column:
+        return F.coalesce(token_fn(F.col(c)) if token_fn else F.col(c), F.array().cast("array<string>"))
+
     raw = examples.select(*order, F.col(tokens).alias("_raw"))
-    runs = raw.withColumn(COPIES, F.lit(1).cast("long")) if unique else collapse_copies(raw, order)
-    toks = F.coalesce(token_fn(F.col("_raw")) if token_fn else F.col("_raw"), F.array().cast("array<string>"))
-    runs = runs.withColumn("_t", F.concat(toks, F.array(F.lit(eos))) if eos is not None else toks).drop("_raw")
-    runs = runs.withColumn("_n", F.size("_t").cast("long")).withColumn("_span", F.col(COPIES) * F.col("_n"))
-    runs = runs.where(F.col("_span") > 0)
+    sizes = counts.select(*order, "n_tokens") if counts is not None else raw.select(*order, F.size(tokens_of("_raw")).alias("n_tokens"))
+    runs = collapse_copies(sizes.select(*order, (F.coalesce("n_tokens", F.lit(0)) + int(eos is not None)).cast("long").alias("_n")), order)
+    runs = runs.withColumn("_span", F.col(COPIES) * F.col("_n")).where(F.col("_span") > 0)
     placed = with_positions_and_offsets(runs, order, weight="_span", position="_pos", offset="_off")
     L = F.lit(length).cast("long")
     first_block = F.floor(F.col("_off") / L)
     placed = placed.withColumn("_first", first_block).withColumn(
         "_blocks", F.floor((F.col("_off") + F.col("_span") - 1) / L) - first_block + 1)
-    chunked = spread_chunks(placed, "_blocks", BLOCK_CHUNK, order)
+    chunked = spread_chunks(with_columns_of(placed, raw, order), "_blocks", BLOCK_CHUNK, order)
+    ended = F.concat(tokens_of("_raw"), F.array(F.lit(eos))) if eos is not None else tokens_of("_raw")
+    chunked = chunked.withColumn("_t", ended).drop("_raw")
     start = F.col("_first") + F.col("_chunk") * BLOCK_CHUNK
     stop = F.col("_first") + F.least((F.col("_chunk") + 1) * BLOCK_CHUNK, F.col("_blocks")) - 1
     pieces = chunked.withColumn("block_id", F.explode(F.sequence(start, stop)))
@@ -130,19 +136,25 @@ def length_batches(examples: DataFrame, keys: Sequence[str] = ("record_id", "sha
 
 
 def pad_batches(batched: DataFrame, max_length: int = BLOCK_LENGTH, pad: str | None = END_OF_TEXT,
-                eos: str = IM_END, tokens: str = "tokens") -> DataFrame:
-    """Cut each example to ``max_length`` and right-pad to its batch's longest."""
+                eos: str = IM_END, tokens: str = "tokens", token_fn: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Cut each example to ``max_length`` and right-pad to its batch's longest.
+
+    ``batched`` has ``pool_id``, ``batch_id`` and ``n_tokens``, as from
+    ``length_batches``. With ``token_fn`` the ``tokens`` column holds text, so
+    no token array is shuffled.
+    """
     pad_token = pad if pad is not None else eos
-    cut = batched.withColumn("_cut", F.slice(F.coalesce(F.col(tokens), F.array().cast("array<string>")),
-                                             1, max_length))
-    # A batch holds at most batch_size rows.
-    longest = F.max(F.size("_cut")).over(Window.partitionBy("batch_id"))
-    gap = longest - F.size("_cut")
+    # A batch holds at most batch_size rows, all of one pool.
+    longest = F.least(F.max("n_tokens").over(Window.partitionBy("pool_id", "batch_id")), F.lit(max_length))
+    made = batched.withColumn("_longest", F.coalesce(longest, F.lit(0)))
+    toks = token_fn(F.col(tokens)) if token_fn else F.col(tokens)
+    cut = made.withColumn("_cut", F.slice(F.coalesce(toks, F.array().cast("array<string>")), 1, max_length))
+    gap = F.col("_longest") - F.size("_cut")
     return cut.select(
         "*",
         F.concat("_cut", F.array_repeat(F.lit(pad_token), gap)).alias("_padded"),
         F.concat(F.array_repeat(F.lit(1), F.size("_cut")), F.array_repeat(F.lit(0), gap)).alias("mask"),
-    ).drop(tokens, "_cut").withColumnRenamed("_padded", tokens)
+    ).drop(tokens, "_cut", "_longest").withColumnRenamed("_padded", tokens)
 
 
 def step_budget(examples: DataFrame, length: int = BLOCK_LENGTH, batch: int = 2, accumulation: int = 8,
