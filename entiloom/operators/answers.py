@@ -8,20 +8,12 @@ from pyspark.sql import functions as F
 from entiloom.functions.text import col_, quote_regex, strip_ws
 
 ANSWER_DELIMITER = "assistant"
-MAX_MARKER_TOKENS = 10_000
 
 
 def marker_token_list(markers: DataFrame, special: bool | None = None) -> list[str]:
-    """Tokens of the added-token table (a small dimension table), longest first.
-
-    The table is collected to build one literal pattern; its size is checked
-    so an unexpectedly large table fails loudly instead of flooding the driver.
-    """
+    """Tokens of a tokenizer's added-token table, longest first, for one literal pattern."""
     rows = markers if special is None else markers.where(F.col("special") == F.lit(special))
-    got = [r[0] for r in rows.select("token").limit(MAX_MARKER_TOKENS + 1).collect()]
-    if len(got) > MAX_MARKER_TOKENS:
-        raise ValueError(f"more than {MAX_MARKER_TOKENS} marker tokens")
-    return sorted(set(got), key=lambda t: (-len(t), t))
+    return sorted((r[0] for r in rows.select("token").distinct().collect()), key=lambda t: (-len(t), t))
 
 
 def alternation(tokens: list[str]) -> str:

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 # no limit) to one greedy completion per prompt.
 Generator = Callable[[list[str], int | None], list[str]]
 ModelLoader = Callable[[], Generator]
+PROMPTS_AT_ONCE = 64
 
 
 def generate_responses(df: DataFrame, load_model: ModelLoader, prompt: str = "prompt",
                        keys: Sequence[str] = ("record_id", "shard_file"),
-                       max_new_tokens: int | None = None, prompts_at_once: int = 64) -> DataFrame:
+                       max_new_tokens: int | None = None, prompts_at_once: int = PROMPTS_AT_ONCE) -> DataFrame:
     """keys + ``completion``: one whole completion per prompt row.
 
     The model gets at most ``prompts_at_once`` prompts in a call.

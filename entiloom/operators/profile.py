@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.functions import text
+from entiloom.operators.ordering import with_positions
 
 NULL_LABEL_ARRAY = "array<string>"
 
@@ -35,13 +36,8 @@ def share(part: str | Column, whole: str | Column) -> Column:
 def source_distribution(df: DataFrame, column: str = "other") -> DataFrame:
     """Rows per non-null source, ranked by rows then source."""
     counted = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-    ranked = counted.withColumn(
-        "rank",
-        # One row per distinct source: the ranking window runs over the
-        # aggregated table, not over corpus rows.
-        F.row_number().over(Window.orderBy(F.desc("rows"), F.asc(column))),
-    )
-    return ranked
+    ranked = with_positions(counted.withColumn("_fewer", -F.col("rows")), ["_fewer", column], "rank", unique=True)
+    return ranked.select(column, "rows", (F.col("rank") + 1).cast("int").alias("rank"))
 
 
 def domain_distribution(df: DataFrame, domain: str = "domain") -> DataFrame:
@@ -73,7 +69,7 @@ def markup_conformance(df: DataFrame, by: Sequence[str | Column]) -> DataFrame:
 def task_distribution(df: DataFrame) -> DataFrame:
     """Rows per (source_split, task name) and share of the split's rows."""
     per = df.groupBy("source_split", "task_name_in_eng").agg(F.count(F.lit(1)).alias("rows"))
-    totals = df.groupBy("source_split").agg(F.count(F.lit(1)).alias("_split_rows"))
+    totals = per.groupBy("source_split").agg(F.sum("rows").alias("_split_rows"))
     return per.join(totals, "source_split").select(
         "source_split", "task_name_in_eng", "rows", share("rows", "_split_rows").alias("share")
     )
@@ -91,9 +87,9 @@ def shard_inventory(df: DataFrame, task: str = text.NER_TASK) -> DataFrame:
              "first_arrival", "last_arrival")
 
 
-def merge_audit(df: DataFrame, new_file: str, task: str = text.NER_TASK) -> DataFrame:
+def merge_audit(df: DataFrame, new_file: str | Column, task: str = text.NER_TASK) -> DataFrame:
     """One row: existing NER rows, new shard rows, kept shard rows, merged rows."""
-    is_new = F.coalesce(F.col("shard_file") == F.lit(new_file), F.lit(False))
+    is_new = F.coalesce(F.col("shard_file") == (F.lit(new_file) if isinstance(new_file, str) else new_file), F.lit(False))
     ner = text.is_ner("task_name_in_eng", task)
     return df.agg(
         F.count_if(~is_new & ner).alias("existing_rows"),

@@ -25,29 +25,28 @@ def _usable(c: str) -> Column:
 
 def resolve_log(log: DataFrame) -> DataFrame:
     """One row per (run_id, step) that has a training or evaluation entry."""
-    # Exact repeated entries collapse in the distinct counts below and never
-    # change a latest value, so no separate de-duplication pass is needed.
-    entries = log
+    # Entries of a step logged at the same time are copies of each other.
     is_train = F.col("learning_rate").isNotNull()
     is_eval = F.col("eval_loss").isNotNull()
     train_latest = F.max_by(F.struct("train_loss", "learning_rate", "grad_norm"),
                             F.when(is_train, F.struct("logged_at")))
     eval_latest = F.max_by(F.col("eval_loss"), F.when(is_eval, F.struct("logged_at")))
     any_latest = F.max_by(F.col("epoch"), F.when(is_train | is_eval, F.struct("logged_at")))
-    train_versions = F.count_distinct(F.when(is_train, F.struct("train_loss", "learning_rate", "grad_norm", "epoch", "logged_at")))
-    eval_versions = F.count_distinct(F.when(is_eval, F.struct("eval_loss", "epoch", "logged_at")))
-    agg = entries.where(is_train | is_eval).groupBy("run_id", "step").agg(
+
+    def logged_again(kind: Column) -> Column:
+        at = F.when(kind, F.col("logged_at"))
+        return F.coalesce(F.min(at) < F.max(at), F.lit(False))
+
+    agg = log.where(is_train | is_eval).groupBy("run_id", "step").agg(
         any_latest.alias("epoch"),
         train_latest.alias("t"),
         eval_latest.alias("eval_loss"),
-        train_versions.alias("_tv"),
-        eval_versions.alias("_ev"),
+        (logged_again(is_train) | logged_again(is_eval)).alias("relogged"),
     )
     return agg.select(
         "run_id", "step", "epoch",
         F.col("t.train_loss").alias("train_loss"), "eval_loss",
-        F.col("t.learning_rate").alias("learning_rate"), F.col("t.grad_norm").alias("grad_norm"),
-        ((F.col("_tv") >= 2) | (F.col("_ev") >= 2)).alias("relogged"),
+        F.col("t.learning_rate").alias("learning_rate"), F.col("t.grad_norm").alias("grad_norm"), "relogged",
     )
 
 
@@ -116,51 +115,52 @@ def eval_loss_rises(resolved: DataFrame) -> DataFrame:
     )
 
 
+def _lowest() -> Column:
+    usable = _usable("train_loss")
+    return F.min_by(F.struct("train_loss", "step", "epoch"), F.when(usable, F.struct("train_loss", "step")))
+
+
+def _first_and_last() -> list[Column]:
+    step = F.when(_usable("train_loss"), F.col("step"))
+    return [F.min_by("train_loss", step).alias("first_loss"), F.max_by("train_loss", step).alias("last_loss")]
+
+
+def _reduction() -> Column:
+    change = F.try_divide((F.col("first_loss") - F.col("last_loss")) * 100.0, F.col("first_loss"))
+    return F.when(F.col("first_loss") != 0, change)
+
+
+def _best_saved(save_steps: int) -> Column:
+    saved = F.col("eval_loss").isNotNull() & (F.col("step") % save_steps == 0)
+    return F.min(F.when(saved, F.struct("eval_loss", "step")))
+
+
 def min_train_loss(resolved: DataFrame) -> DataFrame:
     """Per run: the lowest usable training loss, earliest step on ties."""
-    usable = _usable("train_loss")
-    return resolved.groupBy("run_id").agg(
-        F.min_by(F.struct("train_loss", "step", "epoch"), F.when(usable, F.struct("train_loss", "step"))).alias("m")
-    ).where(F.col("m").isNotNull()).select("run_id", "m.train_loss", "m.step", "m.epoch")
+    return resolved.groupBy("run_id").agg(_lowest().alias("m")).where(F.col("m").isNotNull()).select(
+        "run_id", "m.train_loss", "m.step", "m.epoch")
 
 
 def loss_summary(resolved: DataFrame) -> DataFrame:
     """Per run: first and last usable loss by step and the reduction in percent."""
-    usable = _usable("train_loss")
-    agg = resolved.groupBy("run_id").agg(
-        F.min_by(F.col("train_loss"), F.when(usable, F.col("step"))).alias("first_loss"),
-        F.max_by(F.col("train_loss"), F.when(usable, F.col("step"))).alias("last_loss"),
-    ).where(F.col("first_loss").isNotNull())
-    reduction = F.try_divide((F.col("first_loss") - F.col("last_loss")) * 100.0, F.col("first_loss"))
-    return agg.withColumn("reduction_pct", F.when(F.col("first_loss") != 0, reduction))
+    return resolved.groupBy("run_id").agg(*_first_and_last()).where(F.col("first_loss").isNotNull()).withColumn(
+        "reduction_pct", _reduction())
 
 
 def best_checkpoint(resolved: DataFrame, save_steps: int = 200) -> DataFrame:
     """Per run: the saved step (a multiple of ``save_steps``) with the lowest
     validation loss, earliest on ties."""
-    saved = F.col("eval_loss").isNotNull() & (F.col("step") % save_steps == 0)
-    return resolved.where(saved).groupBy("run_id").agg(
-        F.min(F.struct("eval_loss", "step")).alias("b")
-    ).select("run_id", F.col("b.step").alias("best_step"), F.col("b.eval_loss").alias("best_eval_loss"))
+    return resolved.groupBy("run_id").agg(_best_saved(save_steps).alias("b")).where(F.col("b").isNotNull()).select(
+        "run_id", F.col("b.step").alias("best_step"), F.col("b.eval_loss").alias("best_eval_loss"))
 
 
 def run_report(resolved: DataFrame, save_steps: int = 200) -> DataFrame:
     """Per run: first/last loss, reduction, minimum, evaluations, best saved step."""
-    usable = _usable("train_loss")
-    saved_eval = F.col("eval_loss").isNotNull() & (F.col("step") % save_steps == 0)
     agg = resolved.groupBy("run_id").agg(
-        F.min_by(F.col("train_loss"), F.when(usable, F.col("step"))).alias("first_loss"),
-        F.max_by(F.col("train_loss"), F.when(usable, F.col("step"))).alias("last_loss"),
-        F.min_by(F.struct("train_loss", "step", "epoch"),
-                 F.when(usable, F.struct("train_loss", "step"))).alias("m"),
-        F.count_if(F.col("eval_loss").isNotNull()).alias("n_evals"),
-        F.min_by(F.struct("eval_loss", "step"), F.when(saved_eval, F.struct("eval_loss", "step"))).alias("b"),
-        F.count_if(usable).alias("_losses"),
-    ).where(F.col("_losses") > 0)
-    reduction = F.try_divide((F.col("first_loss") - F.col("last_loss")) * 100.0, F.col("first_loss"))
+        *_first_and_last(), _lowest().alias("m"), F.count("eval_loss").alias("n_evals"), _best_saved(save_steps).alias("b"),
+    ).where(F.col("first_loss").isNotNull())
     return agg.select(
-        "run_id", "first_loss", "last_loss",
-        F.when(F.col("first_loss") != 0, reduction).alias("reduction_pct"),
+        "run_id", "first_loss", "last_loss", _reduction().alias("reduction_pct"),
         F.col("m.train_loss").alias("min_loss"), F.col("m.step").alias("min_step"),
         F.col("m.epoch").alias("min_epoch"), "n_evals",
         F.col("b.step").alias("best_step"), F.col("b.eval_loss").alias("best_eval_loss"),

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from entiloom.functions import markup, text
 from entiloom.operators import answers as answer_ops
 from entiloom.operators.profile import domain_labels
+from entiloom.sources.workspace import cut_lineage
 
 SIDE_GOLD = "gold"
 SIDE_PRED = "pred"
@@ -146,14 +147,15 @@ def _count(arr: str, cond) -> Column:
     return F.size(F.filter(F.col(arr), cond)).cast("long")
 
 
-def sample_scores(matched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def sample_scores(matched: DataFrame, carry: tuple[str, ...] = (),
+                  keys: tuple[str, ...] = ("run_name", "record_id", "answer_id")) -> DataFrame:
     """The per-sample strict score table (plus any ``carry`` columns)."""
     exact = _count("gold", lambda g: g["exact"].isNotNull())
     partial = _count("gold", lambda g: g["partial"].isNotNull())
     true_n = F.size("gold").cast("long")
     pred_n = F.size("pred").cast("long")
     return matched.select(
-        "run_name", "record_id", "answer_id", *carry,
+        *keys, *carry,
         F.length("input").cast("long").alias("text_length"),
         true_n.alias("true_entities"), pred_n.alias("pred_entities"),
         exact.alias("exact_matches"), partial.alias("partial_matches"),
@@ -225,6 +227,42 @@ def checkpoint_trend(run_scores: DataFrame) -> DataFrame:
     return out.withColumn("delta_f1", F.col("micro_f1") - F.lag("micro_f1").over(w))
 
 
+def compare_runs(samples: DataFrame) -> DataFrame:
+    """Every two runs on the records that both answered.
+
+    ``samples`` has one row per run and record. F1 over no mention at all is 0.
+    """
+    def f1(exact: str, mentions: str) -> Column:
+        return F.coalesce(F.try_divide(2.0 * F.col(exact), F.col(mentions)), F.lit(0.0))
+
+    slim = samples.select("record_id", "run_name", F.col("exact_matches").alias("exact"),
+                          (F.col("true_entities") + F.col("pred_entities")).alias("mentions"))
+    a = cut_lineage(slim)
+    b = a.select("record_id", *[F.col(c).alias(f"{c}_b") for c in a.columns[1:]])
+    both = a.join(b, "record_id").where(F.col("run_name") < F.col("run_name_b"))
+    better = f1("exact", "mentions") - f1("exact_b", "mentions_b")
+    sums = both.groupBy(F.col("run_name").alias("run_a"), F.col("run_name_b").alias("run_b")).agg(
+        F.count(F.lit(1)).alias("records"), *[F.sum(c).alias(c) for c in ("exact", "mentions", "exact_b", "mentions_b")],
+        F.count_if(better > 0).alias("better_a"), F.count_if(better < 0).alias("better_b"))
+    return sums.select("run_a", "run_b", "records", f1("exact", "mentions").alias("f1_a"), f1("exact_b", "mentions_b").alias("f1_b"),
+                       "better_a", "better_b", (F.col("records") - F.col("better_a") - F.col("better_b")).alias("ties"))
+
+
+def unseen_recall(mentions: DataFrame, training: DataFrame) -> DataFrame:
+    """Strict recall per run, apart for gold mentions that other training records hold and those they don't.
+
+    ``mentions`` comes from ``mention_classes``; ``training`` has ``record_id``,
+    ``type`` and ``text`` of the training split's gold mentions.
+    """
+    # A mention occurs in another record unless its own is both the first and the last with it.
+    known = training.groupBy("type", "text").agg(F.min("record_id").alias("_first"), F.max("record_id").alias("_last"))
+    elsewhere = (F.col("_first") != F.col("record_id")) | (F.col("_last") != F.col("record_id"))
+    return mentions.where(F.col("side") == SIDE_GOLD).join(known, ["type", "text"], "left").groupBy(
+        "run_name", F.coalesce(elsewhere, F.lit(False)).alias("seen")).agg(
+        F.count(F.lit(1)).alias("gold"), F.count_if(F.col("class") == EXACT).alias("exact"),
+    ).withColumn("recall", F.col("exact") / F.col("gold"))
+
+
 def per_type_scores(mentions: DataFrame) -> DataFrame:
     gold = F.col("side") == SIDE_GOLD
     agg = mentions.groupBy("run_name", "type").agg(

@@ -26,7 +26,7 @@ def frequent_items(df: DataFrame, group: str, item: str, phi: float = 0.001) ->
     ``phi`` is returned and none below it; ``est_mentions`` equals the count.
     """
     per_item = df.groupBy(group, item).agg(F.count(F.lit(1)).alias("c"))
-    per_group = df.groupBy(group).agg(F.count(F.lit(1)).alias("type_mentions"))
+    per_group = per_item.groupBy(group).agg(F.sum("c").alias("type_mentions"))
     return (
         per_item.join(per_group, group)
         .where(F.col("c") > F.lit(phi) * F.col("type_mentions"))

@@ -23,15 +23,7 @@ def merge_audit(spark: SparkSession, data_dir: str, new_file: str | None = None)
     ``new_file`` defaults to the shard file delivered last.
     """
     rows = task_rows(spark, data_dir)
-    if new_file is not None:
-        return profile.merge_audit(rows, new_file)
-    is_new = F.coalesce(F.col("shard_file") == latest_shard_file(rows), F.lit(False))
-    ner = text.is_ner()
-    return rows.agg(
-        F.count_if(~is_new & ner).alias("existing_rows"),
-        F.count_if(is_new).alias("shard_rows"),
-        F.count_if(is_new & ner).alias("kept_rows"),
-    ).withColumn("merged_rows", F.col("existing_rows") + F.col("kept_rows"))
+    return profile.merge_audit(rows, latest_shard_file(rows) if new_file is None else new_file)
 
 
 def shard_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

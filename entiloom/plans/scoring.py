@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from entiloom.operators import answers as answer_ops
 from entiloom.operators import scoring
+from entiloom.operators.entities import parse_entities
 from entiloom.operators.tokens import tokenize
 from entiloom.plans.records import ner_rows
 from entiloom.sources import tables
@@ -114,6 +115,17 @@ def score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.checkpoint_trend(corpus_scores(spark, data_dir))
 
 
+def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two checkpoints on the records that both answered."""
+    return scoring.compare_runs(sample_scores(spark, data_dir))
+
+
+def unseen_entity_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall on entities that the training split contains and on new ones, per run."""
+    train = ner_rows(spark, data_dir).where(F.col("source_split") == "train")
+    return scoring.unseen_recall(mention_matching(spark, data_dir), parse_entities(train, keys=("record_id",)))
+
+
 def per_type_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict precision, recall and F1 per run and entity type."""
     return scoring.per_type_scores(mention_matching(spark, data_dir)).select(

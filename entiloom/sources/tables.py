@@ -29,8 +29,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def scan_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """All columns of the given shard files; a column missing in one is null there."""
-    return spark.read.option("mergeSchema", True).parquet(*paths)
+    """All columns of the shard files at or below ``paths``; a column missing in one is null there."""
+    return spark.read.option("mergeSchema", True).option("recursiveFileLookup", True).parquet(*paths)
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
@@ -103,17 +103,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def file_inventory(spark: SparkSession, paths: Sequence[str], task: str,
                    task_column: str = "task_name_in_eng") -> DataFrame:
-    """Per shard file on disk: path, size in bytes, rows, task rows, any task rows.
+    """Per parquet file below ``paths``: path, size in bytes, rows, task rows, any task rows.
 
-    File path and size come from the parquet source's hidden ``_metadata``
-    column; a file with no rows yields no row.
+    Files without rows are listed too; a file that lacks the task column has no task rows.
     """
+    path = F.col("_metadata.file_path").alias("file_path")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).load(
+        list(paths)).select(path, F.col("length").alias("file_size"))
     shards = scan_shards(spark, paths)
     is_task = (F.coalesce(F.col(task_column) == F.lit(task), F.lit(False))
                if task_column in shards.columns else F.lit(False))
-    return shards.select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"),
-        is_task.alias("_task"),
-    ).groupBy("file_path", "file_size").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if("_task").alias("task_rows"),
-    ).withColumn("has_task", F.col("task_rows") > 0)
+    counts = shards.select(path, is_task.alias("_task")).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("_task").alias("task_rows"))
+    return files.join(counts, "file_path", "left").fillna(0, ["rows", "task_rows"]).withColumn("has_task", F.col("task_rows") > 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from entiloom.operators import runs
-from entiloom.streaming.common import file_stream, latest_version, read_batches, run_available, write_batch
+from entiloom.streaming.common import FILES_AT_ONCE, file_stream, latest_version, read_batches, run_available, write_batch
 
 STEP_SCHEMA = StructType([StructField("run_id", LongType()), StructField("step", LongType())]
                          + [StructField(c, DoubleType()) for c in
@@ -36,7 +36,7 @@ def resolve_steps(entries: DataFrame) -> DataFrame:
 
 
 def monitor(spark: SparkSession, source: str, out_path: str, checkpoint: str, schema: StructType,
-            max_files_per_trigger: int = 1) -> None:
+            max_files_per_trigger: int = FILES_AT_ONCE) -> None:
     """Keep resolved steps as streaming state; append the steps each batch changed."""
     steps = resolve_steps(file_stream(spark, source, schema, max_files_per_trigger))
     sink = steps.writeStream.outputMode("update").foreachBatch(

@@ -10,13 +10,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from entiloom.functions.text import NER_TASK, is_ner
+from entiloom.operators.ordering import with_positions_and_offsets
 from entiloom.operators.records import filter_task
-from entiloom.streaming.common import file_stream, latest_version, read_batches, run_available, write_batch
+from entiloom.streaming.common import FILES_AT_ONCE, file_stream, latest_version, read_batches, run_available, write_batch
 
 AUDIT_SCHEMA = StructType([
     StructField("shard_file", StringType()), StructField("arrival", TimestampType()),
@@ -26,14 +27,14 @@ SOURCE_COUNT_SCHEMA = StructType([StructField("other", StringType()), StructFiel
 
 
 def ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, schema: StructType,
-           task: str = NER_TASK, max_files_per_trigger: int = 1) -> None:
+           task: str = NER_TASK, max_files_per_trigger: int = FILES_AT_ONCE) -> None:
     """Append the task rows of every not-yet-processed file to ``sink``."""
     rows = filter_task(file_stream(spark, source, schema, max_files_per_trigger), task)
     run_available(rows.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
 def audit(spark: SparkSession, source: str, audit_path: str, checkpoint: str, schema: StructType,
-          task: str = NER_TASK, max_files_per_trigger: int = 1) -> None:
+          task: str = NER_TASK, max_files_per_trigger: int = FILES_AT_ONCE) -> None:
     """Append one row per processed shard file to the audit table."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         files = batch.groupBy("shard_file").agg(
@@ -50,15 +51,16 @@ def audit(spark: SparkSession, source: str, audit_path: str, checkpoint: str, sc
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     """The audit table with the corpus size after each file, in arrival order.
 
-    One row per file, so the cumulative window runs over files, not rows.
+    A file's rows may have come in several parts.
     """
-    files = read_batches(spark, audit_path, AUDIT_SCHEMA).drop("batch_id")
-    running = Window.orderBy("arrival", "shard_file").rowsBetween(Window.unboundedPreceding, 0)
-    return files.withColumn("corpus_rows_after", F.sum("kept_rows").over(running).cast("long"))
+    files = read_batches(spark, audit_path, AUDIT_SCHEMA).groupBy("shard_file").agg(
+        F.min("arrival").alias("arrival"), F.sum("shard_rows").alias("shard_rows"), F.sum("kept_rows").alias("kept_rows"))
+    placed = with_positions_and_offsets(files, ["arrival", "shard_file"], "kept_rows", "_position", "_before")
+    return placed.withColumn("corpus_rows_after", F.col("_before") + F.col("kept_rows")).drop("_position", "_before")
 
 
 def source_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str, schema: StructType,
-                  task: str = NER_TASK, max_files_per_trigger: int = 1) -> None:
+                  task: str = NER_TASK, max_files_per_trigger: int = FILES_AT_ONCE) -> None:
     """Keep NER row counts per non-null source as streaming state; each
     micro-batch appends the counts it changed."""
     rows = filter_task(file_stream(spark, source, schema, max_files_per_trigger), task)

@@ -1,5 +1,7 @@
 from collections import Counter, defaultdict
+from itertools import combinations
 
+from entiloom.operators.scoring import match_mentions, max_partial
 from entiloom.plans import scoring
 from tests import brute
 from tests.compare import assert_same_rows, spark_rows
@@ -108,15 +110,36 @@ def test_unscored_answers_partition_all_answers(spark, data_dir):
     assert len(expected) + len(brute.sample_scores(data_dir)) == len(brute.table(data_dir, "model_answers"))
 
 
-def test_max_partial_matching_bounds(spark, data_dir):
-    rows = scoring.max_partial_matching(spark, data_dir).collect()
-    samples = {(s["run_name"], s["record_id"]): s for s in brute.sample_scores(data_dir)}
-    assert len(rows) == len(samples)
-    for r in rows:
-        s = samples[(r.run_name, r.record_id)]
-        assert (r.exact_matches, r.partial_matches) == (s["exact_matches"], s["partial_matches"])
-        left = min(s["true_entities"], s["pred_entities"]) - s["exact_matches"]
-        assert r.partial_matches <= r.max_partial <= left
+def largest_matching(gold, pred):
+    """Size of a largest set of partial pairs, by trying to move earlier pairs on."""
+    partner = {}
+
+    def place(j, tried):
+        for i, (t, x) in gold.items():
+            if i not in tried and t == pred[j][0] and (x in pred[j][1] or pred[j][1] in x):
+                tried.add(i)
+                if i not in partner or place(partner[i], tried):
+                    partner[i] = j
+                    return True
+        return False
+
+    return sum(place(j, set()) for j in pred)
+
+
+def test_max_partial_matching(spark, data_dir):
+    expected = []
+    for s in brute.scored(data_dir):
+        left = [{k: m for k, m in enumerate(s[side]) if k not in s[paired]} for side, paired in (("gold", "ge"), ("pred", "pe"))]
+        expected.append((s["a"]["run_name"], s["a"]["record_id"], len(s["ge"]), len(s["gp"]), largest_matching(*left)))
+    assert_same_rows(spark_rows(scoring.max_partial_matching(spark, data_dir)), expected)
+
+
+def test_max_partial_exceeds_one_round(spark):
+    # Made-up answer: both predictions propose to the first gold mention, and one of them could take the second.
+    mention = "array<struct<pos:int,type:string,text:string>>"
+    row = [([(0, "t", "ab"), (1, "t", "bc")], [(0, "t", "abc"), (1, "t", "a")])]
+    matched = match_mentions(spark.createDataFrame(row, f"gold {mention}, pred {mention}"))
+    assert tuple(max_partial(matched, keys=()).first()) == (0, 1, 2)
 
 
 def test_location_rate_markup_errors_and_showcase(spark, data_dir):
@@ -183,3 +206,49 @@ def test_score_trend(spark, data_dir):
             prev = r.micro_f1
     got = spark_rows(scoring.score_trend(spark, data_dir), ["family", "checkpoint", "step", "micro_f1", "delta_f1"])
     assert_same_rows(got, expected)
+
+
+def test_run_comparison(spark, data_dir):
+    by_run = defaultdict(dict)
+    for s in brute.sample_scores(data_dir):
+        by_run[s["run_name"]][s["record_id"]] = (2 * s["exact_matches"], s["true_entities"] + s["pred_entities"])
+
+    def f1(pairs):
+        hits, mentions = (sum(p[k] for p in pairs) for k in range(2))
+        return hits / mentions if mentions else 0.0
+
+    expected = []
+    for a, b in combinations(sorted(by_run), 2):
+        if shared := by_run[a].keys() & by_run[b].keys():
+            own = [(f1([by_run[a][r]]), f1([by_run[b][r]])) for r in shared]
+            expected.append((a, b, len(shared), f1([by_run[a][r] for r in shared]), f1([by_run[b][r] for r in shared]),
+                             sum(x > y for x, y in own), sum(x < y for x, y in own), sum(x == y for x, y in own)))
+    assert_same_rows(spark_rows(scoring.run_comparison(spark, data_dir)), expected)
+
+
+def test_unseen_entity_recall(spark, data_dir):
+    holders = defaultdict(set)
+    for r in brute.ner_rows(data_dir):
+        if r["source_split"] == "train":
+            for m in brute.clean_mentions(r["output"]):
+                holders[m].add(r["record_id"])
+    gold, exact = Counter(), Counter()
+    for s in brute.scored(data_dir):
+        for i, m in enumerate(s["gold"]):
+            key = (s["a"]["run_name"], bool(holders[m] - {s["a"]["record_id"]}))
+            gold[key] += 1
+            exact[key] += i in s["ge"]
+    assert_same_rows(spark_rows(scoring.unseen_entity_recall(spark, data_dir)),
+                     [(*k, n, exact[k], exact[k] / n) for k, n in gold.items()])
+
+
+def test_many_mentions_are_matched_like_few(spark):
+    """Made-up mentions: 3,000 a side with repeats, other types and texts within texts."""
+    gold = [(f"t{k % 3}", f"name{k % 700}") for k in range(3000)]
+    pred = [(f"t{k % 3}", f"name{k % 500}" + "x" * (k % 7 == 0)) for k in range(3000)]
+    rows = [tuple([(i, *m) for i, m in enumerate(side)] for side in (gold, pred))]
+    mention = "array<struct<pos:int,type:string,text:string>>"
+    got = match_mentions(spark.createDataFrame(rows, f"gold {mention}, pred {mention}")).first()
+    ge, pe, gp, pp = brute.match(gold, pred)
+    assert [(m.exact, m.partial) for m in got.gold] == [(ge.get(i), gp.get(i)) for i in range(3000)]
+    assert [(m.exact, m.partial) for m in got.pred] == [(pe.get(i), pp.get(i)) for i in range(3000)]
