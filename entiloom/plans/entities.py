@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiloom.functions import markup
-from entiloom.operators import entities, sketches
+from entiloom.functions.text import has_markup
+from entiloom.operators import backfill, entities, sketches
 from entiloom.plans.records import instruction_records, ner_rows
 from entiloom.sources import tables
+from entiloom.sources.workspace import cut_lineage
 
 KEYS = ["record_id", "shard_file"]
 
@@ -64,6 +66,16 @@ def entity_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.entity_vocabulary(gold_mention_rows(spark, data_dir))
 
 
+def annotation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft markup for NER rows without any, from the entities annotated in other rows.
+
+    A text annotated with several types takes the most frequent one.
+    """
+    known = entity_vocabulary(spark, data_dir).groupBy("text").agg(F.min_by("type", F.struct(-F.col("mentions"), "type")).alias("type"))
+    unmarked = ner_rows(spark, data_dir).where(F.col("input").isNotNull() & ~has_markup("output"))
+    return backfill.draft_markup(unmarked.select(*KEYS, "input").dropDuplicates(KEYS), cut_lineage(known))
+
+
 def gold_markup_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """NER rows whose gold markup does not parse into clean mentions."""
     return entities.markup_errors(ner_rows(spark, data_dir))

@@ -116,3 +116,25 @@ def test_approximate_vocabulary_and_heavy_hitters(spark, data_dir):
             assert (t, x) not in hh
     for r in hh.values():
         assert r.type_mentions == by_type[r.type]
+
+
+def test_annotation_backfill(spark, data_dir):
+    uses = defaultdict(Counter)
+    for r in brute.ner_rows(data_dir):
+        for t, x in brute.clean_mentions(r["output"]):
+            uses[x][t] += 1
+    known = {x: min(c, key=lambda t: (-c[t], t)) for x, c in uses.items()}
+    lengths = sorted({len(x) for x in known}, reverse=True)
+    expected = {}
+    for r in brute.ner_rows(data_dir):
+        text = r["input"]
+        if text is None or brute.marked(r["output"]):
+            continue
+        draft, n, i = "", 0, 0
+        while i < len(text):
+            x = next((text[i:i + k] for k in lengths if text[i:i + k] in known), text[i])
+            draft += f"{{{{{known[x]}:{x}}}}}" if x in known else x
+            n += x in known
+            i += len(x)
+        expected[r["record_id"], r["shard_file"]] = (draft, n)
+    assert_same_rows(spark_rows(entities.annotation_backfill(spark, data_dir)), [(*k, *v) for k, v in expected.items()])
