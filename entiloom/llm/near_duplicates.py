@@ -4,9 +4,10 @@
    signature. Equal sets go on as one.
 2. Two sets that are similar enough share one of their rarest runs: of a set
    of size s, the rarest ``s - ceil(threshold * s) + 1`` are enough. Sets that
-   share such a run and are of comparable size form a tile. Within a tile, and the bits set in one signature but not in the
-   other bound their overlap from above. A tile hands on only as many links as
-   it takes to connect what passes this bound.
+   share such a run and are of comparable size form a tile. Within a tile, the
+   bits set in one signature but not in the other bound the overlap of two sets
+   from above. A tile hands on only as many links as it takes to connect what
+   passes this bound.
 3. The whole sets of each connected group meet once, are held against the
    same bound and then intersected exactly.
 
