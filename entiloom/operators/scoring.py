@@ -1,9 +1,9 @@
 """Strict scoring of model answers against gold annotations.
 
 Each kept answer is one row holding its gold and predicted mention arrays.
-Matching runs inside the row, in Arrow batches: equal mentions are paired by
-key, and only what is left is compared, so no table of candidate pairs is ever
-materialised:
+Matching runs inside the row with array functions: equal mentions meet by
+sorting, and only what is left is compared, so no table of candidate pairs is
+ever materialised:
 
 1. exact: same type and text; the n-th gold occurrence of a (type, text)
    pairs with the n-th predicted one, by position;
@@ -19,11 +19,9 @@ false_positives = pred - exact - partial, false_negatives = gold - exact - parti
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,59 +86,62 @@ def _contains_either(a: Column, b: Column) -> Column:
     return a.contains(b) | b.contains(a)
 
 
-PARTNERS = "gold_exact array<int>, gold_partial array<int>, pred_exact array<int>, pred_partial array<int>"
-
-
-def _pairing_udf():
-    """Partner positions of each answer's mentions, or null. Built as a closure
-    so it is shipped to the Python workers by value."""
-
-    def pair(gold: list[dict], pred: list[dict]) -> dict[str, list[int | None]]:
-        out = {"gold_exact": [None] * len(gold), "gold_partial": [None] * len(gold),
-               "pred_exact": [None] * len(pred), "pred_partial": [None] * len(pred)}
-        waiting: dict[tuple[str, str], deque[int]] = {}
-        for i, g in enumerate(gold):
-            waiting.setdefault((g["type"], g["text"]), deque()).append(i)
-        for j, p in enumerate(pred):
-            if same := waiting.get((p["type"], p["text"])):
-                i = same.popleft()
-                out["gold_exact"][i], out["pred_exact"][j] = j, i
-        # Only the first unpaired gold mention of a type and text can be proposed to.
-        firsts: dict[str, dict[str, int]] = {}
-        for i, g in enumerate(gold):
-            if out["gold_exact"][i] is None:
-                firsts.setdefault(g["type"], {}).setdefault(g["text"], i)
-        proposals: dict[tuple[str, str], int | None] = {}
-        for j, p in enumerate(pred):
-            if out["pred_exact"][j] is None:
-                key, text = (p["type"], p["text"]), p["text"]
-                if key not in proposals:
-                    proposals[key] = next((i for t, i in firsts.get(p["type"], {}).items() if text in t or t in text), None)
-                i = proposals[key]
-                if i is not None and out["gold_partial"][i] is None:
-                    out["gold_partial"][i], out["pred_partial"][j] = j, i
-        return out
-
-    def pair_all(gold: pa.Array, pred: pa.Array) -> pa.Array:
-        of_side = pa.list_(pa.int32())
-        pairs = [pair(g, p) for g, p in zip(gold.to_pylist(), pred.to_pylist())]
-        return pa.array(pairs, pa.struct([(c, of_side) for c in ("gold_exact", "gold_partial", "pred_exact", "pred_partial")]))
-
-    return F.arrow_udf(pair_all, PARTNERS)
+def _by_key(arr: str) -> Column:
+    """Mentions in order of type and text, equal ones by position. No type holds a colon."""
+    return F.array_sort(F.transform(arr, lambda m: F.struct(
+        F.concat(m["type"], F.lit(":"), m["text"]).alias("key"), m["pos"].alias("pos"))))
+
+
+def _numbered(arr: Column, side: int) -> Column:
+    """``nth`` counts equal mentions of a side; only repeated ones need a look back."""
+    def nth(m: Column, i: Column) -> Column:
+        return F.when(F.get(arr, i - 1)["key"] == m["key"], i + 1 - F.array_position(arr["key"], m["key"])).otherwise(0)
+
+    return F.transform(arr, lambda m, i: F.struct(
+        m["key"].alias("key"), nth(m, i).alias("nth"), F.lit(side).alias("side"), m["pos"].alias("pos")))
 
 
 def match_mentions(df: DataFrame, gold: str = "gold", pred: str = "pred") -> DataFrame:
     """Replace ``gold`` and ``pred`` with arrays of struct<pos, type, text,
     exact, partial> where ``exact`` / ``partial`` hold the partner's pos."""
+    step = df.withColumns({"_g": _by_key(gold), "_p": _by_key(pred)})
+    # In order of key and number, exact partners stand next to each other.
+    both = F.array_sort(F.concat(_numbered(F.col("_g"), 0), _numbered(F.col("_p"), 1)))
+    step = step.withColumn("_both", both)
+
+    def partner(m: Column, i: Column) -> Column:
+        other = F.get(F.col("_both"), i + 1 - 2 * m["side"])
+        return F.when((other["key"] == m["key"]) & (other["nth"] == m["nth"]), other["pos"])
 
-    def side(arr: str, name: str) -> Column:
+    # By side and position: the gold mentions, then the predicted ones.
+    step = step.withColumn("_exact", F.array_sort(F.transform("_both", lambda m, i: F.struct(
+        m["side"].alias("side"), m["pos"].alias("pos"), partner(m, i).alias("exact")))))
+
+    def with_exact(arr: str, before: Column) -> Column:
         return F.transform(arr, lambda m, i: F.struct(
             m["pos"].alias("pos"), m["type"].alias("type"), m["text"].alias("text"),
-            F.get(F.col(f"_partners.{name}_exact"), i).alias("exact"),
-            F.get(F.col(f"_partners.{name}_partial"), i).alias("partial")))
+            F.get(F.col("_exact"), before + i)["exact"].alias("exact")))
+
+    step = step.withColumns({"_g1": with_exact(gold, F.lit(0)), "_p1": with_exact(pred, F.size(gold))})
+    # Each unpaired prediction proposes to its earliest unpaired candidate.
+    step = step.withColumn("_proposals", F.transform(F.filter("_p1", lambda p: p["exact"].isNull()), lambda p: F.struct(
+        p["pos"].alias("pos"), F.array_min(F.transform(F.filter(
+            "_g1", lambda g: g["exact"].isNull() & (g["type"] == p["type"]) & _contains_either(g["text"], p["text"])
+        ), lambda g: g["pos"])).alias("target"))))
 
-    paired = df.withColumn("_partners", _pairing_udf()(F.col(gold), F.col(pred)))
-    return paired.withColumns({gold: side(gold, "gold"), pred: side(pred, "pred")}).drop("_partners")
+    def with_partial(arr: str, partial: Callable[[Column], Column]) -> Column:
+        return F.transform(arr, lambda m: F.struct(
+            m["pos"].alias("pos"), m["type"].alias("type"), m["text"].alias("text"), m["exact"].alias("exact"),
+            F.when(m["exact"].isNull(), partial(m)).alias("partial")))
+
+    # Each gold mention accepts its earliest proposer.
+    proposals = F.col("_proposals")
+    step = step.withColumn("_g2", with_partial("_g1", lambda g: F.get(
+        proposals, F.array_position(proposals["target"], g["pos"]).cast("int") - 1)["pos"]))
+    step = step.withColumn("_p2", with_partial("_p1", lambda p: F.get(
+        F.col("_g2"), F.array_position(F.col("_g2")["partial"], p["pos"]).cast("int") - 1)["pos"]))
+    return step.withColumns({gold: F.col("_g2"), pred: F.col("_p2")}).drop(
+        "_g", "_p", "_both", "_exact", "_g1", "_p1", "_proposals", "_g2", "_p2")
 
 
 def _count(arr: str, cond) -> Column:

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from entiloom.operators import corpus as corpus_ops
 from entiloom.plans import corpus, tokens
@@ -104,8 +104,14 @@ def test_validation_extract(spark, data_dir, tmp_path):
     assert_same_rows(spark_rows(csv), want)
     js = spark.read.schema(out.rows.schema).json(out.jsonl_path)
     assert_same_rows(spark_rows(js, ["record_id", "shard_file", "input"]), expected)
-    files = {r.item for r in out.report.where("section = 'files'").collect()}
-    assert files == {r["shard_file"] for r in brute.table(data_dir, "task_rows") if r["source_split"] == "valid"}
+    valid = [r for r in brute.table(data_dir, "task_rows") if r["source_split"] == "valid"]
+    ner = [r for r in valid if r["task_name_in_eng"] == brute.NER]
+    rows, kept = (Counter(r["shard_file"] for r in part) for part in (valid, ner))
+    report = [("files", f, kept[f], n) for f, n in rows.items()] + [("rows", "all", len(ner), len(ner))]
+    report += [("fields", f, sum(r[f] is not None for r in ner), len(ner)) for f in ("instruction", "input", "output")]
+    report += [("markup", "braces", sum(brute.marked(r["output"]) for r in ner), len(ner))]
+    report += [("domain", d, n, len(ner)) for d, n in Counter(d for r in ner for d in brute.domain_labels(r["domain"])).items()]
+    assert_same_rows(spark_rows(out.report), [(*r, 100.0 * r[2] / r[3]) for r in report])
 
 
 def test_pieces_concatenate_to_rendered_text(spark, data_dir):

@@ -58,8 +58,12 @@ def test_instruction_dataset_build_round_trip(spark, data_dir, tmp_path):
     val = [r for r in brute.instruction_records(data_dir) if r["split"] == "validation"]
     report = out.split_report.first()
     assert (report.train_rows, report.validation_rows) == (len(train), len(val))
-    sample = spark.read.json(out.sample_path).collect()
-    assert len(sample) == min(10, len(train))
+    train.sort(key=lambda r: (r["record_id"], r["shard_file"]))
+    sample = spark.read.json(out.sample_path)
+    fields = ["instruction", "input", "output", "text"]
+    assert_same_rows(spark_rows(sample, fields), [tuple(r[c] for c in fields) for r in train[:10]])
+    labels = Counter(t for r in train[:1000] for t in brute.LOOSE.findall(r["output"]))
+    assert [(r.type, r["count"]) for r in out.top_types.orderBy("rank").collect()] == labels.most_common(20)
 
 
 def test_chat_texts_and_prompt_prefix_law(spark, data_dir):

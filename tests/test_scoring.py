@@ -171,6 +171,9 @@ def test_location_rate_markup_errors_and_showcase(spark, data_dir):
                 expected.append((s["a"]["record_id"], s["a"]["answer_id"], j, t, x, colours.get(t), st,
                                  st + len(x), st / len(inp)))
     assert_same_rows(spark_rows(scoring.entity_showcase(spark, data_dir, run=run)), expected)
+    most = max(ans, key=lambda r: (ans[r], r))
+    default = scoring.entity_showcase(spark, data_dir)
+    assert_same_rows(spark_rows(default), spark_rows(scoring.entity_showcase(spark, data_dir, run=most)))
 
 
 def test_domain_scores(spark, data_dir):
