@@ -1,7 +1,9 @@
 """Toxicity categories by a chain of linear classifiers.
 
-The categories are predicted one after another. Each classifier sees which
-telling words a text holds and the probabilities of the categories before it.
+The categories are predicted one after another. Each classifier sees how
+common telling terms are in a text and the probabilities of the categories
+before it. Terms are whole words and the beginnings of words: an inflected or
+compound form may be too rare to tell anything by itself.
 In training those probabilities come from models that haven't seen the
 document (out of fold), as they will for new documents.
 
@@ -27,9 +29,11 @@ from entiloom.sources.tables import read_table
 CATEGORIES = {"toxic": "toxic = 1", "toxic_junk": "toxic = 1 AND quality = 0"}
 LABELLED = 16_000
 FOLDS = 4
-#: Words of each category that its classifier may look at, and how many standard
+#: Lengths in bytes of the beginnings of words that count as terms.
+BEGINNINGS = (4, 5, 6)
+#: Terms of each category that its classifier may look at, and how many standard
 #: errors their share in it must differ from their share elsewhere.
-TELLING_WORDS = 256
+TELLING_TERMS = 256
 LEAST_ERRORS = 6.0
 PENALTY = 1.0
 REJECTED_FROM = 0.5
@@ -55,31 +59,52 @@ def predict(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -50, 50)))
 
 
-def telling_words(text: np.ndarray, word: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The words whose presence differs most between the category and the rest."""
-    vocabulary, at = np.unique(word, return_inverse=True)
+def terms(x: W.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every term of the texts: number of the text, hash, and the share of the text's words that it is."""
+    text, term = [x.text], [x.word_hashes()]
+    for n in BEGINNINGS:
+        long = np.flatnonzero(x.end - x.start >= n)
+        text.append(x.text[long])
+        term.append(x.hashes(x.start[long], x.start[long] + n) ^ np.uint64(n))
+    of = np.concatenate(text)
+    return of, np.concatenate(term), 1 / x.counts[of]
+
+
+def distinct_terms(x: W.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same with equal terms of a text as one, in order of the texts."""
+    text, term, share = terms(x)
+    order = np.lexsort((term, text))
+    text, term, share = text[order], term[order], share[order]
+    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (term[1:] != term[:-1]))[: len(text)])
+    return text[first], term[first], np.diff(np.append(first, len(text))) * share[first]
+
+
+def telling_terms(text: np.ndarray, term: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The terms whose presence differs most between the category and the rest."""
+    vocabulary, at = np.unique(term, return_inverse=True)
     inside, every = np.bincount(at, y[text], len(vocabulary)), np.bincount(at, minlength=len(vocabulary))
     share = y.mean()
     errors = np.abs(inside - share * every) / np.sqrt(every * share * (1 - share) * (1 - every / (len(y) + 1)) + 1)
-    best = np.argsort(-errors, kind="stable")[:TELLING_WORDS]
+    best = np.argsort(-errors, kind="stable")[:TELLING_TERMS]
     return vocabulary[best[errors[best] >= LEAST_ERRORS]]
 
 
-def presence(text: np.ndarray, word: np.ndarray, texts: int, vocabulary: np.ndarray) -> np.ndarray:
-    out = np.zeros((texts, len(vocabulary)))
-    if len(vocabulary) and len(word):
-        at = np.minimum(np.searchsorted(vocabulary, word), len(vocabulary) - 1)
-        known = vocabulary[at] == word
-        out[text[known], at[known]] = 1
-    return out
+def features(text: np.ndarray, term: np.ndarray, share: np.ndarray, texts: int, vocabulary: np.ndarray) -> np.ndarray:
+    """How common each term of the vocabulary is in each text, on a scale that sets rare apart from absent."""
+    size = len(vocabulary)
+    if not size:
+        return np.zeros((texts, 0))
+    at = np.minimum(np.searchsorted(vocabulary, term), size - 1)
+    known = np.flatnonzero(vocabulary[at] == term)
+    return np.log1p(1000 * np.bincount(text[known] * size + at[known], share[known], texts * size)).reshape(texts, size)
 
 
-def fit_chain(text: np.ndarray, word: np.ndarray, labels: np.ndarray) -> dict:
+def fit_chain(text: np.ndarray, term: np.ndarray, share: np.ndarray, labels: np.ndarray) -> dict:
     """``vocabulary`` and, per category, its classifier's weights. ``labels`` has a column for each."""
     n, categories = labels.shape
     both = [k for k in range(categories) if 0 < labels[:, k].sum() < n]
-    vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [telling_words(text, word, labels[:, k]) for k in both]))
-    x, fold, weights = presence(text, word, n, vocabulary), np.arange(n) % FOLDS, []
+    vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [telling_terms(text, term, labels[:, k]) for k in both]))
+    x, fold, weights = features(text, term, share, n, vocabulary), np.arange(n) % FOLDS, []
     for k in range(categories):
         y, unseen = labels[:, k], np.zeros(n)
         for f in range(FOLDS):
@@ -95,27 +120,29 @@ def train(docs: DataFrame, labels: DataFrame, categories: Mapping[str, str] = CA
     chosen = labels.join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", *flags).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
     names = [f"y{k}" for k in range(len(categories))]
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, x in W.text_chunks(batch, "text", W.ALNUM, lower=True):
-                words = x.word_hashes().view(np.int64)
-                found = [np.unique(words[a:b]) for a, b in zip(x.first[:-1], x.first[1:])]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(found, pa.list_(pa.int64()))], ["doc_id", *names, "words"])
+                text, term, share = distinct_terms(x)
+                bounds = pa.array(np.searchsorted(text, np.arange(part.num_rows + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[1:], pa.ListArray.from_arrays(bounds, pa.array(term.view(np.int64))),
+                     pa.ListArray.from_arrays(bounds, pa.array(share, pa.float64()))], ["doc_id", *names, "terms", "shares"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=None) if (batches := [b for b in batches if b.num_rows]) else None
         if table is not None:
             table = table.combine_chunks().sort_by("doc_id")
-            words = table.column("words").combine_chunks()
-            text = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
+            found, shares = (table.column(c).combine_chunks() for c in ("terms", "shares"))
+            text = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
             y = np.stack([table.column(c).to_numpy() for c in names], 1)
-            model = fit_chain(text, words.flatten().to_numpy().view(np.uint64), y)
+            model = fit_chain(text, found.flatten().to_numpy().view(np.uint64), shares.flatten().to_numpy(), y)
             yield pa.RecordBatch.from_pydict({"model": [json.dumps(model)]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    # At most LABELLED short rows are broadcast, and as many word lists meet in the one task that fits.
+    # At most LABELLED short rows are broadcast, and as many lists of terms meet in the one task that fits.
     sample = docs.select("text", "doc_id").join(F.broadcast(chosen), "doc_id").select("text", "doc_id", *names).mapInArrow(
-        distinct_words, f"doc_id {kind}, {', '.join(f'{c} double' for c in names)}, words array<long>")
+        list_terms, f"doc_id {kind}, {', '.join(f'{c} double' for c in names)}, terms array<long>, shares array<double>")
     fitted = sample.repartition(1).mapInArrow(fit, "model string").first()
     return json.loads(fitted[0]) if fitted else {"vocabulary": [], "weights": [[0.0] * k + [-50.0] for k in range(len(names))]}
 
@@ -124,7 +151,7 @@ def score(docs: DataFrame, model: dict, categories: Mapping[str, str] = CATEGORI
     """``doc_id``, the probability ``p_<category>`` of each category, and ``rejected``.
 
     A document is rejected if any category is likelier than not. Null and
-    empty texts hold no telling words and get the probability of such a text.
+    empty texts hold no telling terms and get the probability of such a text.
     """
     names = [f"p_{c}" for c in categories]
 
@@ -132,7 +159,7 @@ def score(docs: DataFrame, model: dict, categories: Mapping[str, str] = CATEGORI
         vocabulary = np.array(model["vocabulary"], np.uint64)
         for batch in batches:
             for part, x in W.text_chunks(batch, "text", W.ALNUM, lower=True):
-                seen = presence(x.text, x.word_hashes(), part.num_rows, vocabulary)
+                seen = features(*terms(x), part.num_rows, vocabulary)
                 for w in model["weights"]:
                     seen = np.column_stack([seen, predict(seen, np.array(w))])
                 yield pa.RecordBatch.from_arrays(

@@ -152,6 +152,24 @@ def test_toxicity_finds_telling_words(spark):
     assert {r.doc_id for r in got} == set(range(700, 1000, 5))
 
 
+def test_toxicity_knows_unseen_forms(spark):
+    """Every toxic text has its own compound of a word, so only the beginning is common to them."""
+    texts = [prose(k, 60) + (f" vile{chr(97 + k % 26)}{k}" if k % 5 == 0 else "") for k in range(1000)]
+    table = spark.createDataFrame([(k, t, None, None, 0, 0) for k, t in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(k, 1, int(k % 5 == 0)) for k in range(0, 700)], "doc_id long, quality int, toxic int")
+    got = toxicity.score(table, toxicity.train(table, labels)).where("doc_id >= 700 AND rejected").collect()
+    assert {r.doc_id for r in got} == set(range(700, 1000, 5))
+
+
+def test_toxicity_on_held_out_labels(spark, data_root):
+    docs, labels = (spark.read.parquet(str(data_root / "sf0.1" / f"{t}.parquet")) for t in ("documents", "labels"))
+    model = toxicity.train(docs, labels.where("doc_id % 2 = 0"))
+    got = toxicity.score(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("toxic").agg(
+        F.avg(F.col("rejected").cast("int")).alias("rejected")).collect()
+    share = {r.toxic: r.rejected for r in got}
+    assert share[1] > 0.8 and share[0] < 0.005
+
+
 def test_url_rules_and_list(spark):
     pages = [(0, None), (1, "no scheme"), (2, "http://A.Example.com/en/x?y#z"), (3, "https://www.example.com/en/"), (4, "http://x.net/es/a"),
              (5, "http://b.org/p/?ref=x"), (6, "https://www.b.org/p#top"), (7, "http://b.org/q"), (8, "ftp://c.com"), (9, "http://b.org/p")]
