@@ -14,7 +14,7 @@ hash of their id; every document is then scored on its whole text.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiloom.llm import words as W
-from entiloom.llm.storage import without_ids
+from entiloom.llm.storage import stored, without_ids
 from entiloom.sources.tables import read_table
 
 #: In the order of the chain: what the labels must say for a document to be in the category.
@@ -70,25 +70,6 @@ def terms(x: W.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return of, np.concatenate(term), 1 / x.counts[of]
 
 
-def distinct_terms(x: W.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The same with equal terms of a text as one, in order of the texts."""
-    text, term, share = terms(x)
-    order = np.lexsort((term, text))
-    text, term, share = text[order], term[order], share[order]
-    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (term[1:] != term[:-1]))[: len(text)])
-    return text[first], term[first], np.diff(np.append(first, len(text))) * share[first]
-
-
-def telling_terms(text: np.ndarray, term: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The terms whose presence differs most between the category and the rest."""
-    vocabulary, at = np.unique(term, return_inverse=True)
-    inside, every = np.bincount(at, y[text], len(vocabulary)), np.bincount(at, minlength=len(vocabulary))
-    share = y.mean()
-    errors = np.abs(inside - share * every) / np.sqrt(every * share * (1 - share) * (1 - every / (len(y) + 1)) + 1)
-    best = np.argsort(-errors, kind="stable")[:TELLING_TERMS]
-    return vocabulary[best[errors[best] >= LEAST_ERRORS]]
-
-
 def features(text: np.ndarray, term: np.ndarray, share: np.ndarray, texts: int, vocabulary: np.ndarray) -> np.ndarray:
     """How common each term of the vocabulary is in each text, on a scale that sets rare apart from absent."""
     size = len(vocabulary)
@@ -99,52 +80,80 @@ def features(text: np.ndarray, term: np.ndarray, share: np.ndarray, texts: int,
     return np.log1p(1000 * np.bincount(text[known] * size + at[known], share[known], texts * size)).reshape(texts, size)
 
 
-def fit_chain(text: np.ndarray, term: np.ndarray, share: np.ndarray, labels: np.ndarray) -> dict:
-    """``vocabulary`` and, per category, its classifier's weights. ``labels`` has a column for each."""
+def fit_chain(x: np.ndarray, labels: np.ndarray) -> list[list[float]]:
+    """The weights of each category's classifier. ``labels`` has a column for each category."""
     n, categories = labels.shape
-    both = [k for k in range(categories) if 0 < labels[:, k].sum() < n]
-    vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [telling_terms(text, term, labels[:, k]) for k in both]))
-    x, fold, weights = features(text, term, share, n, vocabulary), np.arange(n) % FOLDS, []
+    fold, weights = np.arange(n) % FOLDS, []
     for k in range(categories):
         y, unseen = labels[:, k], np.zeros(n)
         for f in range(FOLDS):
             unseen[fold == f] = predict(x[fold == f], fit_linear(x[fold != f], y[fold != f]))
         weights.append(fit_linear(x, y).tolist())
         x = np.column_stack([x, unseen])
-    return {"vocabulary": vocabulary.tolist(), "weights": weights}
+    return weights
+
+
+def telling_terms(sample: DataFrame, names: Sequence[str]) -> list[int]:
+    """The terms whose presence differs most between each category and the rest.
+
+    ``sample`` has ``text`` and a column of 0 or 1 for each of ``names``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, x in W.text_chunks(batch, "text", W.ALNUM, lower=True):
+                text, term, _ = terms(x)
+                order = np.lexsort((text, term))
+                text, term = text[order], term[order]
+                once = np.append(True, (text[1:] != text[:-1]) | (term[1:] != term[:-1]))[: len(text)]
+                found, at = np.unique(term[once], return_inverse=True)
+                inside = [np.bincount(at, y.to_numpy()[text[once]], len(found)) for y in part.columns[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(at, minlength=len(found)).astype(float)),
+                                                  *map(pa.array, inside)], ["term", "every", *names])
+
+    n, *inside = sample.agg(F.count(F.lit(1)), *[F.sum(c) for c in names]).first()
+    counts = sample.select("text", *names).mapInArrow(count, f"term long, every double, {', '.join(f'{c} double' for c in names)}").groupBy(
+        "term").agg(*[F.sum(c).alias(c) for c in ("every", *names)])
+    every, errors = F.col("every"), {}
+    for c, total in zip(names, inside):
+        share = (total or 0) / max(n, 1)
+        errors[c] = F.abs(F.col(c) - share * every) / F.sqrt(every * share * (1 - share) * (1 - every / (n + 1)) + 1)
+    telling = stored(counts.select("term", *[e.alias(c) for c, e in errors.items()]).where(
+        " OR ".join(f"{c} >= {LEAST_ERRORS}" for c in names)), "telling-terms")
+    best = [telling.where(F.col(c) >= LEAST_ERRORS).orderBy(F.desc(c), "term").limit(TELLING_TERMS).collect() for c in names]
+    return sorted({row.term % (1 << 64) for rows in best for row in rows})
 
 
 def train(docs: DataFrame, labels: DataFrame, categories: Mapping[str, str] = CATEGORIES) -> dict:
-    """Fit the chain on labelled documents. Without any, no document is in a category."""
+    """Fit the chain on labelled documents. Without any, no document is in a category.
+
+    Returns the ``vocabulary`` of telling terms and each classifier's ``weights``.
+    """
     flags = [F.coalesce(F.expr(rule), F.lit(False)).cast("double").alias(f"y{k}") for k, rule in enumerate(categories.values())]
     chosen = labels.join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", *flags).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
     names = [f"y{k}" for k in range(len(categories))]
+    # At most LABELLED short rows are broadcast, and as many texts are kept.
+    sample = stored(docs.select("text", "doc_id").join(F.broadcast(chosen), "doc_id").select("text", "doc_id", *names), "labelled")
+    vocabulary = telling_terms(sample, names)
 
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, x in W.text_chunks(batch, "text", W.ALNUM, lower=True):
-                text, term, share = distinct_terms(x)
-                bounds = pa.array(np.searchsorted(text, np.arange(part.num_rows + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[1:], pa.ListArray.from_arrays(bounds, pa.array(term.view(np.int64))),
-                     pa.ListArray.from_arrays(bounds, pa.array(share, pa.float64()))], ["doc_id", *names, "terms", "shares"])
+                rows = features(*terms(x), part.num_rows, np.array(vocabulary, np.uint64))
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(list(rows), pa.list_(pa.float64()))], ["doc_id", *names, "x"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, schema=None) if (batches := [b for b in batches if b.num_rows]) else None
-        if table is not None:
-            table = table.combine_chunks().sort_by("doc_id")
-            found, shares = (table.column(c).combine_chunks() for c in ("terms", "shares"))
-            text = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
-            y = np.stack([table.column(c).to_numpy() for c in names], 1)
-            model = fit_chain(text, found.flatten().to_numpy().view(np.uint64), shares.flatten().to_numpy(), y)
-            yield pa.RecordBatch.from_pydict({"model": [json.dumps(model)]})
+        if batches := [b for b in batches if b.num_rows]:
+            table = pa.Table.from_batches(batches).sort_by("doc_id").combine_chunks()
+            x = table.column("x").combine_chunks().flatten().to_numpy().reshape(table.num_rows, len(vocabulary))
+            weights = fit_chain(x, np.stack([table.column(c).to_numpy() for c in names], 1))
+            yield pa.RecordBatch.from_pydict({"weights": [json.dumps(weights)]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    # At most LABELLED short rows are broadcast, and as many lists of terms meet in the one task that fits.
-    sample = docs.select("text", "doc_id").join(F.broadcast(chosen), "doc_id").select("text", "doc_id", *names).mapInArrow(
-        list_terms, f"doc_id {kind}, {', '.join(f'{c} double' for c in names)}, terms array<long>, shares array<double>")
-    fitted = sample.repartition(1).mapInArrow(fit, "model string").first()
-    return json.loads(fitted[0]) if fitted else {"vocabulary": [], "weights": [[0.0] * k + [-50.0] for k in range(len(names))]}
+    measured = sample.mapInArrow(measure, f"doc_id {kind}, {', '.join(f'{c} double' for c in names)}, x array<double>")
+    # One task fits the chain: LABELLED rows with a number for each telling term.
+    fitted = measured.repartition(1).mapInArrow(fit, "weights string").first()
+    return {"vocabulary": vocabulary, "weights": json.loads(fitted[0]) if fitted else [[0.0] * k + [-50.0] for k in range(len(names))]}
 
 
 def score(docs: DataFrame, model: dict, categories: Mapping[str, str] = CATEGORIES) -> DataFrame:
