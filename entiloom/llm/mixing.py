@@ -152,8 +152,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it.
 
-    Rows that share a ``doc_id`` are each taken as often as one of them.
+    Rows that share a ``doc_id``, or have none, are each taken as often as one of them.
     """
-    copies = mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
+    copies = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
         *docs.columns)

@@ -305,5 +305,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates.
+
+    Rows that share a ``doc_id`` stay or go together; rows without one stay.
+    """
     return without_ids(docs, group_near_duplicates(docs).where("doc_id != component_id"))
