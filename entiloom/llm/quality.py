@@ -30,10 +30,10 @@ SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW = 3
-#: Share of a group that is taken for its bulk.
-CORE = 0.75
-#: How much wider a normal distribution in four dimensions is than its nearest 75 %, in variance.
-CORE_SCALE = 1.5
+#: Share of a group that is taken for its bulk: junk can hold up to nearly half of a group without entering it.
+CORE = 0.5
+#: How much wider a normal distribution in four dimensions is than its nearest half, in variance.
+CORE_SCALE = 2.1
 STEPS = 4
 PRIOR_DOCUMENTS = 200
 #: Least standard deviations of the measurements below, so that a measurement

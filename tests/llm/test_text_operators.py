@@ -68,6 +68,16 @@ def test_quality_rejects_the_outlier(spark):
     assert [r.doc_id for r in quality.judge(spark.createDataFrame(rows, DOCS)).where("NOT kept").collect()] == [80]
 
 
+@pytest.mark.parametrize("copies", [20, 40, 50])
+def test_quality_rejects_many_copies(spark, copies):
+    """Copies of one made-up junk text that fill up to two fifths of a group are no part of its bulk."""
+    junk = " ".join(w + "###" for w in prose(99, 150).split())
+    texts = [prose(k, 100 + k) for k in range(80)] + [junk] * copies
+    rows = [(k, t, "en", "a", 0, 0) for k, t in enumerate(texts)]
+    rejected = quality.judge(spark.createDataFrame(rows, DOCS)).where("NOT kept").collect()
+    assert {r.doc_id for r in rejected} == set(range(80, 80 + copies))
+
+
 def brute_groups(texts, n, percent):
     sets = []
     for t in texts:
