@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiloom.llm import words as W
-from entiloom.llm.storage import stored
+from entiloom.llm.storage import ROW, stored, with_row_keys
 from entiloom.operators.ordering import with_positions
 from entiloom.sources.tables import read_table
 
@@ -31,9 +31,9 @@ TOLERANCE = 1e-4
 ROUNDED_TOGETHER = 50_000
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and ``size``, the words of the text (0 for null)."""
-    kept = ["doc_id", "source"]
+def document_sizes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """doc_id, source, ``key`` and ``size``, the words of the text (0 for null)."""
+    kept = list(dict.fromkeys(["doc_id", "source", key]))
     schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept) + ", size long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +96,7 @@ def tilts(sizes: DataFrame, targets: DataFrame, cap: float = MAX_COPIES) -> Data
     return state.select(*targets.columns, "tilt")
 
 
-def round_rates(rated: DataFrame) -> DataFrame:
+def round_rates(rated: DataFrame, key: str = "doc_id") -> DataFrame:
     """Round each ``rate`` up or down to whole ``copies``, keeping each source's words.
 
     Longest documents first, what rounding has added or left out so far is
@@ -104,7 +104,9 @@ def round_rates(rated: DataFrame) -> DataFrame:
     random parts, each of which keeps its own words.
     """
     parts = F.ceil(F.col("documents") / ROUNDED_TOGETHER)
-    keyed = rated.withColumn("_part", F.xxhash64("source", F.pmod(F.xxhash64("doc_id"), parts)))
+    # Rows without an id are dealt by their key.
+    dealt = F.xxhash64("doc_id", *([] if key == "doc_id" else [F.when(F.col("doc_id").isNull(), F.col(key))]))
+    keyed = rated.withColumn("_part", F.xxhash64("source", F.pmod(dealt, parts)))
     columns = keyed.columns
 
     def carry_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,25 +124,27 @@ def round_rates(rated: DataFrame) -> DataFrame:
                 copies.append(n)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(copies, pa.int64())], [*columns, "copies"])
 
-    ordered = keyed.repartition("_part").sortWithinPartitions("_part", F.desc("size"), "doc_id")
+    ordered = keyed.repartition("_part").sortWithinPartitions("_part", F.desc("size"), *dict.fromkeys(["doc_id", key]))
     return ordered.mapInArrow(carry_on, keyed.schema.add("copies", "long")).drop("_part")
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, cap: float = MAX_COPIES) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, cap: float = MAX_COPIES,
+        key: str = "doc_id") -> DataFrame:
     """How often the mix takes each document.
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``documents``,
-    ``target``, ``tilt``, ``rate`` and ``copies`` (0 to ``cap``). Documents
+    ``target``, ``tilt``, ``rate`` and ``copies`` (0 to ``cap``), and ``key``,
+    a column that tells rows apart where ``doc_id`` doesn't. Documents
     without a source form a source of their own; those without words are taken
     once and count nothing. The result depends on the rows only, not on their order.
     """
-    sizes = stored(document_sizes(docs), "document-sizes")
+    sizes = stored(document_sizes(docs, key), "document-sizes")
     state = tilts(sizes, source_targets(sizes, weights, cap), cap).withColumnRenamed("source", "_source")
     tilted = F.exp(F.col("tilt") * F.col("size") * F.col("documents") / F.col("source_size"))
     rate = F.when(F.col("size") == 0, 1.0).when(F.col("target") >= cap * F.col("source_size"), float(cap)).otherwise(
         F.least(tilted, F.lit(float(cap))))
     rated = sizes.join(state, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn("rate", rate)
-    return round_rates(rated)
+    return round_rates(rated, key)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,10 +154,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def take_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it.
-
-    Rows that share a ``doc_id``, or have none, are each taken as often as one of them.
-    """
-    copies = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *docs.columns)
+    """The mixed corpus: each document as often as the mix takes it."""
+    keyed = with_row_keys(docs)
+    copies = mix(keyed, key=ROW).where("copies > 0").select(ROW, F.col("copies").cast("int").alias("_copies"))
+    return keyed.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

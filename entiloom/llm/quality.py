@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiloom.llm import words as W
-from entiloom.llm.storage import stored, without_ids
+from entiloom.llm.storage import ROW, stored, with_row_keys, without_rows
 from entiloom.sources.tables import read_table
 
 SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -185,4 +185,6 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality rules keep."""
-    return without_ids(docs, judge(docs).where("NOT kept"))
+    keyed = with_row_keys(docs)
+    judged = judge(keyed.withColumn("doc_id", F.col(ROW)))
+    return without_rows(keyed, judged.where("NOT kept").select(F.col("doc_id").alias(ROW)))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entiloom.llm import words as W
-from entiloom.llm.storage import stored, without_ids
+from entiloom.llm.storage import stored
 from entiloom.sources.tables import read_table
 
 #: In the order of the chain: what the labels must say for a document to be in the category.
@@ -156,6 +156,15 @@ def train(docs: DataFrame, labels: DataFrame, categories: Mapping[str, str] = CA
     return {"vocabulary": vocabulary, "weights": json.loads(fitted[0]) if fitted else [[0.0] * k + [-50.0] for k in range(len(names))]}
 
 
+def probabilities(x: W.Texts, model: dict) -> np.ndarray:
+    """How likely each text is in each category: a row for each text."""
+    vocabulary = np.array(model["vocabulary"], np.uint64)
+    seen = features(*terms(x), len(x.counts), vocabulary)
+    for w in model["weights"]:
+        seen = np.column_stack([seen, predict(seen, np.array(w))])
+    return seen[:, len(vocabulary):]
+
+
 def score(docs: DataFrame, model: dict, categories: Mapping[str, str] = CATEGORIES) -> DataFrame:
     """``doc_id``, the probability ``p_<category>`` of each category, and ``rejected``.
 
@@ -165,14 +174,9 @@ def score(docs: DataFrame, model: dict, categories: Mapping[str, str] = CATEGORI
     names = [f"p_{c}" for c in categories]
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = np.array(model["vocabulary"], np.uint64)
         for batch in batches:
             for part, x in W.text_chunks(batch, "text", W.ALNUM, lower=True):
-                seen = features(*terms(x), part.num_rows, vocabulary)
-                for w in model["weights"]:
-                    seen = np.column_stack([seen, predict(seen, np.array(w))])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(seen[:, len(vocabulary) + k]) for k in range(len(names)))], ["doc_id", *names])
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, probabilities(x, model).T)], ["doc_id", *names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(chain, f"doc_id {kind}, {', '.join(f'{c} double' for c in names)}")
@@ -188,4 +192,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that aren't rejected as toxic."""
     model = train(docs, read_table(spark, data_dir, "labels"))
-    return without_ids(docs, score(docs, model).where("rejected"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, x in W.text_chunks(batch, "text", W.ALNUM, lower=True):
+                yield part.filter(pa.array((probabilities(x, model) < REJECTED_FROM).all(1)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -1,7 +1,9 @@
 """The stages from raw documents to packed sequences, on rows made up for the test."""
 
+import pytest
+
 import corpus_pipeline
-from entiloom.llm import mixing
+from entiloom.llm import mixing, quality, toxicity
 from tests.llm.test_text_operators import DOCS, prose
 
 
@@ -23,3 +25,25 @@ def test_mix_takes_rows_without_an_id(spark):
     docs = spark.createDataFrame(rows, DOCS)
     taken = mixing.take_copies(spark, docs, "")
     assert taken.columns == docs.columns and taken.where("doc_id IS NULL").count() == 1 and taken.count() == 8
+
+
+def test_rows_are_judged_one_by_one(spark, tmp_path):
+    """Rows that share an id, or have none, don't share a verdict."""
+    texts = [prose(k, 80 + k % 40) + (" vile" if k % 5 == 0 else "") for k in range(400)]
+    good = [t for t in texts[300:] if "vile" not in t]
+    rows = [(k if k < 300 else (None, 7)[k % 2], t, "en", "a", 0, 0) for k, t in enumerate([*texts, "too short", "too short"])]
+    docs = spark.createDataFrame(rows, DOCS)
+    spark.createDataFrame([(k, 1, int(k % 5 == 0)) for k in range(300) if k != 7], "doc_id long, quality int, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    kept = quality.keep_good(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.text for r in kept.collect()) == sorted(texts)
+    clean = toxicity.drop_toxic(spark, kept, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert sorted(r.text for r in clean.where("doc_id IS NULL OR doc_id = 7").collect()) == sorted([*good, texts[7]])
+
+
+def test_mix_takes_each_row_at_its_own_rate(spark):
+    texts = [prose(k, 20 + k % 90) for k in range(300)]
+    docs = spark.createDataFrame([((None, 7)[k % 2], t, "en", "abc"[k % 3], 0, 0) for k, t in enumerate(texts)], DOCS)
+    taken = sum(len(r.text.split()) for r in mixing.take_copies(spark, docs, "").collect())
+    assert taken == pytest.approx(sum(len(t.split()) for t in texts), rel=0.02)
