@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from entiloom.llm import words as W
 from entiloom.llm.bloom import with_possible
 from entiloom.llm.components import components
-from entiloom.llm.storage import stored, without_ids
+from entiloom.llm.storage import ROW, stored, with_row_keys, without_rows
 from entiloom.sources.tables import read_table
 
 WORDS = 5
@@ -305,8 +305,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates.
+    """The document with the smallest ``doc_id`` of each group of near duplicates.
 
-    Rows that share a ``doc_id`` stay or go together; rows without one stay.
+    One row of a group stays, also if its rows share an id or have none.
     """
-    return without_ids(docs, group_near_duplicates(docs).where("doc_id != component_id"))
+    keyed = with_row_keys(docs)
+    # Structs are in the order of their fields: rows without an id come last.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = group_near_duplicates(keyed.withColumn("doc_id", row))
+    return without_rows(keyed, groups.where("doc_id != component_id").select(F.col("doc_id")[ROW].alias(ROW)))

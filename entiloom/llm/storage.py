@@ -41,16 +41,3 @@ def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     flagged = with_possible(keyed, ROW, rows, "_possible")
     rest = flagged.where("_possible").join(rows, ROW, "left_anti")
     return flagged.where("NOT _possible").unionByName(rest).drop("_possible", ROW)
-
-
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` doesn't occur in ``dropped``.
-
-    Rows that share an id, or have none, go or stay together. Texts are
-    shuffled only for the few rows that a Bloom filter can't clear.
-    """
-    ids = stored(dropped.select("doc_id").distinct(), "dropped")
-    flagged = with_possible(docs, "doc_id", ids, "_possible")
-    same = flagged["doc_id"].eqNullSafe(ids["doc_id"])
-    rest = flagged.where("_possible").join(ids, same, "left_anti")
-    return flagged.where("NOT _possible").unionByName(rest).drop("_possible")

@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from entiloom.llm import mixing, quality, toxicity
+from entiloom.llm import mixing, near_duplicates, quality, toxicity
 from tests.llm.test_text_operators import DOCS, prose
 
 
@@ -47,3 +47,12 @@ def test_mix_takes_each_row_at_its_own_rate(spark):
     docs = spark.createDataFrame([((None, 7)[k % 2], t, "en", "abc"[k % 3], 0, 0) for k, t in enumerate(texts)], DOCS)
     taken = sum(len(r.text.split()) for r in mixing.take_copies(spark, docs, "").collect())
     assert taken == pytest.approx(sum(len(t.split()) for t in texts), rel=0.02)
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Also of documents delivered several times under one id, or without any."""
+    a, b, c, d = (prose(k, 200) for k in range(4))
+    rows = [(5, a), (5, a), (5, a), (None, b), (None, b + " end"), (9, c + " end"), (8, c), (None, c), (None, d)]
+    docs = spark.createDataFrame([(k, t, "en", "a", 0, 0) for k, t in rows], DOCS)
+    kept = [(r.doc_id, r.text[:200]) for r in near_duplicates.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(5, a[:200]), (None, b[:200]), (8, c[:200]), (None, d[:200])], key=str)
