@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from entiloom.functions import markup, text
 from entiloom.operators import answers as answer_ops
+from entiloom.operators.asof import as_of
 from entiloom.operators.profile import domain_labels
 from entiloom.sources.workspace import cut_lineage
 
@@ -228,27 +229,52 @@ def checkpoint_trend(run_scores: DataFrame) -> DataFrame:
     return out.withColumn("delta_f1", F.col("micro_f1") - F.lag("micro_f1").over(w))
 
 
-def compare_runs(samples: DataFrame) -> DataFrame:
-    """Every two runs on the records that both answered.
+def f1(exact: str, mentions: str) -> Column:
+    """F1 from exact matches and the mentions of both sides; 0 without any mention."""
+    return F.coalesce(F.try_divide(2.0 * F.col(exact), F.col(mentions)), F.lit(0.0))
 
-    ``samples`` has one row per run and record. F1 over no mention at all is 0.
-    """
-    def f1(exact: str, mentions: str) -> Column:
-        return F.coalesce(F.try_divide(2.0 * F.col(exact), F.col(mentions)), F.lit(0.0))
 
+def shared_records(samples: DataFrame) -> DataFrame:
+    """One row per two runs and record that both answered, with their counts.
+
+    ``samples`` has one row per run and record.
+    """
     slim = samples.select("record_id", "run_name", F.col("exact_matches").alias("exact"),
                           (F.col("true_entities") + F.col("pred_entities")).alias("mentions"))
     a = cut_lineage(slim)
     b = a.select("record_id", *[F.col(c).alias(f"{c}_b") for c in a.columns[1:]])
-    both = a.join(b, "record_id").where(F.col("run_name") < F.col("run_name_b"))
+    return a.join(b, "record_id").where(F.col("run_name") < F.col("run_name_b")).withColumnsRenamed(
+        {"run_name": "run_a", "run_name_b": "run_b"})
+
+
+def compare_runs(samples: DataFrame) -> DataFrame:
+    """Every two runs on the records that both answered."""
     better = f1("exact", "mentions") - f1("exact_b", "mentions_b")
-    sums = both.groupBy(F.col("run_name").alias("run_a"), F.col("run_name_b").alias("run_b")).agg(
+    sums = shared_records(samples).groupBy("run_a", "run_b").agg(
         F.count(F.lit(1)).alias("records"), *[F.sum(c).alias(c) for c in ("exact", "mentions", "exact_b", "mentions_b")],
         F.count_if(better > 0).alias("better_a"), F.count_if(better < 0).alias("better_b"))
     return sums.select("run_a", "run_b", "records", f1("exact", "mentions").alias("f1_a"), f1("exact_b", "mentions_b").alias("f1_b"),
                        "better_a", "better_b", (F.col("records") - F.col("better_a") - F.col("better_b")).alias("ties"))
 
 
+def scores_when_answered(answers: DataFrame, ner: DataFrame, specials: list[str]) -> DataFrame:
+    """Every answer against the gold row that had been delivered last when it was generated.
+
+    Of rows delivered at the same time, the one from the greatest shard file
+    counts. Without any, ``shard_file`` and the gold counts are null.
+    """
+    answer_text = answer_ops.extract_answer(answer_ops.strip_tokens("transcript", specials))
+    asked = answers.select("answer_id", "record_id", "run_name", "generated_at", markup.clean_mentions(answer_text).alias("pred"))
+    delivered = ner.select("record_id", "arrived_at", "shard_file", markup.clean_mentions("output").alias("gold"))
+    found = as_of(asked, delivered, "record_id", "generated_at", "arrived_at", ["shard_file", "gold"], "_current")
+    gold = F.coalesce("_current.gold", F.array().cast(delivered.schema["gold"].dataType))
+    there = F.col("_current").isNotNull()
+    return match_mentions(found.withColumn("gold", gold)).select(
+        "answer_id", "record_id", "run_name", F.col("_current.shard_file").alias("shard_file"),
+        F.when(there, F.size("gold").cast("long")).alias("true_entities"), F.size("pred").cast("long").alias("pred_entities"),
+        F.when(there, _count("gold", lambda g: g["exact"].isNotNull())).alias("exact_matches"))
+
+
 def unseen_recall(mentions: DataFrame, training: DataFrame) -> DataFrame:
     """Strict recall per run, apart for gold mentions that other training records hold and those they don't.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from entiloom.operators import answers as answer_ops
-from entiloom.operators import scoring
+from entiloom.operators import resampling, scoring, spans
 from entiloom.operators.entities import parse_entities
 from entiloom.operators.tokens import tokenize
 from entiloom.plans.records import ner_rows
@@ -120,6 +120,22 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.compare_runs(sample_scores(spark, data_dir))
 
 
+def score_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two checkpoints, a 95 % interval of their F1 difference on shared records."""
+    return resampling.difference_intervals(scoring.shared_records(sample_scores(spark, data_dir)), scoring.f1)
+
+
+def span_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores per run by characters shared with gold entities."""
+    return spans.overlap_scores(scoring.scored_answers(*_inputs(spark, data_dir)))
+
+
+def gold_at_answer_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answer scored against the gold annotation as it stood when the answer was generated."""
+    ans, ner, markers = _inputs(spark, data_dir)
+    return scoring.scores_when_answered(ans, ner, answer_ops.marker_token_list(markers, special=True))
+
+
 def unseen_entity_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall on entities that the training split contains and on new ones, per run."""
     train = ner_rows(spark, data_dir).where(F.col("source_split") == "train")
