@@ -26,6 +26,11 @@ def file_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("shard_file").agg(F.min("arrived_at").alias("_arrival"))
 
 
+def last_delivered_file(rows: DataFrame) -> DataFrame:
+    """One row with the shard file that arrived last; the greatest name on ties."""
+    return file_arrivals(rows).select(F.max_by("shard_file", F.struct("_arrival", "shard_file")).alias("shard_file"))
+
+
 def corpus_positions(rows: DataFrame, task: str = NER_TASK, columns: list[str] | None = None) -> DataFrame:
     """Task rows numbered 0..n-1: older shard files first, then file, record.
 

@@ -158,3 +158,26 @@ def placeholder_share(ner: DataFrame, split: Column) -> DataFrame:
     return rows.groupBy("split", "domain").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("_placeholder").alias("placeholders"),
     ).withColumn("placeholder_share", F.col("placeholders") / F.col("records"))
+
+
+def quality_totals(ner: DataFrame, split: Column) -> DataFrame:
+    """Rows, inputs and marked outputs by split, source and domain label, with all subtotals.
+
+    ``all_splits``, ``all_sources`` and ``all_domains`` tell a subtotal from
+    the group of rows that lack the value. A row counts under each of its
+    labels, and once in totals over domains. The rows are read once: totals
+    over splits and sources are summed up from the finer counts.
+    """
+    everywhere = F.struct(F.lit(True).alias("all_domains"), F.lit(None).cast("string").alias("domain"))
+    labels = F.transform(domain_labels("domain"), lambda d: F.struct(F.lit(False).alias("all_domains"), d.alias("domain")))
+    rows = ner.select(split.alias("split"), "other", "input", text.has_markup("output").alias("_marked"),
+                      F.explode(F.concat(labels, F.array(everywhere))).alias("_label")).select("*", "_label.*")
+    fine = rows.groupBy("split", "other", "all_domains", "domain").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("input").alias("inputs"), F.count_if("_marked").alias("marked"))
+    domain = ["all_domains", "domain"]
+    levels = [[*domain, "split", "other"], [*domain, "split"], [*domain, "other"], domain]
+    return fine.groupingSets(levels, *domain, "split", "other").agg(
+        (F.grouping("split") == 1).alias("all_splits"), (F.grouping("other") == 1).alias("all_sources"),
+        *[F.sum(c).alias(c) for c in ("rows", "inputs", "marked")],
+    ).select("all_splits", "all_sources", "all_domains", "split", "other", "domain", "rows", "inputs", "marked",
+             percent("marked", "rows").alias("marked_percent"))

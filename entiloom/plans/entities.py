@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entiloom.functions import markup
 from entiloom.functions.text import has_markup
-from entiloom.operators import backfill, entities, sketches
+from entiloom.operators import backfill, entities, misspellings, sketches
 from entiloom.plans.records import instruction_records, ner_rows
 from entiloom.sources import tables
 from entiloom.sources.workspace import cut_lineage
@@ -66,6 +66,11 @@ def entity_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.entity_vocabulary(gold_mention_rows(spark, data_dir))
 
 
+def misspelt_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare entity names with the frequent name that they may misspell."""
+    return misspellings.misspelt(cut_lineage(entity_vocabulary(spark, data_dir).drop("records")))
+
+
 def annotation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft markup for NER rows without any, from the entities annotated in other rows.
 

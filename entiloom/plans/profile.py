@@ -3,27 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from entiloom.functions import text
 from entiloom.operators import profile, records
+from entiloom.operators.corpus import last_delivered_file
 from entiloom.plans.records import ner_rows, task_rows
 
 FIELDS = ["task_name_in_eng", "other", "instruction", "input", "output"]
 
 
-def latest_shard_file(rows: DataFrame) -> Column:
-    """Scalar: the shard file delivered last (latest arrival, then name)."""
-    return rows.select(F.max_by("shard_file", F.struct("arrived_at", "shard_file"))).scalar()
-
-
 def merge_audit(spark: SparkSession, data_dir: str, new_file: str | None = None) -> DataFrame:
     """Row counts of merging one shard file into the corpus of the others.
 
     ``new_file`` defaults to the shard file delivered last.
     """
     rows = task_rows(spark, data_dir)
-    return profile.merge_audit(rows, latest_shard_file(rows) if new_file is None else new_file)
+    return profile.merge_audit(rows, last_delivered_file(rows).scalar() if new_file is None else new_file)
 
 
 def shard_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +59,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.quality_report(ner_rows(spark, data_dir), records.split_name("source_split"))
 
 
+def quality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotation quality by split, source and domain, with all subtotals."""
+    return profile.quality_totals(ner_rows(spark, data_dir), records.split_name("source_split"))
+
+
 def placeholder_share_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of instruction records per split and domain whose target is a placeholder."""
     return profile.placeholder_share(ner_rows(spark, data_dir), records.split_name("source_split"))
@@ -112,7 +112,7 @@ GROUP BY 1, 2
 """
 
 MERGE_AUDIT_SQL = """
-WITH f AS (SELECT shard_file AS new_file FROM task_rows ORDER BY arrived_at DESC, shard_file DESC LIMIT 1)
+WITH f AS (SELECT shard_file AS new_file FROM task_rows GROUP BY shard_file ORDER BY min(arrived_at) DESC, shard_file DESC LIMIT 1)
 SELECT count(*) FILTER (WHERE shard_file <> new_file AND task_name_in_eng = 'named_entity_recognition')::BIGINT
          AS existing_rows,
        count(*) FILTER (WHERE shard_file = new_file)::BIGINT AS shard_rows,

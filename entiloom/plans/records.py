@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from entiloom.functions import chat, text
-from entiloom.operators import entities, records
+from entiloom.operators import entities, records, sampling
+from entiloom.operators.profile import domain_labels
 from entiloom.sources import tables
 from entiloom.sources.workspace import fresh_folder
 
@@ -79,6 +80,16 @@ def chat_inference_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.select("split", "record_id", "shard_file", chat.ner_prompt("input").alias("prompt"))
 
 
+def domain_review_sample(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
+    """``n`` random NER records of every domain label, for reading by hand."""
+    ner = ner_rows(spark, data_dir)
+    members = ner.select(F.explode(domain_labels("domain")).alias("domain"), "record_id", "shard_file")
+    drawn = sampling.sample_groups(members, "domain", ["record_id", "shard_file"], n, seed)
+    texts = ner.select("record_id", "shard_file", "instruction", "input", "output")
+    return drawn.join(texts, ["record_id", "shard_file"]).dropDuplicates(["domain", "record_id", "shard_file"]).select(
+        "domain", *texts.columns)
+
+
 def split_sizes(spark: SparkSession, data_dir: str, small: int = 10000) -> DataFrame:
     """Records per split, validation/train ratio and a small-train flag."""
     return records.split_counts(instruction_records(spark, data_dir), small)

@@ -247,7 +247,7 @@ def test_missing_split_dataset_is_an_error(spark, tmp_path):
     from pyspark.errors import AnalysisException
     from entiloom.sources import tables
     with pytest.raises(AnalysisException):
-        tables.read_split(spark, str(tmp_path / "absent"), "train").collect()
+        tables.read_split(spark, str(tmp_path / "absent"), "train", T.StructType()).collect()
 
 
 def test_positions_and_offsets_over_many_buckets(spark):
