@@ -6,13 +6,15 @@
 * ``audit``: one audit row per processed file (rows delivered, rows kept).
 * ``source_counts``: running NER row counts per source, kept as keyed state
   in the checkpoint.
+* ``day_counts``: NER rows per day of writing and source, late ones apart and
+  also kept in a table of their own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from entiloom.functions.text import NER_TASK, is_ner
 from entiloom.operators.ordering import with_positions_and_offsets
@@ -23,6 +25,9 @@ AUDIT_SCHEMA = StructType([
     StructField("shard_file", StringType()), StructField("arrival", TimestampType()),
     StructField("shard_rows", LongType()), StructField("kept_rows", LongType()),
 ])
+DAY_COUNT_SCHEMA = StructType([StructField("day", DateType()), StructField("other", StringType()),
+                               StructField("on_time_rows", LongType()), StructField("late_rows", LongType())])
+MICROS_A_DAY = 86_400_000_000
 SOURCE_COUNT_SCHEMA = StructType([StructField("other", StringType()), StructField("rows", LongType())])
 
 
@@ -72,3 +77,33 @@ def source_counts(spark: SparkSession, source: str, out_path: str, checkpoint: s
 
 def read_source_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return latest_version(read_batches(spark, out_path, SOURCE_COUNT_SCHEMA), ["other"])
+
+
+def day_counts(spark: SparkSession, source: str, counts_path: str, late_path: str, checkpoint: str, schema: StructType,
+               late_days: int = 7, task: str = NER_TASK, max_files_per_trigger: int = FILES_AT_ONCE) -> None:
+    """Count task rows per UTC day of ``created_at`` and source as their files arrive.
+
+    A row is late if it arrives more than ``late_days`` after it was created;
+    late rows are also written to ``late_path`` with all their columns. Each
+    micro-batch writes its own counts and they are summed up when read, so no
+    state has to be kept open for late rows and none is lost.
+    """
+    age = F.unix_micros("arrived_at") - F.unix_micros("created_at")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_late", F.coalesce(age > late_days * MICROS_A_DAY, F.lit(False))).persist()
+        try:
+            write_batch(rows.where("_late").drop("_late"), batch_id, late_path)
+            day = F.date_from_unix_date(F.floor(F.unix_micros("created_at") / MICROS_A_DAY).cast("int"))
+            write_batch(rows.groupBy(day.alias("day"), "other").agg(
+                F.count_if(~F.col("_late")).alias("on_time_rows"), F.count_if("_late").alias("late_rows")), batch_id, counts_path)
+        finally:
+            rows.unpersist()
+
+    stream = filter_task(file_stream(spark, source, schema, max_files_per_trigger), task)
+    run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
+
+
+def read_day_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    return read_batches(spark, counts_path, DAY_COUNT_SCHEMA).groupBy("day", "other").agg(
+        F.sum("on_time_rows").alias("on_time_rows"), F.sum("late_rows").alias("late_rows"))
