@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from entiloom.llm import words as W
 from entiloom.llm.bloom import with_possible
-from entiloom.llm.storage import stored
+from entiloom.llm.storage import ROW, row_in_file, stored
 from entiloom.sources.tables import read_table
 
 #: Names that count wherever their words stand in a row.
@@ -83,8 +83,8 @@ def license_spans(docs: DataFrame, names: Mapping[str, str] = NAMES, notices: Ma
     ``named`` marks the places of ``names``, whose words all stand there in a
     row; the other spans hold most words of a notice, in order, and
     ``matched`` is the share they hold. Names and notices have two words or
-    more, in lower case. Null and empty texts hold no passage. Rows that share
-    a ``doc_id`` are searched where any of them has votes.
+    more, in lower case. Null and empty texts hold no passage. ``doc_id`` must tell
+    rows apart; those without one are left out.
     """
     labels = [*names.values(), *notices.values()]
     templates = [t.split() for t in (*names, *notices)]
@@ -139,14 +139,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where it names them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("text", F.struct("doc_id", row_in_file().alias(ROW)).alias("doc_id"))
 
     def joined(labels):
         return F.array_join(F.array_sort(F.collect_set(labels)), ",")
 
-    found = license_spans(docs).groupBy("doc_id").agg(
+    # Rows are told apart by their key, as ids may be missing or repeated.
+    found = license_spans(docs.select("text", F.col("doc_id")[ROW].alias("doc_id"))).groupBy(F.col("doc_id").alias(ROW)).agg(
         F.count_if("named").alias("n_base"), F.min(F.when(F.col("named"), F.col("start"))).alias("first_word"),
         F.max(F.when(F.col("named"), F.col("start"))).alias("last_word"),
         joined(F.when(F.col("named"), F.col("label"))).alias("base_labels"), joined(F.col("label")).alias("labels"),
         F.max("matched").alias("score"))
-    return word_counts(docs).join(found, "doc_id", "left").fillna(0, ["n_base"]).fillna("", ["base_labels", "labels"]).fillna(0.0, ["score"])
+    counts = word_counts(docs).select("doc_id.*", "n_words")
+    return counts.join(found, ROW, "left").drop(ROW).fillna(0, ["n_base"]).fillna("", ["base_labels", "labels"]).fillna(0.0, ["score"])

@@ -24,13 +24,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entiloom.llm import words as W
 from entiloom.llm.bloom import with_possible
 from entiloom.llm.components import components
-from entiloom.llm.storage import ROW, stored, with_row_keys, without_rows
+from entiloom.llm.storage import ROW, row_in_file, stored, with_row_keys, without_rows
 from entiloom.sources.tables import read_table
 
 WORDS = 5
@@ -285,6 +285,7 @@ def group_near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCEN
     case, have a Jaccard similarity of at least ``percent`` %. The component
     is named by the smallest ``doc_id`` that links lead to. A text with fewer
     words is one run; a null text or one without words is linked with nothing.
+    ``doc_id`` may be of any type that has an order, and must tell rows apart.
     """
     signed = stored(signed_sets(docs, n, percent), "signed-sets")
     named = signed.where("n_shingles > 0").groupBy("set_id").agg(
@@ -299,9 +300,20 @@ def group_near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCEN
     return signed.where("n_shingles > 0").join(of_set, "set_id").select("doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
+def _named_row(key: Column) -> Column:
+    """A row's id with a key that tells it apart. Structs are in the order of their fields: rows without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias(ROW))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents that share at least nine tenths of their three-word runs."""
-    return group_near_duplicates(read_table(spark, data_dir, "documents"), n=3, percent=90)
+    """Groups of documents that share at least nine tenths of their three-word runs.
+
+    Each row is grouped by itself, whatever its id; a group is named by the
+    smallest id in it, and by null only if no row has one.
+    """
+    docs = read_table(spark, data_dir, "documents").select(_named_row(row_in_file()).alias("doc_id"), "text")
+    groups = group_near_duplicates(docs, n=3, percent=90)
+    return groups.select("doc_id.doc_id", "n_shingles", F.col("component_id.doc_id").alias("component_id"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -310,7 +322,5 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     One row of a group stays, also if its rows share an id or have none.
     """
     keyed = with_row_keys(docs)
-    # Structs are in the order of their fields: rows without an id come last.
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    groups = group_near_duplicates(keyed.withColumn("doc_id", row))
+    groups = group_near_duplicates(keyed.withColumn("doc_id", _named_row(F.col(ROW))))
     return without_rows(keyed, groups.where("doc_id != component_id").select(F.col("doc_id")[ROW].alias(ROW)))

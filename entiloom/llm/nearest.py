@@ -66,8 +66,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     ``vectors`` has ``vec_id`` and an array of integers, ``vector``. Rows where
     ``is_query`` holds are searched for among all rows but those of the same
     id. Vectors are compared with those of equal length. Ties go to the smaller id.
+    Rows without an id can't be named as a match and take no part.
     """
-    vectors = stored(vectors.select("vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("query")), "vectors")
+    vectors = stored(vectors.where("vec_id IS NOT NULL").select("vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("query")), "vectors")
     total, queries = vectors.agg(F.count(F.lit(1)), F.count_if("query")).first()
     blocks, query_blocks = -(-total // BLOCK_VECTORS) or 1, -(-queries // BLOCK_QUERIES) or 1
     place = F.xxhash64("vec_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entiloom.llm.bloom import with_possible
@@ -23,6 +23,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_in_file() -> Column:
+    """A number for each row of a table read from Parquet, the same in every scan.
+
+    It is a hash of the row's file and place there, so nothing has to be written.
+    """
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_row``, a number that no two rows share.
 

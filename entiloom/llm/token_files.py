@@ -24,7 +24,7 @@ BLOCK_TOKENS = 1 << 21
 
 def open_path(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a Spark path, and the path in it."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", uri)))
 
 
 def document_lengths(spark: SparkSession, folder: str, separator: int, token_type: str = "<u2",
@@ -50,16 +50,20 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, token_typ
                     data = f.read(block_tokens * width)
                 tokens = np.frombuffer(data, token_type, len(data) // width)
                 ends = np.flatnonzero(tokens == separator) + block * block_tokens
-                yield pa.RecordBatch.from_arrays([*batch.slice(k, 1).columns, pa.array([ends], pa.list_(pa.int64()))], ["file", "block", "ends"])
+                before = np.append(-1, ends[:-1])[: len(ends)]
+                yield pa.RecordBatch.from_arrays([*batch.slice(k, 1).columns, *[pa.array([v], pa.list_(pa.int64())) for v in (before, ends)]],
+                                                 ["file", "block", "before", "ends"])
 
-    found = stored(blocks.repartition("file", "block").mapInArrow(search, "file string, block long, ends array<long>"), "separators")
+    found = stored(blocks.repartition("file", "block").mapInArrow(search, "file string, block long, before array<long>, ends array<long>"), "separators")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     scan = found.select("file", "block", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(
         "file", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"),
         F.coalesce(F.max("last").over(before), F.lit(-1)).alias("end_before"))
+    # Within a block, a document starts after the end before it; only the first start comes from the scan.
     ended = found.join(scan, ["file", "block"]).select(
-        "file", "documents", F.concat(F.array("end_before"), "ends").alias("all"), F.posexplode("ends").alias("k", "end")).select(
-        "file", (F.col("documents") + F.col("k")).alias("document"), (F.get("all", F.col("k")) + 1).alias("start"), "end")
+        "file", "documents", "end_before", F.posexplode(F.arrays_zip("before", "ends")).alias("k", "at")).select(
+        "file", (F.col("documents") + F.col("k")).alias("document"),
+        (F.when(F.col("k") == 0, F.col("end_before")).otherwise(F.col("at.before")) + 1).alias("start"), F.col("at.ends").alias("end"))
     whole = found.groupBy("file").agg(F.sum(F.size("ends")).alias("document"), F.coalesce(
         F.max(F.array_max("ends")), F.lit(-1)).alias("last"))
     tails = whole.join(files, "file").where("last + 1 < tokens").select(
