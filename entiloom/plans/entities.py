@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from entiloom.functions import markup
 from entiloom.functions.text import has_markup
-from entiloom.operators import backfill, entities, misspellings, sketches
+from entiloom.operators import annotation, backfill, entities, misspellings, sketches
 from entiloom.plans.records import instruction_records, ner_rows
 from entiloom.sources import tables
-from entiloom.sources.workspace import cut_lineage
+from entiloom.sources.workspace import cut_lineage, fresh_folder
 
 KEYS = ["record_id", "shard_file"]
 
@@ -71,14 +71,32 @@ def misspelt_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return misspellings.misspelt(cut_lineage(entity_vocabulary(spark, data_dir).drop("records")))
 
 
+def usual_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``text`` and ``type`` of every annotated entity; of several types the most frequent, then the smallest."""
+    return cut_lineage(entity_vocabulary(spark, data_dir).groupBy("text").agg(
+        F.min_by("type", F.struct(-F.col("mentions"), "type")).alias("type")))
+
+
 def annotation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft markup for NER rows without any, from the entities annotated in other rows.
 
     A text annotated with several types takes the most frequent one.
     """
-    known = entity_vocabulary(spark, data_dir).groupBy("text").agg(F.min_by("type", F.struct(-F.col("mentions"), "type")).alias("type"))
     unmarked = ner_rows(spark, data_dir).where(F.col("input").isNotNull() & ~has_markup("output"))
-    return backfill.draft_markup(unmarked.select(*KEYS, "input").dropDuplicates(KEYS), cut_lineage(known))
+    return backfill.draft_markup(unmarked.select(*KEYS, "input").dropDuplicates(KEYS), usual_types(spark, data_dir))
+
+
+def annotation_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where annotated records contradict the rest of the corpus."""
+    return annotation.contradictions(ner_rows(spark, data_dir), usual_types(spark, data_dir))
+
+
+def sequence_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Annotated records with a label for each character; those that can't be labelled are saved apart."""
+    labels = annotation.sequence_labels(ner_rows(spark, data_dir)).withColumn("labelled", F.col("tags").isNotNull())
+    path = out_dir or fresh_folder(spark, "sequence-labels")
+    tables.write_splits(labels, path, "labelled")
+    return tables.read_split(spark, path, True, labels.schema, "labelled").drop("labelled")
 
 
 def gold_markup_errors(spark: SparkSession, data_dir: str) -> DataFrame:

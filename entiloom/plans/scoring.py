@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from entiloom.operators import answers as answer_ops
-from entiloom.operators import resampling, scoring, spans
+from entiloom.operators import agreement, resampling, scoring, spans
 from entiloom.operators.entities import parse_entities
 from entiloom.operators.tokens import tokenize
 from entiloom.plans.records import ner_rows
@@ -125,6 +125,11 @@ def score_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.difference_intervals(scoring.shared_records(sample_scores(spark, data_dir)), scoring.f1)
 
 
+def checkpoint_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record, the entities that most checkpoints agree on and how many they dispute."""
+    return agreement.checkpoint_agreement(scoring.scored_answers(*_inputs(spark, data_dir)))
+
+
 def span_overlap_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores per run by characters shared with gold entities."""
     return spans.overlap_scores(scoring.scored_answers(*_inputs(spark, data_dir)))

@@ -56,7 +56,7 @@ def write_splits(df: DataFrame, path: str, split_col: str = "split") -> None:
     df.write.mode("errorifexists").partitionBy(split_col).parquet(path)
 
 
-def read_split(spark: SparkSession, path: str, name: str, schema: StructType, split_col: str = "split") -> DataFrame:
+def read_split(spark: SparkSession, path: str, name: str | bool, schema: StructType, split_col: str = "split") -> DataFrame:
     """One split of a dataset written by ``write_splits``; a missing dataset raises.
 
     A dataset without rows has no file that tells its columns, so ``schema`` does.
