@@ -9,31 +9,36 @@ The model is made and used in sections of the hash range. Each section has
 exact counts of its words and a filter of its own, sized by the pairs that
 fell into it, so filters grow with the corpus and keep their accuracy. As many
 sections as fit into ``BROADCAST_BYTES`` are sent to the workers together. A
-model that is larger takes several passes over the texts; what a pass finds
-for each word is written down, and the last one adds it up.
+model that is larger is sent in portions, each for a scan of its own, and what
+they find for each word is added up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from entiloom.llm import words as W
-from entiloom.llm.storage import stored
+from entiloom.llm.storage import ROW, row_in_file, stored, with_row_keys
 from entiloom.sources.tables import read_table
 
-BROADCAST_BYTES = 1 << 27
+BROADCAST_BYTES = 1 << 26
 #: Text whose words and pairs make up about one section.
 SECTION_BYTES = 1 << 22
 #: Words that a task counts before it passes their counts on.
 COUNTED_AT_ONCE = 1 << 22
 #: Bits of the filter for each entry. An entry sets up to four, all in one 64-bit word, so that a lookup reads one word.
-ENTRY_BITS = 16
+ENTRY_BITS = 14
+#: Texts whose findings are added up together.
+ADDED_AT_ONCE = 1000
 #: How many occurrences of a word the prediction from single words is worth.
 PRIOR = 256.0
 #: Stands between texts: it ends one and comes before the first word of the next.
@@ -111,7 +116,7 @@ def count_sections(texts: DataFrame, bits: int) -> DataFrame:
             at, bits = _entries(pairs[levels >= level], level, np.uint64(len(field)))
             np.bitwise_or.at(field, at, bits)
         return pa.table({"section": pa.array([key[0].as_py()], pa.int32()), "tokens": [int(n.sum())], "keys": [words.tobytes()],
-                         "counts": [n.tobytes()], "bits": [field.tobytes()]})
+                         "counts": [n.astype("<u4" if n.max(initial=0) < 1 << 32 else "<u8").tobytes()], "bits": [field.tobytes()]})
 
     partial = texts.select("text").mapInArrow(count, "section int, words binary, n binary, pairs binary, m binary")
     return partial.groupBy("section").applyInArrow(build, SECTION)
@@ -129,22 +134,20 @@ class Sections:
     starts: np.ndarray
     sizes: np.ndarray
 
-    def _here(self, keys: np.ndarray) -> np.ndarray:
-        section = _sections_of(keys, self.bits)
-        return np.flatnonzero((section >= self.first) & (section < self.first + len(self.sizes)))
-
     def word_counts(self, words: np.ndarray) -> np.ndarray:
         """How often each word occurs; 0 for those of other sections."""
         if not len(self.keys):
             return np.zeros(len(words), np.int64)
         distinct, of = np.unique(words, return_inverse=True)  # in order, neighbouring lookups meet in the cache
         at = np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)
-        return np.where(self.keys[at] == distinct, self.counts[at], 0)[of]
+        return np.where(self.keys[at] == distinct, self.counts[at], 0).astype(np.int64)[of]
 
     def pair_levels(self, pairs: np.ndarray) -> np.ndarray:
         """How many numbered entries of each pair the filter has; 0 for those of other sections."""
-        out, left, level = np.zeros(len(pairs), np.uint8), self._here(pairs), 1
+        out, level = np.zeros(len(pairs), np.uint8), 1
         section = _sections_of(pairs, self.bits) - self.first
+        left = np.flatnonzero((section >= 0) & (section < len(self.sizes)))
+        left = left[self.sizes[section[left]] > 0]
         while len(left):
             of = section[left]
             at, bits = _entries(pairs[left], level, self.sizes[of])
@@ -163,25 +166,30 @@ class LanguageModel:
     tokens: int
     distinct: int
 
-    def portions(self, most_bytes: int) -> Iterator[Sections]:
-        """All sections, in portions of at most ``most_bytes`` (or of one section)."""
-        size = F.length("keys") + F.length("counts") + F.length("bits")
-        sizes = dict(self.sections.select("section", size).collect())
-        first, held = 0, 0
-        for section in range((1 << self.bits) + 1):
-            size = sizes.get(section, 8)
-            if section == 1 << self.bits or held and held + size > most_bytes:
-                yield self._portion(first, section)
-                first, held = section, 0
+    def portions(self, most_bytes: int) -> list[tuple[int, int]]:
+        """First and end of consecutive sections, about equally large and of ``most_bytes`` at most (or one section)."""
+        sizes = dict(self.sections.select("section", F.length("keys") + F.length("counts") + F.length("bits")).collect())
+        total = sum(sizes.values())
+        most_bytes, starts, held = min(most_bytes, total / (-(-total // most_bytes) or 1) + max(sizes.values(), default=0)), [0], 0
+        for section in range(1 << self.bits):
+            size = sizes.get(section, 0)
+            if held and held + size > most_bytes:
+                starts.append(section)
+                held = 0
             held += size
+        return list(zip(starts, [*starts[1:], 1 << self.bits]))
+
+    def portion(self, first: int, end: int) -> Sections:
+        found = self.sections.where(F.col("section").between(first, end - 1)).select("section", "keys", "counts", "bits").toArrow()
+        found = found.sort_by("section").combine_chunks()
+        sizes = np.zeros(end - first, np.int64)
+        sizes[found.column("section").to_numpy() - first] = pc.binary_length(found.column("bits")).to_numpy() // 8
 
-    def _portion(self, first: int, end: int) -> Sections:
-        rows = {r.section: r for r in self.sections.where(F.col("section").between(first, end - 1)).collect()}
-        parts = [(rows[s].keys, rows[s].counts, rows[s].bits) if s in rows else (b"", b"", bytes(8)) for s in range(first, end)]
-        keys, counts, fields = (b"".join(p) for p in zip(*parts))
-        sizes = np.array([len(f) // 8 for _, _, f in parts])
-        return Sections(self.bits, first, np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64),
-                        np.frombuffer(fields, np.uint64), np.cumsum(sizes) - sizes, sizes.astype(np.uint64))
+        keys, counts, fields = ([v.as_buffer() for v in found.column(c)] for c in ("keys", "counts", "bits"))
+        # Counts take four bytes each, or eight in a section with a very frequent word.
+        numbers = [np.frombuffer(c, f"<u{8 * len(c) // len(k)}") for k, c in zip(keys, counts) if len(k)]
+        return Sections(self.bits, first, np.frombuffer(b"".join(keys), np.uint64), np.concatenate([np.zeros(0, np.uint32), *numbers]),
+                        np.frombuffer(b"".join(fields), np.uint64), np.cumsum(sizes) - sizes, sizes.astype(np.uint64))
 
 
 def learn(texts: DataFrame) -> LanguageModel:
@@ -193,57 +201,82 @@ def learn(texts: DataFrame) -> LanguageModel:
     return LanguageModel(sections, bits, int(tokens or 0), int(distinct or 0))
 
 
-def score(texts: DataFrame, model: LanguageModel, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def score(texts: DataFrame, model: LanguageModel, most_bytes: int = BROADCAST_BYTES, key: str | None = None) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to the rows of ``texts``.
 
     ``base_score`` is the log10 probability of the text's tokens one by one,
     each having one occurrence more than counted; ``score`` is that of each
     token after the one before it. A pair's estimated count is completed with
     the single words' prediction, which weighs as much as ``PRIOR`` occurrences.
-    A null or empty text has only its end.
+    A null or empty text has only its end. ``key`` may name a column that tells
+    rows apart in every scan; without one, a large model has the rows numbered first.
     """
-    columns = [f for f in texts.schema.fields if f.name != "text"]
-    known = [f"`{f.name}` {f.dataType.simpleString()}" for f in columns]
-    total = model.tokens + model.distinct + 1
+    total, context = model.tokens + model.distinct + 1, texts.sparkSession.sparkContext
+    count_type = "<u4" if model.tokens < 1 << 32 else "<u8"
+    scores = "n_tokens long, n_known long, base_score double, score double"
 
-    def sums(tokens: np.ndarray, first: np.ndarray, n: np.ndarray, levels: np.ndarray) -> dict[str, np.ndarray]:
+    def sums(first: np.ndarray, n: np.ndarray, levels: np.ndarray) -> list[pa.Array]:
         single = (n + 1) / total
         before = np.append(0, n[:-1])
         before[first[:-1]] = n[first[1:] - 1]  # every text ends with the end
         # The middle of the counts that have so many entries; no pair is more frequent than its words.
         pair = np.where(levels > 0, 0.75 * np.exp2(levels.astype(float)) - 0.5, 0)
         pair = np.minimum(pair, np.minimum(n, before))
-        return {"n_tokens": np.diff(first), "n_known": np.add.reduceat(n > 0, first[:-1], dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(single), first[:-1]),
-                "score": np.add.reduceat(np.log10((pair + PRIOR * single) / (before + PRIOR)), first[:-1])}
+        return [pa.array(v) for v in (
+            np.diff(first), np.add.reduceat(n > 0, first[:-1], dtype=np.int64), np.add.reduceat(np.log10(single), first[:-1]),
+            np.add.reduceat(np.log10((pair + PRIOR * single) / (before + PRIOR)), first[:-1]))]
+
+    def look_up(portion: tuple[int, int], answer):
+        sent = context.broadcast(model.portion(*portion))
 
-    def passing(portion, earlier: bool, last: bool):
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, x in W.text_chunks(batch, "text", W.SPACED, lower=True):
                     tokens, pairs, first = token_hashes(x)
-                    n, levels = portion.value.word_counts(tokens), portion.value.pair_levels(pairs)
-                    if earlier:
-                        n = n + np.frombuffer(b"".join(part.column(part.schema.get_field_index("_n")).to_pylist()), np.int64)
-                        levels = levels + np.frombuffer(b"".join(part.column(part.schema.get_field_index("_levels")).to_pylist()), np.uint8)
-                    out = {f.name: part.column(part.schema.get_field_index(f.name)) for f in columns}
-                    if last:
-                        out |= {c: pa.array(v) for c, v in sums(tokens, first, n, levels).items()}
-                    else:
-                        out["text"] = part.column(part.schema.get_field_index("text"))
-                        out |= {c: pa.array([v[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())
-                                for c, v in (("_n", n), ("_levels", levels))}
-                    yield pa.RecordBatch.from_pydict(out)
-
-        return look_up
-
-    portions = list(model.portions(most_bytes))
-    for k, portion in enumerate(portions):
-        last = k == len(portions) - 1
-        found = ["n_tokens long", "n_known long", "base_score double", "score double"] if last else ["text string", "_n binary", "_levels binary"]
-        texts = texts.mapInArrow(passing(texts.sparkSession.sparkContext.broadcast(portion), k > 0, last), ", ".join(known + found))
-        texts = texts if last else stored(texts, "found")
-    return texts
+                    found = answer(first, sent.value.word_counts(tokens), sent.value.pair_levels(pairs))
+                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found], [*part.schema.names[:-1], *map(str, range(len(found)))])
+
+        return run
+
+    def with_found(df: DataFrame, run, found: str) -> DataFrame:
+        """The other columns of ``df``, then those that ``run`` finds for its last one."""
+        schema = StructType(df.schema.fields[:-1] + StructType.fromDDL(found).fields)
+        return df.mapInArrow(_renamed(run, schema.names), schema)
+
+    portions = model.portions(most_bytes)
+    others = [c for c in texts.columns if c != "text"]
+    if len(portions) == 1:
+        return with_found(texts.select(*others, "text"), look_up(portions[0], sums), scores)
+    keyed = texts if key else with_row_keys(texts)
+
+    def by_token(first: np.ndarray, n: np.ndarray, levels: np.ndarray) -> list[pa.Array]:
+        return [pa.array([v[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary()) for v in (n.astype(count_type), levels)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ADDED_AT_ONCE):
+                part = batch.slice(at, ADDED_AT_ONCE)
+                rows = part.column(part.num_columns - 1).to_pylist()
+                first = np.cumsum([0, *(len(found[0]["levels"]) for found in rows)])
+                n, levels = np.zeros(first[-1], np.int64), np.zeros(first[-1], np.uint8)
+                for found, a, b in zip(rows, first, first[1:]):
+                    for f in found:
+                        n[a:b] += np.frombuffer(f["n"], count_type).astype(np.int64)
+                        levels[a:b] += np.frombuffer(f["levels"], np.uint8)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *sums(first, n, levels)], [*part.schema.names[:-1], *"0123"])
+
+    # Every portion is looked up in a scan of its own. What it finds is mostly zeros, which take no room in the shuffle.
+    row = key or ROW
+    found = reduce(DataFrame.unionByName, [with_found(
+        keyed.select(*dict.fromkeys([*others, row]), "text"), look_up(p, by_token), "n binary, levels binary") for p in portions])
+    gathered = found.groupBy(F.col(row).alias("_key")).agg(
+        *[F.first(c).alias(c) for c in others], F.collect_list(F.struct("n", "levels")).alias("found"))
+    return with_found(gathered.drop("_key"), add_up, scores)
+
+
+def _renamed(run, names: list[str]):
+    """``run`` with its columns named as the result's are."""
+    return lambda batches: (pa.RecordBatch.from_arrays(b.columns, names) for b in run(batches))
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +286,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     without an id are learned from.
     """
     docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", (F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 7 == 2).alias("held_out"), "text")
+        "doc_id", (F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 7 == 2).alias("held_out"), "text",
+        row_in_file().alias(ROW))
     model = learn(docs.where("NOT held_out").select("text"))
-    return score(docs, model).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+    return score(docs, model, key=ROW).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                                      "base_score", "score")

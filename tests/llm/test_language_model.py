@@ -38,7 +38,7 @@ def test_counts_and_base_scores(spark, data_dir):
 def test_a_model_in_many_portions_gives_the_same_scores(spark, data_root):
     docs = read_table(spark, str(data_root / "sf0.01"), "documents").select("doc_id", "text")
     model = learn(docs.unionByName(docs).unionByName(docs))
-    assert len(list(model.portions(1 << 20))) > 1
+    assert len(model.portions(1 << 20)) > 1
     assert sorted(score(docs, model, 1 << 20).collect()) == sorted(score(docs, model).collect())
 
 
