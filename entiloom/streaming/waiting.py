@@ -43,8 +43,7 @@ def _hold(wait: int):
         passed = state.getCurrentWatermarkMs() * 1000
         known = first_at, first_file
         for rows in [] if state.hasTimedOut else frames:
-            for at, answer_id, run_name, file, mentions in rows[["at", "answer_id", "run_name", "shard_file", "mentions"]].itertuples(
-                    index=False, name=None):
+            for at, answer_id, run_name, file, mentions in zip(*(rows[c] for c in ("at", "answer_id", "run_name", "shard_file", "mentions"))):
                 if file is None:
                     new.append((int(at), int(answer_id), run_name, list(mentions)))
                 elif first_at is None or (at, file) < (first_at, first_file):
@@ -71,8 +70,9 @@ def _hold(wait: int):
                 state.setTimeoutTimestamp(max(settled(a[0]) for a in held) // 1000 + 1)
         else:
             state.remove()
-        table = pd.DataFrame(out, columns=columns)
-        yield table.astype({c: "Int64" for c in ("answer_id", "record_id", "gold_at", "true_entities", "exact_matches")} | {"early": "boolean"})
+        if out:  # most records have no answer that waits
+            numbers = ("answer_id", "record_id", "gold_at", "true_entities", "exact_matches")
+            yield pd.DataFrame(out, columns=columns).astype(dict.fromkeys(numbers, "Int64") | {"early": "boolean"})
 
     return hold
 
