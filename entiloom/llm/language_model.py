@@ -33,8 +33,10 @@ from entiloom.sources.tables import read_table
 BROADCAST_BYTES = 1 << 26
 #: Text whose words and pairs make up about one section.
 SECTION_BYTES = 1 << 22
+#: Text that a task handles at a time; hashes and lookups take about forty times as much memory.
+CHUNK_BYTES = 1 << 20
 #: Words that a task counts before it passes their counts on.
-COUNTED_AT_ONCE = 1 << 22
+COUNTED_AT_ONCE = 1 << 21
 #: Bits of the filter for each entry. An entry sets up to four, all in one 64-bit word, so that a lookup reads one word.
 ENTRY_BITS = 14
 #: Texts whose findings are added up together.
@@ -96,7 +98,7 @@ def count_sections(texts: DataFrame, bits: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(edges, pa.int32()), *columns], ["section", "words", "n", "pairs", "m"])
 
         for batch in batches:
-            for _, x in W.text_chunks(batch, "text", W.SPACED, lower=True):
+            for _, x in W.text_chunks(batch, "text", W.SPACED, True, CHUNK_BYTES):
                 held.append(token_hashes(x)[:2])
                 if sum(len(words) for words, _ in held) >= COUNTED_AT_ONCE:
                     yield passed_on()
@@ -231,7 +233,7 @@ def score(texts: DataFrame, model: LanguageModel, most_bytes: int = BROADCAST_BY
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part, x in W.text_chunks(batch, "text", W.SPACED, lower=True):
+                for part, x in W.text_chunks(batch, "text", W.SPACED, True, CHUNK_BYTES):
                     tokens, pairs, first = token_hashes(x)
                     found = answer(first, sent.value.word_counts(tokens), sent.value.pair_levels(pairs))
                     yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found], [*part.schema.names[:-1], *map(str, range(len(found)))])
