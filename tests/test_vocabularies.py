@@ -66,6 +66,18 @@ def test_merges_that_are_foreseen_badly(spark, monkeypatch):
     assert vocabulary.learn_merges(spark.createDataFrame([], "word string, n long")) == []
 
 
+def test_few_jobs_when_one_block_is_a_small_part(spark, monkeypatch):
+    """What tried merges changed is used again, so that many merges are foreseen from a tenth of the words."""
+    monkeypatch.setattr(vocabulary, "BLOCK_SYMBOLS", 1500)
+    jobs, changes = [], vocabulary._changes
+    monkeypatch.setattr(vocabulary, "_changes", lambda *given: jobs.append(1) or changes(*given))
+    rng = random.Random(3)
+    words = Counter({"".join(rng.choices("abcdefghijkl", range(1, 13), k=rng.randint(2, 12))): rng.randint(1, 50) for _ in range(2000)})
+    learned = vocabulary.learn_merges(spark.createDataFrame(list(words.items()), "word string, n long"), 150)
+    assert learned == plain_merges(words, 150)
+    assert len(jobs) <= 40
+
+
 def one_edit_apart(a, b):
     """Whether one character other than a digit, inserted, deleted or replaced, turns one text into the other."""
     if abs(len(a) - len(b)) > 1 or a == b:
