@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entiloom.llm.tokenizing import SpacedWordTokenizer, tokenizer_file
+from entiloom.llm.tokenizing import spaced_word_tokenizer, tokenizer_file
 from entiloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -74,7 +74,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, most_
     names = ["piece", "start", "length", "sequence_id", "offset", "ids"]
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = SpacedWordTokenizer(tokenizer).encode
+        encode = spaced_word_tokenizer(tokenizer).encode
         end = end_id.to_bytes(4, "little")
         sequences = OpenSequences(capacity, most_open, TaskContext.get().partitionId() << 33)
         for batch in batches:

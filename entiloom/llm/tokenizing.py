@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import struct
+from collections.abc import Callable
+from functools import cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 400_000
@@ -13,7 +15,7 @@ STAND_INS = {b: chr(b) for b in [*range(33, 127), *range(161, 173), *range(174,
 STAND_INS |= {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in STAND_INS)}
 #: Latin letters below this one keep their form under canonical composition.
 AFTER_LATIN = "ɐ"
-MARKS = ".,;:!?"
+MARKS = b".,;:!?"
 
 
 def tokenizer_file(name: str) -> str:
@@ -21,6 +23,17 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class Found(dict):
+    """Values that are worked out when their key is first asked for."""
+
+    def __init__(self, find: Callable[[bytes], bytes]):
+        self.find = find
+
+    def __missing__(self, key: bytes) -> bytes:
+        value = self[key] = self.find(key)
+        return value
+
+
 class SpacedWordTokenizer:
     """Ids of texts, word by word.
 
@@ -34,31 +47,35 @@ class SpacedWordTokenizer:
     def __init__(self, path: str):
         self.full = Tokenizer.from_file(path)
         self.merge = self.full.model.tokenize
-        self.words: dict[bytes, bytes] = {}
-        self.plain: dict[str, bytes] = {}
+        self.words, self.plain = Found(self._word), Found(self._plain)
 
     def encode(self, text: bytes) -> bytes:
         """Little-endian unsigned 32-bit ids of a UTF-8 text."""
-        words = text.split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-                self.plain.clear()
-            for w in words:
-                if w not in self.words:
-                    self.words[w] = self._word(w.decode())
-            return b"".join(map(self.words.__getitem__, words))
-
-    def _word(self, word: str) -> bytes:
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+            self.plain.clear()
+        return b"".join(map(self.words.__getitem__, text.split()))
+
+    def _word(self, word: bytes) -> bytes:
         stem = word.rstrip(MARKS)
-        if stem.isalpha() and max(stem) < AFTER_LATIN and (low := stem.lower()).isalpha():
-            return self._plain(low) + (self._plain(word[len(stem):]) if len(stem) < len(word) else b"")
-        return np.array(self.full.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _plain(self, piece: str) -> bytes:
-        if (ids := self.plain.get(piece)) is None:
-            shown = piece.encode().decode("latin-1").translate(STAND_INS)
-            ids = self.plain[piece] = np.array([t.id for t in self.merge(shown)], "<u4").tobytes()
-        return ids
+        low = stem.lower()
+        if not stem.isalpha():  # letters beyond a-z, or others
+            letters = stem.decode()
+            if not (letters.isalpha() and max(letters) < AFTER_LATIN and (lower := letters.lower()).isalpha()):
+                return _packed(self.full.encode(word.decode(), add_special_tokens=False).ids)
+            low = lower.encode()
+        return self.plain[low] + self.plain[word[len(stem):]] if len(stem) < len(word) else self.plain[low]
+
+    def _plain(self, piece: bytes) -> bytes:
+        shown = piece.decode() if piece.isascii() else piece.decode("latin-1").translate(STAND_INS)
+        return _packed([t.id for t in self.merge(shown)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@cache
+def spaced_word_tokenizer(path: str) -> SpacedWordTokenizer:
+    """The tokenizer of a vocabulary file; tasks that follow each other in one Python process share it and its words."""
+    return SpacedWordTokenizer(path)

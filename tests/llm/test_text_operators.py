@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from entiloom.llm import chat_tree, licenses, mixing, near_duplicates, nearest, packing, quality, token_files, toxicity, urls
-from entiloom.llm.tokenizing import tokenizer_file
+from entiloom.llm.tokenizing import spaced_word_tokenizer, tokenizer_file
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 A_TO_Z = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -128,6 +128,20 @@ def test_packing_matches_the_tokenizer(docs):
     assert zlib.crc32(ids[0]) == zlib.crc32(b"\0\0\0\0")
 
 
+def test_words_are_tokenized_once_in_a_process():
+    path = tokenizer_file("word_bpe_49k.json")
+    first = spaced_word_tokenizer(path)
+    words, asked = ["Straße.", "The,", "É;!", "it's", "&&&", "中文."], []
+    expected = [np.array(Tokenizer.from_file(path).encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+    assert first.encode(" ".join(words).encode()) == b"".join(expected)
+    again = spaced_word_tokenizer(path)
+    again.words.find = lambda word: asked.append(word) or b""
+    try:
+        assert again.encode(" ".join(words[::-1]).encode()) == b"".join(expected[::-1]) and not asked
+    finally:
+        again.words.find = again._word
+
+
 def test_best_fit_closes_the_fullest():
     bins = packing.OpenSequences(10, 2, 0)
     assert [bins.place(n) for n in (6, 7, 3, 8, 4, 9)] == [(0, 0), (1, 0), (1, 7), (2, 0), (0, 6), (3, 0)]
