@@ -11,6 +11,11 @@ fell into it, so filters grow with the corpus and keep their accuracy. As many
 sections as fit into ``BROADCAST_BYTES`` are sent to the workers together. A
 model that is larger is sent in portions, each for a scan of its own, and what
 they find for each word is added up.
+
+A corpus that holds the texts to learn from needs no scans for portions:
+``score_corpus`` sends the distinct words and pairs of a few megabytes of text
+to their sections, where they are counted, and the sections answer. What is
+shuffled is in proportion to the corpus, however large the model gets.
 """
 
 from __future__ import annotations
@@ -33,18 +38,19 @@ from entiloom.sources.tables import read_table
 BROADCAST_BYTES = 1 << 26
 #: Text whose words and pairs make up about one section.
 SECTION_BYTES = 1 << 22
-#: Text that a task handles at a time; hashes and lookups take about forty times as much memory.
-CHUNK_BYTES = 1 << 20
 #: Words that a task counts before it passes their counts on.
 COUNTED_AT_ONCE = 1 << 21
 #: Bits of the filter for each entry. An entry sets up to four, all in one 64-bit word, so that a lookup reads one word.
 ENTRY_BITS = 14
+#: Text of a corpus whose words and pairs are sent to the sections together.
+ASKED_TOGETHER_BYTES = 1 << 23
 #: Texts whose findings are added up together.
 ADDED_AT_ONCE = 1000
 #: How many occurrences of a word the prediction from single words is worth.
 PRIOR = 256.0
 #: Stands between texts: it ends one and comes before the first word of the next.
 END = np.uint64(0x632BE59BD9B4E019)
+SCORES = "n_tokens long, n_known long, base_score double, score double"
 SECTION = "section int, tokens long, keys binary, counts binary, bits binary"
 
 
@@ -80,6 +86,22 @@ def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     return keys[at], np.add.reduceat(counts[order], at) if len(at) else np.zeros(0, np.int64)
 
 
+def _joined(parts: pa.Table, column: str, kind: str = "<u8") -> np.ndarray:
+    """The numbers of all rows of a binary column; counts become signed."""
+    values = np.frombuffer(b"".join(parts.column(column).to_pylist()), kind)
+    return values if column in ("words", "pairs") else values.astype(np.int64)
+
+
+def _filter(pairs: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """The filter of distinct pairs that occur ``m`` times each."""
+    levels = np.frexp(m)[1]  # 1 + log2, rounded down
+    field = np.zeros(-(-max(1, int(levels.sum())) * ENTRY_BITS // 64), np.uint64)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        at, bits = _entries(pairs[levels >= level], level, np.uint64(len(field)))
+        np.bitwise_or.at(field, at, bits)
+    return field
+
+
 def count_sections(texts: DataFrame, bits: int) -> DataFrame:
     """The model of ``text`` in 2 ** ``bits`` sections, one row each."""
 
@@ -98,7 +120,7 @@ def count_sections(texts: DataFrame, bits: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(edges, pa.int32()), *columns], ["section", "words", "n", "pairs", "m"])
 
         for batch in batches:
-            for _, x in W.text_chunks(batch, "text", W.SPACED, True, CHUNK_BYTES):
+            for _, x in W.text_chunks(batch, "text", W.SPACED, True):
                 held.append(token_hashes(x)[:2])
                 if sum(len(words) for words, _ in held) >= COUNTED_AT_ONCE:
                     yield passed_on()
@@ -106,17 +128,8 @@ def count_sections(texts: DataFrame, bits: int) -> DataFrame:
             yield passed_on()
 
     def build(key: tuple, parts: pa.Table) -> pa.Table:
-        def total(keys: str, counts: str) -> tuple[np.ndarray, np.ndarray]:
-            return _counted(*(np.frombuffer(b"".join(parts.column(c).to_pylist()), kind).astype(to) for c, kind, to in
-                              ((keys, "<u8", np.uint64), (counts, "<u4", np.int64))))
-
-        words, n = total("words", "n")
-        pairs, m = total("pairs", "m")
-        levels = np.frexp(m)[1]  # 1 + log2, rounded down
-        field = np.zeros(-(-max(1, int(levels.sum())) * ENTRY_BITS // 64), np.uint64)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            at, bits = _entries(pairs[levels >= level], level, np.uint64(len(field)))
-            np.bitwise_or.at(field, at, bits)
+        words, n = _counted(_joined(parts, "words"), _joined(parts, "n", "<u4"))
+        field = _filter(*_counted(_joined(parts, "pairs"), _joined(parts, "m", "<u4")))
         return pa.table({"section": pa.array([key[0].as_py()], pa.int32()), "tokens": [int(n.sum())], "keys": [words.tobytes()],
                          "counts": [n.astype("<u4" if n.max(initial=0) < 1 << 32 else "<u8").tobytes()], "bits": [field.tobytes()]})
 
@@ -194,15 +207,31 @@ class LanguageModel:
                         np.frombuffer(b"".join(fields), np.uint64), np.cumsum(sizes) - sizes, sizes.astype(np.uint64))
 
 
+def _section_bits(size: int) -> int:
+    return (size // SECTION_BYTES).bit_length()
+
+
 def learn(texts: DataFrame) -> LanguageModel:
     """Count the words and word pairs of ``text``, A-Z in lower case; every text also has an end."""
-    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    bits = (size // SECTION_BYTES).bit_length()
+    bits = _section_bits(texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0)
     sections = stored(count_sections(texts, bits), "language-model")
     tokens, distinct = sections.agg(F.sum("tokens"), F.sum(F.length("keys") / 8)).first()
     return LanguageModel(sections, bits, int(tokens or 0), int(distinct or 0))
 
 
+def _sums(first: np.ndarray, n: np.ndarray, levels: np.ndarray, total: int) -> list[pa.Array]:
+    """The columns of SCORES for texts that begin at ``first``, from how often each token and its pair occur."""
+    single = (n + 1) / total
+    before = np.append(0, n[:-1])
+    before[first[:-1]] = n[first[1:] - 1]  # every text ends with the end
+    # The middle of the counts that have so many entries; no pair is more frequent than its words.
+    pair = np.where(levels > 0, 0.75 * np.exp2(levels.astype(float)) - 0.5, 0)
+    pair = np.minimum(pair, np.minimum(n, before))
+    return [pa.array(v) for v in (
+        np.diff(first), np.add.reduceat(n > 0, first[:-1], dtype=np.int64), np.add.reduceat(np.log10(single), first[:-1]),
+        np.add.reduceat(np.log10((pair + PRIOR * single) / (before + PRIOR)), first[:-1]))]
+
+
 def score(texts: DataFrame, model: LanguageModel, most_bytes: int = BROADCAST_BYTES, key: str | None = None) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to the rows of ``texts``.
 
@@ -215,25 +244,16 @@ def score(texts: DataFrame, model: LanguageModel, most_bytes: int = BROADCAST_BY
     """
     total, context = model.tokens + model.distinct + 1, texts.sparkSession.sparkContext
     count_type = "<u4" if model.tokens < 1 << 32 else "<u8"
-    scores = "n_tokens long, n_known long, base_score double, score double"
 
     def sums(first: np.ndarray, n: np.ndarray, levels: np.ndarray) -> list[pa.Array]:
-        single = (n + 1) / total
-        before = np.append(0, n[:-1])
-        before[first[:-1]] = n[first[1:] - 1]  # every text ends with the end
-        # The middle of the counts that have so many entries; no pair is more frequent than its words.
-        pair = np.where(levels > 0, 0.75 * np.exp2(levels.astype(float)) - 0.5, 0)
-        pair = np.minimum(pair, np.minimum(n, before))
-        return [pa.array(v) for v in (
-            np.diff(first), np.add.reduceat(n > 0, first[:-1], dtype=np.int64), np.add.reduceat(np.log10(single), first[:-1]),
-            np.add.reduceat(np.log10((pair + PRIOR * single) / (before + PRIOR)), first[:-1]))]
+        return _sums(first, n, levels, total)
 
     def look_up(portion: tuple[int, int], answer):
         sent = context.broadcast(model.portion(*portion))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part, x in W.text_chunks(batch, "text", W.SPACED, True, CHUNK_BYTES):
+                for part, x in W.text_chunks(batch, "text", W.SPACED, True):
                     tokens, pairs, first = token_hashes(x)
                     found = answer(first, sent.value.word_counts(tokens), sent.value.pair_levels(pairs))
                     yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found], [*part.schema.names[:-1], *map(str, range(len(found)))])
@@ -248,7 +268,7 @@ def score(texts: DataFrame, model: LanguageModel, most_bytes: int = BROADCAST_BY
     portions = model.portions(most_bytes)
     others = [c for c in texts.columns if c != "text"]
     if len(portions) == 1:
-        return with_found(texts.select(*others, "text"), look_up(portions[0], sums), scores)
+        return with_found(texts.select(*others, "text"), look_up(portions[0], sums), SCORES)
     keyed = texts if key else with_row_keys(texts)
 
     def by_token(first: np.ndarray, n: np.ndarray, levels: np.ndarray) -> list[pa.Array]:
@@ -273,7 +293,7 @@ def score(texts: DataFrame, model: LanguageModel, most_bytes: int = BROADCAST_BY
         keyed.select(*dict.fromkeys([*others, row]), "text"), look_up(p, by_token), "n binary, levels binary") for p in portions])
     gathered = found.groupBy(F.col(row).alias("_key")).agg(
         *[F.first(c).alias(c) for c in others], F.collect_list(F.struct("n", "levels")).alias("found"))
-    return with_found(gathered.drop("_key"), add_up, scores)
+    return with_found(gathered.drop("_key"), add_up, SCORES)
 
 
 def _renamed(run, names: list[str]):
@@ -281,6 +301,94 @@ def _renamed(run, names: list[str]):
     return lambda batches: (pa.RecordBatch.from_arrays(b.columns, names) for b in run(batches))
 
 
+def _vocabulary_size(texts: DataFrame) -> tuple[int, int]:
+    """Number of tokens of ``text``, and of distinct ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def passed_on() -> pa.RecordBatch:
+            words, n = _counted(np.concatenate(held))
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+        for batch in batches:
+            for _, x in W.text_chunks(batch, "text", W.SPACED, True):
+                held.append(token_hashes(x)[0])
+                if sum(map(len, held)) >= COUNTED_AT_ONCE:
+                    yield passed_on()
+        if held:
+            yield passed_on()
+
+    words = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    tokens, distinct = words.agg(F.sum("n"), F.count(F.lit(1))).first()
+    return tokens or 0, distinct
+
+
+def _all_hashes(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``token_hashes`` of all rows together."""
+    parts = [token_hashes(x) for batch in texts.to_batches() for _, x in W.text_chunks(batch, "text", W.SPACED, True)]
+    tokens, pairs, first = zip(*parts)
+    return np.concatenate(tokens), np.concatenate(pairs), np.cumsum(np.concatenate([[0], *map(np.diff, first)]))
+
+
+def score_corpus(texts: DataFrame, learned: str, key: str) -> DataFrame:
+    """Learn from the rows of ``texts`` for which the column ``learned`` is true, and score all rows.
+
+    Adds the columns of ``score``, with the same values as with a model that
+    ``learn`` makes, and ``train_tokens``, the number of tokens learned from.
+    ``key`` names a column that tells rows apart in every scan.
+    """
+    size = F.octet_length("text").cast("long")
+    all_bytes, learned_bytes = texts.agg(F.sum(size), F.sum(F.when(F.col(learned), size))).first()
+    bits = _section_bits(learned_bytes or 0)
+    tokens, distinct = _vocabulary_size(texts.where(learned))
+    total, count_type = tokens + distinct + 1, "<u4" if tokens < 1 << 32 else "<u8"
+    others = [c for c in texts.columns if c not in ("text", key)]
+    # The words of a group are compared in order of their hashes, so it doesn't matter in which order its texts come.
+    grouped = texts.select(F.pmod(F.xxhash64(key), F.lit((all_bytes or 0) // ASKED_TOGETHER_BYTES + 1)).alias("_group"), *others, "text")
+
+    def ask(group: tuple, rows: pa.Table) -> pa.Table:
+        words, pairs, first = _all_hashes(rows)
+        counted = np.repeat(rows.column(learned).to_numpy(), np.diff(first))
+        edges, columns = np.arange(1 << bits), []
+        for keys in (words, pairs):
+            keys, of = np.unique(keys, return_inverse=True)
+            counts = np.bincount(of[counted], minlength=len(keys))
+            cut = np.append(np.searchsorted(_sections_of(keys, bits), edges), len(keys))
+            for values, kind in ((keys, "<u8"), (counts, "<u4")):
+                columns.append(pa.array([values[a:b].astype(kind).tobytes() for a, b in zip(cut, cut[1:])], pa.binary()))
+        return pa.table([pa.array(np.full(len(edges), group[0].as_py())), pa.array(edges, pa.int32()), *columns],
+                        ["_group", "section", "words", "n", "pairs", "m"])
+
+    def answer(section: tuple, asked: pa.Table) -> pa.Table:
+        """Count a section's words and pairs in all groups, and tell each group what the model says of its own."""
+        words, pairs = _joined(asked, "words"), _joined(asked, "pairs")
+        seen, n = _counted(words, _joined(asked, "n", "<u4"))
+        kept, m = _counted(pairs, _joined(asked, "m", "<u4"))
+        field = _filter(kept[m > 0], m[m > 0])
+        model = Sections(bits, section[0].as_py(), seen, n, field, np.zeros(1, np.int64), np.array([len(field)], np.uint64))
+        columns = []
+        for keys, found in ((asked.column("words"), model.word_counts(words).astype(count_type)), (asked.column("pairs"), model.pair_levels(pairs))):
+            ends = np.cumsum(pc.binary_length(keys).to_numpy() // 8)
+            columns.append(pa.array([found[a:b].tobytes() for a, b in zip(np.append(0, ends), ends)], pa.binary()))
+        return pa.table([asked.column("_group"), asked.column("section"), *columns], ["_group", "section", "n", "levels"])
+
+    def finish(rows: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by("section")
+        words, pairs, first = _all_hashes(rows)
+        n = _joined(found, "n", count_type)[np.unique(words, return_inverse=True)[1]]
+        levels = np.frombuffer(b"".join(found.column("levels").to_pylist()), np.uint8)[np.unique(pairs, return_inverse=True)[1]]
+        return pa.table([*(rows.column(c) for c in others), *_sums(first, n, levels, total)], names)
+
+    schema = StructType([texts.schema[c] for c in others] + StructType.fromDDL(SCORES).fields)
+    names = schema.names
+    asked = grouped.groupBy("_group").applyInArrow(ask, "_group long, section int, words binary, n binary, pairs binary, m binary")
+    answers = asked.groupBy("section").applyInArrow(answer, "_group long, section int, n binary, levels binary")
+    scored = grouped.groupBy("_group").cogroup(answers.groupBy("_group")).applyInArrow(finish, schema)
+    return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
+
+
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable every document is to a model of the documents that aren't held out.
 
@@ -290,6 +398,5 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", (F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 7 == 2).alias("held_out"), "text",
         row_in_file().alias(ROW))
-    model = learn(docs.where("NOT held_out").select("text"))
-    return score(docs, model, key=ROW).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-                                     "base_score", "score")
+    scored = score_corpus(docs.withColumn("learned", ~F.col("held_out")), "learned", ROW)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -6,8 +6,10 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from entiloom.llm.language_model import learn, score, text_scores
+from entiloom.llm import language_model
+from entiloom.llm.language_model import learn, score, score_corpus, text_scores
 from entiloom.sources.tables import read_table
 
 
@@ -42,6 +44,18 @@ def test_a_model_in_many_portions_gives_the_same_scores(spark, data_root):
     assert sorted(score(docs, model, 1 << 20).collect()) == sorted(score(docs, model).collect())
 
 
+def test_a_corpus_scores_itself_without_a_scan_for_each_part_of_the_model(spark, data_root, monkeypatch):
+    monkeypatch.setattr(language_model, "SECTION_BYTES", 1 << 17)
+    monkeypatch.setattr(language_model, "ASKED_TOGETHER_BYTES", 1 << 18)
+    docs = read_table(spark, str(data_root / "sf0.01"), "documents").select("doc_id", "text", (F.col("doc_id") % 3 > 0).alias("learned"))
+    model = learn(docs.where("learned"))
+    assert model.bits > 2
+    own = score_corpus(docs.withColumn("key", F.col("doc_id")), "learned", "key")
+    assert own._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == 2
+    assert {r.train_tokens for r in own.select("train_tokens").collect()} == {model.tokens}
+    assert sorted(own.drop("train_tokens").collect()) == sorted(score(docs.select("doc_id", "learned", "text"), model).collect())
+
+
 def test_pairs_count_roughly_as_often_as_they_occur(spark):
     texts = spark.createDataFrame([("a b",)] * 9 + [("a c",)] + [("d b",)] * 3, "text string")
     model = learn(texts)
