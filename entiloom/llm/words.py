@@ -1,6 +1,6 @@
 """Words of whole Arrow text columns as NumPy arrays.
 
-Texts are handled as UTF-8 bytes, a few megabytes at a time. Every word class
+Texts are handled as UTF-8 bytes, some hundred kilobytes at a time. Every word class
 used here tells ASCII characters apart and treats all others alike, so it can
 be read off single bytes. Words, lines and runs of words are compared by
 64-bit hashes.
@@ -13,7 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+#: Text that is handled at a time. Hashes and places take up to fifty times as much memory, which a worker keeps afterwards.
+CHUNK_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 

@@ -1,6 +1,7 @@
 """The language model against plain counts and on texts it hasn't seen."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -44,14 +45,16 @@ def test_a_model_in_many_portions_gives_the_same_scores(spark, data_root):
     assert sorted(score(docs, model, 1 << 20).collect()) == sorted(score(docs, model).collect())
 
 
-def test_a_corpus_scores_itself_without_a_scan_for_each_part_of_the_model(spark, data_root, monkeypatch):
+def test_a_corpus_scores_itself_without_a_scan_for_each_part_of_the_model(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SECTION_BYTES", 1 << 17)
     monkeypatch.setattr(language_model, "ASKED_TOGETHER_BYTES", 1 << 18)
-    docs = read_table(spark, str(data_root / "sf0.01"), "documents").select("doc_id", "text", (F.col("doc_id") % 3 > 0).alias("learned"))
+    draw = random.Random(1)
+    rows = [(k, " ".join(f"word{int(draw.paretovariate(0.5)) % 5000}" for _ in range(draw.randrange(200)))) for k in range(2000)]
+    docs = spark.createDataFrame([*rows, (2000, None), (2001, "")], "doc_id long, text string").withColumn("learned", F.col("doc_id") % 3 > 0)
     model = learn(docs.where("learned"))
     assert model.bits > 2
     own = score_corpus(docs.withColumn("key", F.col("doc_id")), "learned", "key")
-    assert own._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == 2
+    assert own._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
     assert {r.train_tokens for r in own.select("train_tokens").collect()} == {model.tokens}
     assert sorted(own.drop("train_tokens").collect()) == sorted(score(docs.select("doc_id", "learned", "text"), model).collect())
 
